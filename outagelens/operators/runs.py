@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 from outagelens.operators.sequencing import expand_ranges
 
 
-def day_counts(rows: DataFrame, groups: Sequence[str], day: str, out: str = "rows") -> DataFrame:
-    """Row count per (group, day)."""
-    return rows.groupBy(*groups, day).agg(F.count(F.lit(1)).alias(out))
+def day_counts(
+    rows: DataFrame, groups: Sequence[str], day: str, out: str = "rows", weight: str | None = None
+) -> DataFrame:
+    """Row count per (group, day); with ``weight``, the sum of that count column."""
+    total = F.sum(weight) if weight else F.count(F.lit(1))
+    return rows.groupBy(*groups, day).agg(total.cast("long").alias(out))
 
 
 def mark_day_starts(days: DataFrame, groups: Sequence[str], day: str, count: str = "rows") -> DataFrame:

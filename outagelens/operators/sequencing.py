@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from outagelens.config import shuffle_partitions
 
-_SLICE = "__slice"
-_LOCAL = "__local"
-_BEFORE = "__before"
+_SLICE = "__seq_slice"
+_LOCAL = "__seq_local"
+_BEFORE = "__seq_before"
 
 
 def _as_cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -54,16 +54,16 @@ def row_numbers(
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("__mid", F.monotonically_increasing_id())
-        .withColumn(_SLICE, F.shiftright("__mid", 33))
-        .withColumn(_LOCAL, F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)))
-        .drop("__mid")
+        .withColumn("__seq_mid", F.monotonically_increasing_id())
+        .withColumn(_SLICE, F.shiftright("__seq_mid", 33))
+        .withColumn(_LOCAL, F.col("__seq_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .drop("__seq_mid")
     )
     sizes = tagged.groupBy(*parts, _SLICE).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(_LOCAL).alias("__first")
+        F.count(F.lit(1)).alias("__seq_n"), F.min(_LOCAL).alias("__seq_first")
     )
     w = Window.partitionBy(*parts).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn(_BEFORE, F.coalesce(F.sum("__n").over(w), F.lit(0))).drop("__n")
+    offsets = sizes.withColumn(_BEFORE, F.coalesce(F.sum("__seq_n").over(w), F.lit(0))).drop("__seq_n")
     if not parts:
         # At most one row per slice: small by construction.
         joined = tagged.join(F.broadcast(offsets), on=[_SLICE])
@@ -71,10 +71,10 @@ def row_numbers(
         joined = (
             tagged.alias("t")
             .join(offsets.alias("o"), _null_safe_on("t", "o", [*parts, _SLICE]))
-            .select("t.*", F.col(f"o.{_BEFORE}"), F.col("o.__first"))
+            .select("t.*", F.col(f"o.{_BEFORE}"), F.col("o.__seq_first"))
         )
-    return joined.withColumn(out, (F.col(_BEFORE) + F.col(_LOCAL) - F.col("__first") + 1).cast("long")).drop(
-        _SLICE, _LOCAL, _BEFORE, "__first"
+    return joined.withColumn(out, (F.col(_BEFORE) + F.col(_LOCAL) - F.col("__seq_first") + 1).cast("long")).drop(
+        _SLICE, _LOCAL, _BEFORE, "__seq_first"
     )
 
 
@@ -101,10 +101,10 @@ def running_total(
         Window.unboundedPreceding, Window.currentRow
     )
     local = tagged.withColumn(_LOCAL, F.sum(value).over(frame))
-    totals = tagged.groupBy(*parts, _SLICE).agg(F.sum(value).alias("__slice_total"))
+    totals = tagged.groupBy(*parts, _SLICE).agg(F.sum(value).alias("__seq_slice_total"))
     w = Window.partitionBy(*parts).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn(_BEFORE, F.coalesce(F.sum("__slice_total").over(w), F.lit(0))).drop(
-        "__slice_total"
+    offsets = totals.withColumn(_BEFORE, F.coalesce(F.sum("__seq_slice_total").over(w), F.lit(0))).drop(
+        "__seq_slice_total"
     )
     if not parts:
         # At most one row per slice: small by construction.

@@ -44,6 +44,9 @@ FACT_COLUMNS = (
     "EIA_OutageID",
 )
 GEN = ("facility", "generator")
+# Count column of a pre-aggregated input (see daily_counts); model functions
+# accept either raw rows or such counts.
+WEIGHT = "n_rows"
 
 
 def normalize_observations(raw: DataFrame) -> DataFrame:
@@ -107,8 +110,9 @@ def model_input_problems(obs: DataFrame) -> tuple[int, list[tuple]]:
     One job computes both totals; the offending keys are fetched (at most 20)
     only when there are some.
     """
+    weight = F.col(WEIGHT) if WEIGHT in obs.columns else F.lit(1)
     per_name = obs.groupBy("facility", "generator", "facilityName").agg(
-        F.sum(F.col("period").isNull().cast("long")).alias("bad")
+        F.sum(F.when(F.col("period").isNull(), weight).otherwise(0)).cast("long").alias("bad")
     )
     per_gen = per_name.groupBy("facility", "generator").agg(
         F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("names")
@@ -144,11 +148,23 @@ def key_lookup_join(obs: DataFrame, plants: DataFrame) -> DataFrame:
     return keyed.join(keys, on=list(GEN), how="inner")
 
 
+def daily_counts(obs: DataFrame) -> DataFrame:
+    """Rows per (facility, facilityName, generator, period), the compact input of a build.
+
+    Everything the star schema needs follows from these counts, so a build
+    scans the raw table once, and repeated rows are combined map-side.
+    """
+    return obs.groupBy("facility", "facilityName", "generator", "period").agg(
+        F.count(F.lit(1)).cast("long").alias(WEIGHT)
+    )
+
+
 def _marked_days(obs: DataFrame, dedupe: bool) -> DataFrame:
     rows = obs.where(
         F.col("period").isNotNull() & F.col("facility").isNotNull() & F.col("generator").isNotNull()
     )
-    days = day_counts(rows, GEN, "period")
+    weight = WEIGHT if WEIGHT in obs.columns else None
+    days = day_counts(rows, GEN, "period", weight=weight)
     if dedupe:
         days = days.withColumn("rows", F.lit(1).cast("long"))
     return mark_day_starts(days, GEN, "period")
