@@ -237,7 +237,7 @@ def ignored_corrections(spark, data_dir):
     recs = feed(spark, data_dir).incoming().where(F.col("facility").isNotNull() & F.col("generator").isNotNull())
     hist = observations(spark, data_dir).where(F.col("period").isNotNull())
     versions = hist.select(*M.KEY, *H.MEASURES).distinct()
-    known = recs.join(hist.select(*M.KEY).distinct(), M.KEY, "left_semi")
+    known = recs.join(hist.select(*M.KEY).distinct(), list(M.KEY), "left_semi")
     cols = [*M.KEY, *H.MEASURES]
     cond = None
     for c in cols:

@@ -145,7 +145,7 @@ def key_lookup_join(obs: DataFrame, plants: DataFrame) -> DataFrame:
         F.col("EIA_FacilityID").alias("facility"), F.col("Generator").alias("generator"), "PlantKey"
     )
     keyed = obs.where(F.col("facility").isNotNull() & F.col("generator").isNotNull())
-    return keyed.join(keys, on=list(GEN), how="inner")
+    return keyed.join(keys, on=list(GEN), how="inner").select(*obs.columns, "PlantKey")
 
 
 def daily_counts(obs: DataFrame) -> DataFrame:

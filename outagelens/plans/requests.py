@@ -87,7 +87,7 @@ def _plant_matches(filters: DataFrame, plants: DataFrame) -> DataFrame:
     residual = (
         (F.col("gen").isNull() | (F.col("Generator") == F.col("gen")))
         & (F.col("pk").isNull() | (F.col("PlantKey") == F.col("pk")))
-        & (F.col("pat").isNull() | F.coalesce(F.col("PlantName").rlike(F.concat(F.lit("(?iu)"), F.col("pat"))), F.lit(False)))
+        & (F.col("pat").isNull() | F.coalesce(F.rlike(F.col("PlantName"), F.concat(F.lit("(?iu)"), F.col("pat"))), F.lit(False)))
     )
     keyed = keyed.where(residual).select("filter_id", "PlantKey")
     name_only = filters.where(
