@@ -142,18 +142,46 @@ def full_extract_rows(feed: Feed, batch: int = 1) -> DataFrame:
     )
 
 
-def incremental_new_rows(feed: Feed, run: dict, history: DataFrame) -> DataFrame:
-    """The rows one incremental run adds to ``history`` (normalized), before numbering the batch."""
-    fresh = new_rows(feed.incoming(), H.history_key_set(history))
+def first_stop_offset(incoming: DataFrame, fresh: DataFrame, high_water) -> int | None:
+    """The early-stop page of one run's rows (see :func:`early_stop_pages`)."""
+    if high_water is None:
+        return None
+    pages = incoming.groupBy("page_offset").agg(F.max("period").alias("__newest"))
+    adds = fresh.select("page_offset").distinct()
+    stop = (
+        pages.join(adds, "page_offset", "left_anti")
+        .where(F.col("__newest") <= F.lit(high_water))
+        .agg(F.min("page_offset").alias("stop"))
+        .first()["stop"]
+    )
+    return None if stop is None else int(stop)
+
+
+def incremental_additions(incoming: DataFrame, run: dict, history_keys: DataFrame, high_water) -> DataFrame:
+    """The rows one incremental run adds, before numbering the batch.
+
+    ``incoming`` holds the run's kept records with parsed periods. New rows
+    before the early-stop page (when the run stops early) are capped in arrival
+    order, then rows lacking an identifier are dropped. The candidates are
+    cached: the early-stop search and the caller's write both read them.
+    """
+    fresh = new_rows(incoming, history_keys).persist()
     if run["early_stop"]:
-        stop = early_stop_pages(feed.incoming(), fresh, feed.runs, high_water_value(history)).first()
-        if stop is not None and stop["stop_offset"] is not None:
-            fresh = fresh.where(F.col("page_offset") < stop["stop_offset"])
+        stop = first_stop_offset(incoming, fresh, high_water)
+        if stop is not None:
+            fresh = fresh.where(F.col("page_offset") < stop)
     if run["max_records"] and run["max_records"] > 0:
         fresh = rank_in_arrival(fresh).where(F.col("rank") <= run["max_records"]).drop("rank")
     return fresh.where(F.col("facility").isNotNull() & F.col("generator").isNotNull())
 
 
+def incremental_new_rows(feed: Feed, run: dict, history: DataFrame) -> DataFrame:
+    """The rows one incremental run adds to ``history`` (normalized)."""
+    return incremental_additions(
+        feed.incoming(), run, H.history_key_set(history), high_water_value(history)
+    )
+
+
 def merged_history(history: DataFrame, additions: DataFrame, batch: int) -> DataFrame:
     """History followed by the new rows, one row per key (the latest arrival)."""
     new = additions.select(
@@ -240,9 +268,7 @@ def run_incremental_extract(
     require_run_ok(one, run_id, allow_partial)
     run = one.runs.first().asDict()
     hist = M.normalize_observations(history)
-    # Written once to the checkpoint folder: the emptiness test, the count and
-    # the merge then read it instead of re-running the anti-join.
-    additions = incremental_new_rows(one, run, hist).checkpoint()
+    additions = incremental_new_rows(one, run, hist)
     counts = ingest_counts(one).first().asDict()
     counts["new"] = additions.select(*KEY).distinct().count()
     if counts["new"] == 0:

@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from outagelens.config import work_root
-from outagelens.operators.checks import FeedFailedError
 from outagelens.plans import history as H
 from outagelens.plans import model as M
-from outagelens.plans.extract import RAW_COLUMNS, Feed, incremental_new_rows, require_run_ok
+from outagelens.plans.extract import RAW_COLUMNS, Feed, incremental_additions
 from outagelens.sources.tables import read_table, table_path
 
-LEDGER_SCHEMA = "run_id long, status string, reason string, new_rows long, history_rows long, part string"
+LEDGER_SCHEMA = (
+    "run_id long, status string, reason string, new_rows long, history_rows long, part string, "
+    "top_batch long, newest date"
+)
 
 
 @dataclass
@@ -89,34 +91,66 @@ class HistoryStream:
         responses.write.mode("append").partitionBy("run_id").parquet(self.input)
 
     # -- one run -------------------------------------------------------
-    def apply_run(self, responses: DataFrame, run: dict, runs: DataFrame) -> None:
+    def _state(self) -> dict:
+        """History size, top batch and newest day after the last applied run."""
+        last = self.ledger().orderBy(F.desc("run_id")).limit(1).collect()
+        if last:
+            row = last[0]
+            return {"rows": row["history_rows"], "batch": row["top_batch"], "newest": row["newest"]}
+        base = self.spark.read.parquet(self.base)
+        agg = base.agg(F.count(F.lit(1)).alias("n"), F.max("batch").alias("b"), F.max("period").alias("p")).first()
+        return {"rows": agg["n"], "batch": agg["b"] or 0, "newest": agg["p"]}
+
+    def _base_keys(self) -> DataFrame:
+        """Keys of the starting history, hash-partitioned on the key and cached.
+
+        Every run anti-joins its incoming rows against them; keeping them
+        partitioned means only the (small) incoming side is shuffled per run.
+        """
+        if getattr(self, "_keys", None) is None:
+            base = self.spark.read.parquet(self.base)
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            self._keys = H.history_key_set(base).repartition(n, *M.KEY).persist()
+        return self._keys
+
+    def _history_keys(self, applied: list[int]) -> DataFrame:
+        keys = self._base_keys()
+        if applied:
+            added = self.spark.read.parquet(self.parts).where(F.col("run_id").isin(applied)).select(*M.KEY)
+            keys = keys.unionByName(added)
+        return keys
+
+    def apply_run(self, incoming: DataFrame, failed: bool, run: dict, state: dict) -> None:
+        """Apply one run to the history and append its ledger row; update ``state``."""
         run_id = run["run_id"]
-        done = self.ledger().where(F.col("run_id") == run_id).limit(1).collect()
-        if done:
-            return
-        previous = self.ledger().agg(F.max_by("history_rows", "run_id").alias("h")).first()["h"]
-        if previous is None:
-            previous = self.spark.read.parquet(self.base).count()
-        feed = Feed(responses, runs.where(F.col("run_id") == run_id))
         status, reason, added, part = "ok", None, 0, None
-        try:
-            require_run_ok(feed, run_id)
-            history = self.history()
-            additions = incremental_new_rows(feed, run, history)
-            batch = int(history.agg(F.max("batch")).first()[0] or 0) + 1
+        if failed:
+            status, reason = "failed", "denied page or failed stop page"
+        else:
+            additions = incremental_additions(
+                incoming, run, self._history_keys(state["applied"]), state["newest"]
+            )
             new = H.keep_latest(
                 additions.select(
-                    *[c for c in RAW_COLUMNS if c not in ("batch", "seq")], F.lit(batch).cast("long").alias("batch"), "seq"
+                    *[c for c in RAW_COLUMNS if c not in ("batch", "seq")],
+                    F.lit(state["batch"] + 1).cast("long").alias("batch"),
+                    "seq",
                 )
             ).select(*RAW_COLUMNS)
-            part = f"{self.parts}/run_id={run_id}"
-            new.write.mode("overwrite").parquet(part)
-            added = self.spark.read.parquet(part).count()
-            if added == 0:
-                part = None
-        except FeedFailedError as exc:
-            status, reason = "failed", str(exc)
-        row = [(run_id, status, reason, added, previous + added, part)]
+            path = f"{self.parts}/run_id={run_id}"
+            new.write.mode("overwrite").parquet(path)
+            summary = self.spark.read.parquet(path).agg(
+                F.count(F.lit(1)).alias("n"), F.max("period").alias("p")
+            ).first()
+            added = summary["n"]
+            if added:
+                part = path
+                state["batch"] += 1
+                state["applied"].append(run_id)
+                if state["newest"] is None or (summary["p"] is not None and summary["p"] > state["newest"]):
+                    state["newest"] = summary["p"]
+        state["rows"] += added
+        row = [(run_id, status, reason, added, state["rows"], part, state["batch"], state["newest"])]
         self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
 
     # -- the stream ----------------------------------------------------
@@ -125,11 +159,23 @@ class HistoryStream:
         settings = {r["run_id"]: r.asDict() for r in runs.collect()}
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            ledger = self.ledger().select("run_id", "part").collect()
+            done = {r["run_id"] for r in ledger}
+            state = self._state()
+            state["applied"] = sorted(r["run_id"] for r in ledger if r["part"] is not None)
             batch = batch.persist()
             try:
-                for r in sorted(x["run_id"] for x in batch.select("run_id").distinct().collect()):
-                    if r in settings:
-                        self.apply_run(batch.where(F.col("run_id") == r), settings[r], runs)
+                feed = Feed(batch, runs)
+                # Land and parse this batch's pages once for all its runs.
+                incoming = feed.incoming().persist()
+                failures = {r["run_id"]: bool(r["failed"]) for r in feed.failures().collect()}
+                for run_id in sorted(failures):
+                    if run_id in settings and run_id not in done:
+                        self.apply_run(
+                            incoming.where(F.col("run_id") == run_id), failures[run_id], settings[run_id], state
+                        )
+                        done.add(run_id)
+                incoming.unpersist()
             finally:
                 batch.unpersist()
 
