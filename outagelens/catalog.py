@@ -54,12 +54,6 @@ def feed(spark: SparkSession, data_dir: str) -> X.Feed:
     return X.Feed(read_table(spark, data_dir, "feed_responses"), read_table(spark, data_dir, "extract_runs"))
 
 
-def _checked_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    obs = observations(spark, data_dir)
-    M.require_buildable(obs)
-    return obs
-
-
 # ---------------------------------------------------------------- feed
 
 def land_feed_pages(spark, data_dir):
@@ -309,39 +303,48 @@ def dim_date(spark, data_dir):
     return M.dim_date(observations(spark, data_dir))
 
 
+def _observations_without_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    obs = observations(spark, data_dir)
+    M.require_buildable(obs, periods=False)
+    return obs
+
+
 def key_lookup_join(spark, data_dir):
-    """Keyed observations with their PlantKey."""
-    obs = _checked_observations(spark, data_dir)
+    """Keyed observations with their PlantKey; fails on a generator with two names."""
+    obs = _observations_without_conflicts(spark, data_dir)
     return M.key_lookup_join(obs, M.dim_plant(obs))
 
 
 def fact_outage(spark, data_dir):
-    """Outage events from the raw rows, repeats kept."""
-    obs = _checked_observations(spark, data_dir)
-    return M.fact_outage(obs, M.dim_plant(obs))
+    """Outage events from the raw rows, repeats kept (the published model's fact)."""
+    return model(spark, data_dir)["fact_outage"]
 
 
 def fact_outage_dedup(spark, data_dir):
-    """Outage events with every (day, generator) counted once."""
-    obs = _checked_observations(spark, data_dir)
-    return M.fact_outage(obs, M.dim_plant(obs), dedupe=True)
+    """Outage events with every (day, generator) counted once.
+
+    Built from the published model's daily counts, so it fails exactly when
+    the model build does.
+    """
+    m = model(spark, data_dir)
+    return M.fact_from_days(M.marked_days(m["_daily"], dedupe=True), m["dim_plant"])
 
 
 def gap_flag(spark, data_dir):
     """Per generator and day: rows and event starts."""
-    obs = _checked_observations(spark, data_dir)
+    obs = _observations_without_conflicts(spark, data_dir)
     return M.gap_flag(obs, M.dim_plant(obs))
 
 
 def run_id(spark, data_dir):
     """Every observation tagged with its event number."""
-    obs = _checked_observations(spark, data_dir)
+    obs = _observations_without_conflicts(spark, data_dir)
     return M.run_id(obs, M.dim_plant(obs))
 
 
 def collapse_runs(spark, data_dir):
     """Per generator event: first day, last day, length."""
-    obs = _checked_observations(spark, data_dir)
+    obs = _observations_without_conflicts(spark, data_dir)
     return M.collapse_runs(obs, M.dim_plant(obs))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted period text: a full ISO day, or a year and month (meaning the 1st),
 # with optional surrounding white space.
-_PERIOD_TEXT = r"^\s*([0-9]{4}-[0-9]{2}(-[0-9]{2})?)\s*$"
+_PERIOD_SHAPE = r"^\s*[0-9]{4}-[0-9]{2}(-[0-9]{2})?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -18,23 +18,19 @@ def parse_period(c: Column | str) -> Column:
     """Text period to a date; anything that is not a real day gives null.
 
     ``'YYYY-MM-DD'`` must name a real day, ``'YYYY-MM'`` means the first of the
-    month, surrounding white space is ignored. Spark's own cast is laxer
-    (it accepts ``'2025'`` or ``'2025-1-3'``), so the shape is checked first.
+    month, surrounding white space is ignored. Spark's cast alone is laxer (it
+    accepts ``'2025'`` or ``'2025-1-3'``), so the shape is checked first; on
+    text of that shape the cast is exact and much cheaper than a formatted
+    parse.
     """
-    text = F.regexp_extract(_col(c).cast("string"), _PERIOD_TEXT, 1)
-    return (
-        F.when(F.length(text) == 10, F.try_to_date(text, "yyyy-MM-dd"))
-        .when(F.length(text) == 7, F.try_to_date(F.concat(text, F.lit("-01")), "yyyy-MM-dd"))
-        .cast("date")
-    )
+    text = _col(c).cast("string")
+    return F.when(text.rlike(_PERIOD_SHAPE), text.try_cast("date"))
 
 
 def strict_iso_day(c: Column | str) -> Column:
     """``'YYYY-MM-DD'`` naming a real day, with no other text, else null."""
     text = _col(c)
-    return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
-    ).cast("date")
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
 
 
 def date_key(c: Column | str) -> Column:

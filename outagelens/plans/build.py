@@ -23,13 +23,18 @@ def build_snapshot(spark: SparkSession, raw: DataFrame, store: ModelStore, sourc
     obs = M.normalize_observations(M.checked_raw(raw))
     snapshot = store.new_snapshot_path()
     try:
+        # The only pass over the raw table: rows per (generator, name, day).
         M.daily_counts(obs).write.parquet(f"{snapshot}/_daily")
         daily = spark.read.parquet(f"{snapshot}/_daily")
         M.require_buildable(daily)
         M.dim_plant(daily).write.parquet(f"{snapshot}/dim_plant")
         plants = spark.read.parquet(f"{snapshot}/dim_plant")
         M.dim_date(daily).write.parquet(f"{snapshot}/dim_date")
-        M.fact_outage(daily, plants).write.parquet(f"{snapshot}/fact_outage")
+        # The day table with run bookkeeping is written once; the fact's
+        # branches (multi-day runs, one-day repeats, per-plant totals) read it.
+        M.marked_days(daily).write.parquet(f"{snapshot}/_days")
+        days = spark.read.parquet(f"{snapshot}/_days")
+        M.fact_from_days(days, plants).write.parquet(f"{snapshot}/fact_outage")
         counts = {t: spark.read.parquet(f"{snapshot}/{t}").count() for t in MODEL_TABLES}
     except Exception:
         discard_folder(snapshot)
@@ -72,4 +77,4 @@ def published_model(spark: SparkSession, raw_path: str) -> dict[str, DataFrame]:
     if entry is None or entry["source"] != fingerprint:
         build_snapshot(spark, raw, store, source=fingerprint)
         entry = store.current()
-    return store.read(entry["snapshot"])
+    return store.read(entry["snapshot"], extra=("_daily",))

@@ -129,10 +129,10 @@ def model_input_problems(obs: DataFrame) -> tuple[int, list[tuple]]:
     return int(summary["bad"]), conflicts
 
 
-def require_buildable(obs: DataFrame) -> None:
-    """Fail when any period is unparsed or a generator carries two names."""
+def require_buildable(obs: DataFrame, periods: bool = True) -> None:
+    """Fail when a generator carries two names or (with ``periods``) a period is unparsed."""
     bad, conflicts = model_input_problems(obs)
-    if bad:
+    if bad and periods:
         raise ModelBuildError(f"{bad} raw rows have a null or unparseable period")
     if conflicts:
         shown = ", ".join(f"{f}/{g} ({n} names)" for f, g, n in conflicts)
@@ -159,7 +159,12 @@ def daily_counts(obs: DataFrame) -> DataFrame:
     )
 
 
-def _marked_days(obs: DataFrame, dedupe: bool) -> DataFrame:
+def marked_days(obs: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Per (facility, generator, day): row count and run bookkeeping (see ``runs``).
+
+    Accepts raw rows or the counts of :func:`daily_counts`. With ``dedupe``
+    every observed day counts once.
+    """
     rows = obs.where(
         F.col("period").isNotNull() & F.col("facility").isNotNull() & F.col("generator").isNotNull()
     )
@@ -170,6 +175,7 @@ def _marked_days(obs: DataFrame, dedupe: bool) -> DataFrame:
     return mark_day_starts(days, GEN, "period")
 
 
+
 def _plant_keys(plants: DataFrame) -> DataFrame:
     return plants.select(
         "PlantKey", F.col("EIA_FacilityID").alias("facility"), F.col("Generator").alias("generator")
@@ -178,19 +184,16 @@ def _plant_keys(plants: DataFrame) -> DataFrame:
 
 def outage_runs(obs: DataFrame, dedupe: bool = False, chunk: int = 1_000_000) -> DataFrame:
     """Runs per generator: facility, generator, run_id, first_day, last_day."""
-    return runs_from_days(_marked_days(obs, dedupe), GEN, "period", chunk=chunk)
+    return runs_from_days(marked_days(obs, dedupe), GEN, "period", chunk=chunk)
 
 
-def fact_outage(obs: DataFrame, plants: DataFrame, dedupe: bool = False, chunk: int = 1_000_000) -> DataFrame:
-    """Outage events: one row per run of consecutive observed days of a generator.
+def fact_from_days(marked: DataFrame, plants: DataFrame, chunk: int = 1_000_000) -> DataFrame:
+    """Outage events from a marked day table (see :func:`marked_days`).
 
     ``OutageKey`` numbers events 1..n by (PlantKey, start, end): each plant's
     events get a block of keys starting after the events of all lower plant
     keys, and the run number inside the plant places the event in its block.
-    With ``dedupe`` every (day, generator) counts once, so repeated rows never
-    split an event.
     """
-    marked = _marked_days(obs, dedupe)
     runs = runs_from_days(marked, GEN, "period", chunk=chunk)
     per_plant = run_totals(marked, GEN).join(_plant_keys(plants), on=list(GEN))
     bases = running_total(per_plant, "runs", ["PlantKey"], out="key_base", inclusive=False)
@@ -207,9 +210,18 @@ def fact_outage(obs: DataFrame, plants: DataFrame, dedupe: bool = False, chunk:
     )
 
 
+def fact_outage(obs: DataFrame, plants: DataFrame, dedupe: bool = False, chunk: int = 1_000_000) -> DataFrame:
+    """Outage events: one row per run of consecutive observed days of a generator.
+
+    With ``dedupe`` every (day, generator) counts once, so repeated rows never
+    split an event.
+    """
+    return fact_from_days(marked_days(obs, dedupe), plants, chunk=chunk)
+
+
 def gap_flag(obs: DataFrame, plants: DataFrame) -> DataFrame:
     """Per (PlantKey, day): its row count and how many of those rows start an event."""
-    marked = _marked_days(obs, dedupe=False)
+    marked = marked_days(obs, dedupe=False)
     return marked.join(_plant_keys(plants), on=list(GEN)).select(
         "PlantKey", "period", F.col("rows").cast("long").alias("rows"), "starts"
     )
@@ -217,7 +229,7 @@ def gap_flag(obs: DataFrame, plants: DataFrame) -> DataFrame:
 
 def run_id(obs: DataFrame, plants: DataFrame, chunk: int = 1_000_000) -> DataFrame:
     """Every observation row tagged with the number of the event containing it."""
-    tags = tag_rows_with_runs(_marked_days(obs, dedupe=False), GEN, "period", chunk=chunk)
+    tags = tag_rows_with_runs(marked_days(obs, dedupe=False), GEN, "period", chunk=chunk)
     return tags.join(_plant_keys(plants), on=list(GEN)).select("PlantKey", "period", "run_id")
 
 

@@ -51,14 +51,17 @@ class ModelStore:
         rows = manifest.orderBy(F.desc("version")).limit(1).collect()
         return rows[0].asDict() if rows else None
 
-    def read(self, snapshot: str | None = None) -> dict[str, DataFrame]:
-        """The three tables of one snapshot (the current one by default)."""
+    def read(self, snapshot: str | None = None, extra: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+        """The three tables of one snapshot (the current one by default).
+
+        ``extra`` names build intermediates to include, such as ``_daily``.
+        """
         if snapshot is None:
             entry = self.current()
             if entry is None:
                 raise FileNotFoundError(f"no published model under {self.root}")
             snapshot = entry["snapshot"]
-        return {t: self.spark.read.parquet(f"{snapshot}/{t}") for t in MODEL_TABLES}
+        return {t: self.spark.read.parquet(f"{snapshot}/{t}") for t in (*MODEL_TABLES, *extra)}
 
 
 def discard_folder(path: str) -> None:
