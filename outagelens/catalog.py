@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outagelens.config import work_root
+from outagelens.config import code_version, work_root
 from outagelens.plans import build as B
 from outagelens.plans import extract as X
 from outagelens.plans import history as H
@@ -246,7 +246,7 @@ def _raw_store(spark, data_dir) -> TableVersions:
     import hashlib
 
     name = hashlib.sha1(table_path(data_dir, "outage_obs").encode()).hexdigest()[:16]
-    return TableVersions(spark, f"{work_root(spark)}/raw/{name}")
+    return TableVersions(spark, f"{work_root(spark)}/raw/{code_version()}/{name}")
 
 
 def full_extract(spark, data_dir, run_id: int = 1, allow_partial: bool = False):

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
+_OVERRIDES: dict[int, str] = {}
 
 # Settings this library is tuned for. AQE re-plans joins from runtime sizes
 # (broadcasting only sides measured below the threshold) and splits skewed
@@ -49,6 +50,8 @@ def work_root(spark: SparkSession) -> str:
     checkpoint folder; a cluster session without one is an error, because a
     machine-local folder is not visible to executors.
     """
+    if id(spark.sparkContext) in _OVERRIDES:
+        return _OVERRIDES[id(spark.sparkContext)]
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -65,6 +68,30 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
+def use_work_subfolder(spark: SparkSession, name: str) -> str:
+    """Keep this session's intermediate tables in ``<work root>/<name>``.
+
+    Lets one job (a timing run, say) start without state left by earlier
+    runs while staying inside the shared folder.
+    """
+    root = f"{work_root(spark)}/{name}"
+    _OVERRIDES[id(spark.sparkContext)] = root
+    return root
+
+
+def code_version() -> str:
+    """A digest of this library's source: stored results built by other code are not reused."""
+    import hashlib
+    import pathlib
+
+    digest = hashlib.sha1()
+    package = pathlib.Path(__file__).parent
+    for path in sorted(package.rglob("*.py")):
+        digest.update(path.relative_to(package).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def fresh_path(spark: SparkSession, kind: str) -> str:
     """A new, unused folder name under the work root for one run's output."""
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"

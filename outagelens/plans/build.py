@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outagelens.config import work_root
+from outagelens.config import code_version, work_root
 from outagelens.plans import model as M
 from outagelens.sources.snapshots import MODEL_TABLES, ModelStore, discard_folder
 
@@ -60,7 +60,7 @@ def _fingerprint(raw: DataFrame) -> str:
 def store_for(spark: SparkSession, raw_path: str) -> ModelStore:
     """The model store kept for one raw table location."""
     name = hashlib.sha1(raw_path.encode()).hexdigest()[:16]
-    return ModelStore(spark, f"{work_root(spark)}/models/{name}")
+    return ModelStore(spark, f"{work_root(spark)}/models/{code_version()}/{name}")
 
 
 def published_model(spark: SparkSession, raw_path: str) -> dict[str, DataFrame]:

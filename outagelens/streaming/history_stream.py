@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from outagelens.config import work_root
+from outagelens.config import code_version, work_root
 from outagelens.plans import history as H
 from outagelens.plans import model as M
 from outagelens.plans.extract import RAW_COLUMNS, Feed, incremental_additions
@@ -225,7 +225,7 @@ def run_history_stream(spark: SparkSession, data_dir: str, root: str | None = No
     """
     if root is None:
         key = hashlib.sha1(table_path(data_dir, "feed_responses").encode()).hexdigest()[:16]
-        root = f"{work_root(spark)}/streams/{key}"
+        root = f"{work_root(spark)}/streams/{code_version()}/{key}"
     stream = HistoryStream(spark, root)
     runs = read_table(spark, data_dir, "extract_runs")
     stream.start_from(read_table(spark, data_dir, "outage_obs"))
