@@ -323,11 +323,12 @@ def fact_outage(spark, data_dir):
 def fact_outage_dedup(spark, data_dir):
     """Outage events with every (day, generator) counted once.
 
-    Built from the published model's daily counts, so it fails exactly when
-    the model build does.
+    Built from the published model's day table, so it fails exactly when the
+    model build does.
     """
     m = model(spark, data_dir)
-    return M.fact_from_days(M.marked_days(m["_daily"], dedupe=True), m["dim_plant"])
+    days = m["_days"].select(*M.GEN, "period")
+    return M.fact_from_days(M.marked_days(days, dedupe=True), m["dim_plant"])
 
 
 def gap_flag(spark, data_dir):

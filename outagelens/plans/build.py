@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from outagelens.config import code_version, work_root
 from outagelens.plans import model as M
@@ -15,25 +16,29 @@ from outagelens.sources.snapshots import MODEL_TABLES, ModelStore, discard_folde
 def build_snapshot(spark: SparkSession, raw: DataFrame, store: ModelStore, source: str = "") -> dict[str, int]:
     """Write, audit and publish a new model snapshot; return the table row counts.
 
-    Steps: check the required raw columns; count rows per (facility, name,
-    generator, day) in one pass over the raw table; fail, publishing nothing,
-    on unparsed periods or a generator with two names; write the three tables
-    from the counts; publish. The previous snapshot stays current on failure.
+    Two passes over the raw table, each reading only the columns it needs:
+
+    1. distinct (facility, name, generator) rows, counting unparsed periods
+       on the side (an observed metric of the same scan);
+    2. after the audit, rows per (generator, day) with run bookkeeping, written
+       once as ``_days``; the date dimension and the fact are derived from it.
+
+    The audit fails the build, publishing nothing, on unparsed periods or a
+    generator with two names; the previous snapshot then stays current.
     """
     obs = M.normalize_observations(M.checked_raw(raw))
     snapshot = store.new_snapshot_path()
     try:
-        # The only pass over the raw table: rows per (generator, name, day).
-        M.daily_counts(obs).write.parquet(f"{snapshot}/_daily")
-        daily = spark.read.parquet(f"{snapshot}/_daily")
-        M.require_buildable(daily)
-        M.dim_plant(daily).write.parquet(f"{snapshot}/dim_plant")
+        bad = Observation("raw_audit")
+        audited = obs.observe(bad, F.count_if(F.col("period").isNull()).alias("bad_periods"))
+        M.plant_rows(audited).write.parquet(f"{snapshot}/_plants")
+        plant_rows = spark.read.parquet(f"{snapshot}/_plants")
+        M.require_auditable(bad.get.get("bad_periods", 0), plant_rows)
+        M.number_plants(plant_rows).write.parquet(f"{snapshot}/dim_plant")
         plants = spark.read.parquet(f"{snapshot}/dim_plant")
-        M.dim_date(daily).write.parquet(f"{snapshot}/dim_date")
-        # The day table with run bookkeeping is written once; the fact's
-        # branches (multi-day runs, one-day repeats, per-plant totals) read it.
-        M.marked_days(daily).write.parquet(f"{snapshot}/_days")
+        M.marked_days(obs).write.parquet(f"{snapshot}/_days")
         days = spark.read.parquet(f"{snapshot}/_days")
+        M.dim_date(days).write.parquet(f"{snapshot}/dim_date")
         M.fact_from_days(days, plants).write.parquet(f"{snapshot}/fact_outage")
         counts = {t: spark.read.parquet(f"{snapshot}/{t}").count() for t in MODEL_TABLES}
     except Exception:
@@ -77,4 +82,4 @@ def published_model(spark: SparkSession, raw_path: str) -> dict[str, DataFrame]:
     if entry is None or entry["source"] != fingerprint:
         build_snapshot(spark, raw, store, source=fingerprint)
         entry = store.current()
-    return store.read(entry["snapshot"], extra=("_daily",))
+    return store.read(entry["snapshot"], extra=("_days",))

@@ -44,9 +44,6 @@ FACT_COLUMNS = (
     "EIA_OutageID",
 )
 GEN = ("facility", "generator")
-# Count column of a pre-aggregated input (see daily_counts); model functions
-# accept either raw rows or such counts.
-WEIGHT = "n_rows"
 
 
 def normalize_observations(raw: DataFrame) -> DataFrame:
@@ -83,8 +80,13 @@ def dim_plant(obs: DataFrame) -> DataFrame:
     ``PlantKey`` runs 1..n by (facility, generator, name) compared as text, a
     null name first, so facilities sort ``'1715' < '204' < '46'``.
     """
+    return number_plants(plant_rows(obs))
+
+
+def number_plants(rows: DataFrame) -> DataFrame:
+    """The plant dimension from distinct (facility, facilityName, generator) rows."""
     numbered = row_numbers(
-        plant_rows(obs),
+        rows,
         [F.col("facility"), F.col("generator"), F.col("facilityName").asc_nulls_first()],
         out="PlantKey",
     )
@@ -98,7 +100,10 @@ def dim_plant(obs: DataFrame) -> DataFrame:
 
 
 def dim_date(obs: DataFrame) -> DataFrame:
-    """One row per observed day with its key and calendar attributes."""
+    """One row per observed day with its key and calendar attributes.
+
+    Accepts raw rows or a day table (one row per generator and day).
+    """
     days = obs.where(F.col("period").isNotNull()).select(F.col("period").alias("Date")).distinct()
     attrs = calendar_attributes("Date")
     return days.select(date_key("Date").alias("DateKey"), "Date", *[v.alias(k) for k, v in attrs.items()])
@@ -110,9 +115,8 @@ def model_input_problems(obs: DataFrame) -> tuple[int, list[tuple]]:
     One job computes both totals; the offending keys are fetched (at most 20)
     only when there are some.
     """
-    weight = F.col(WEIGHT) if WEIGHT in obs.columns else F.lit(1)
     per_name = obs.groupBy("facility", "generator", "facilityName").agg(
-        F.sum(F.when(F.col("period").isNull(), weight).otherwise(0)).cast("long").alias("bad")
+        F.count_if(F.col("period").isNull()).cast("long").alias("bad")
     )
     per_gen = per_name.groupBy("facility", "generator").agg(
         F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("names")
@@ -129,6 +133,20 @@ def model_input_problems(obs: DataFrame) -> tuple[int, list[tuple]]:
     return int(summary["bad"]), conflicts
 
 
+def require_auditable(bad_periods: int, plants: DataFrame) -> None:
+    """Fail a build on unparsed periods or on generators with two names.
+
+    ``plants`` are the distinct (facility, facilityName, generator) rows.
+    """
+    if bad_periods:
+        raise ModelBuildError(f"{bad_periods} raw rows have a null or unparseable period")
+    conflicts = name_conflicts(plants, GEN, "facilityName")
+    found = conflicts.orderBy(*GEN).limit(20).collect()
+    if found:
+        shown = ", ".join(f"{r['facility']}/{r['generator']} ({r['names']} names)" for r in found)
+        raise ModelBuildError(f"generators with more than one plant name: {shown}")
+
+
 def require_buildable(obs: DataFrame, periods: bool = True) -> None:
     """Fail when a generator carries two names or (with ``periods``) a period is unparsed."""
     bad, conflicts = model_input_problems(obs)
@@ -148,28 +166,15 @@ def key_lookup_join(obs: DataFrame, plants: DataFrame) -> DataFrame:
     return keyed.join(keys, on=list(GEN), how="inner").select(*obs.columns, "PlantKey")
 
 
-def daily_counts(obs: DataFrame) -> DataFrame:
-    """Rows per (facility, facilityName, generator, period), the compact input of a build.
-
-    Everything the star schema needs follows from these counts, so a build
-    scans the raw table once, and repeated rows are combined map-side.
-    """
-    return obs.groupBy("facility", "facilityName", "generator", "period").agg(
-        F.count(F.lit(1)).cast("long").alias(WEIGHT)
-    )
-
-
 def marked_days(obs: DataFrame, dedupe: bool = False) -> DataFrame:
     """Per (facility, generator, day): row count and run bookkeeping (see ``runs``).
 
-    Accepts raw rows or the counts of :func:`daily_counts`. With ``dedupe``
-    every observed day counts once.
+    With ``dedupe`` every observed day counts once.
     """
     rows = obs.where(
         F.col("period").isNotNull() & F.col("facility").isNotNull() & F.col("generator").isNotNull()
     )
-    weight = WEIGHT if WEIGHT in obs.columns else None
-    days = day_counts(rows, GEN, "period", weight=weight)
+    days = day_counts(rows, GEN, "period")
     if dedupe:
         days = days.withColumn("rows", F.lit(1).cast("long"))
     return mark_day_starts(days, GEN, "period")

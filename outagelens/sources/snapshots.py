@@ -54,7 +54,7 @@ class ModelStore:
     def read(self, snapshot: str | None = None, extra: tuple[str, ...] = ()) -> dict[str, DataFrame]:
         """The three tables of one snapshot (the current one by default).
 
-        ``extra`` names build intermediates to include, such as ``_daily``.
+        ``extra`` names build intermediates to include, such as ``_days``.
         """
         if snapshot is None:
             entry = self.current()
