@@ -37,19 +37,27 @@ KEY = list(M.KEY)
 class Feed:
     """The frames derived from logged fetch attempts, built lazily and shared."""
 
-    def __init__(self, responses: DataFrame, runs: DataFrame):
+    def __init__(self, responses: DataFrame | None, runs: DataFrame, landed: DataFrame | None = None):
         self.responses = responses
         self.runs = runs
-        self.landed = FD.land_pages(responses, runs)
+        self.landed = landed if landed is not None else FD.land_pages(responses, runs)
         self.parsed = FD.parse_bodies(self.landed)
         self.records = FD.unnest_records(self.parsed)
         self.stops = FD.page_stops(self.parsed)
         self.kept_pages = FD.cut_pages(self.stops)
         self.kept = FD.kept_records(self.records, self.kept_pages)
 
+    @classmethod
+    def from_landed(cls, landed: DataFrame, runs: DataFrame) -> "Feed":
+        """Frames over pages already landed (for example by the HTTP source)."""
+        return cls(None, runs, landed=landed)
+
     def for_run(self, run_id: int) -> "Feed":
         """The same frames restricted to one run (the filter reaches the scan)."""
-        return Feed(self.responses.where(F.col("run_id") == run_id), self.runs.where(F.col("run_id") == run_id))
+        one = F.col("run_id") == run_id
+        if self.responses is None:
+            return Feed(None, self.runs.where(one), landed=self.landed.where(one))
+        return Feed(self.responses.where(one), self.runs.where(one))
 
     def capped(self) -> DataFrame:
         """Kept records within each run's record cap, with their arrival rank."""
