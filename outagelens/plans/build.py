@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from outagelens.config import code_version, work_root
+from outagelens.operators.checks import MissingColumnsError, ModelBuildError
 from outagelens.plans import model as M
 from outagelens.sources.snapshots import MODEL_TABLES, ModelStore, discard_folder
 
@@ -68,6 +69,9 @@ def store_for(spark: SparkSession, raw_path: str) -> ModelStore:
     return ModelStore(spark, f"{work_root(spark)}/models/{code_version()}/{name}")
 
 
+_FAILED_BUILDS: dict[tuple[str, str], Exception] = {}
+
+
 def published_model(spark: SparkSession, raw_path: str) -> dict[str, DataFrame]:
     """The current model of a raw table, building and publishing it when stale.
 
@@ -80,6 +84,14 @@ def published_model(spark: SparkSession, raw_path: str) -> dict[str, DataFrame]:
     store = store_for(spark, raw_path)
     entry = store.current()
     if entry is None or entry["source"] != fingerprint:
-        build_snapshot(spark, raw, store, source=fingerprint)
+        failed = _FAILED_BUILDS.get((store.root, fingerprint))
+        if failed is not None:
+            # The same raw files already failed their audit in this process.
+            raise failed
+        try:
+            build_snapshot(spark, raw, store, source=fingerprint)
+        except (ModelBuildError, MissingColumnsError) as exc:
+            _FAILED_BUILDS[(store.root, fingerprint)] = exc
+            raise
         entry = store.current()
     return store.read(entry["snapshot"], extra=("_days",))

@@ -22,6 +22,12 @@ from pyspark.sql.utils import AnalysisException
 MODEL_TABLES = ("dim_plant", "dim_date", "fact_outage")
 
 
+def _surely_missing(path: str) -> bool:
+    """True when a local path does not exist (remote paths are never ruled out here)."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return local.startswith("/") and not os.path.exists(local)
+
+
 class ModelStore:
     """Snapshots of the star schema under one root folder."""
 
@@ -44,6 +50,8 @@ class ModelStore:
 
     def current(self) -> dict | None:
         """The newest manifest row, or None when nothing was published."""
+        if _surely_missing(self.manifest_path):
+            return None
         try:
             manifest = self.spark.read.parquet(self.manifest_path)
         except AnalysisException:
@@ -96,6 +104,8 @@ class TableVersions:
         return path
 
     def current_path(self) -> str | None:
+        if _surely_missing(f"{self.root}/manifest"):
+            return None
         try:
             manifest = self.spark.read.parquet(f"{self.root}/manifest")
         except AnalysisException:

@@ -20,6 +20,7 @@ There is no watermark: a late row of any age is accepted if its key is new.
 from __future__ import annotations
 
 import hashlib
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,6 +59,9 @@ class HistoryStream:
 
     # -- state ---------------------------------------------------------
     def ledger(self) -> DataFrame:
+        local = self.ledger_path[len("file:"):] if self.ledger_path.startswith("file:") else self.ledger_path
+        if local.startswith("/") and not os.path.exists(local):
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
         try:
             return self.spark.read.parquet(self.ledger_path)
         except AnalysisException:
