@@ -46,8 +46,18 @@ def model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def view(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
-    return V.outage_view(m["dim_plant"], m["dim_date"], m["fact_outage"])
+    """The outage view (the stored one of the published snapshot)."""
+    return stored_view(spark, data_dir).select(*V.VIEW_COLUMNS)
+
+
+def stored_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored view with its start-year folder column, for filters that prune on it."""
+    return model(spark, data_dir)[V.VIEW_TABLE]
+
+
+def _filtered_view(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    stored = stored_view(spark, data_dir)
+    return stored.where(V.view_filter(year_column=V.VIEW_YEAR, **filters)).select(*V.VIEW_COLUMNS)
 
 
 def feed(spark: SparkSession, data_dir: str) -> X.Feed:
@@ -364,47 +374,57 @@ def outage_view(spark, data_dir):
 
 
 def filter_facility(spark, data_dir, facility_id: str | None = "8055"):
-    return view(spark, data_dir).where(V.view_filter(facility_id=facility_id))
+    """View rows of one facility code (exact text)."""
+    return _filtered_view(spark, data_dir, facility_id=facility_id)
 
 
 def filter_generator(spark, data_dir, generator: str | None = "1"):
-    return view(spark, data_dir).where(V.view_filter(generator=generator))
+    """View rows of one generator label, across facilities."""
+    return _filtered_view(spark, data_dir, generator=generator)
 
 
 def filter_plant_key(spark, data_dir, plant_key: int | None = 1):
-    return view(spark, data_dir).where(V.view_filter(plant_key=plant_key))
+    """View rows of one plant key."""
+    return _filtered_view(spark, data_dir, plant_key=plant_key)
 
 
 def filter_plant_name(spark, data_dir, plant_name: str | None = "ridge|ÉNERGIE", regex: bool = True):
-    return view(spark, data_dir).where(V.view_filter(plant_name=plant_name, regex=regex))
+    """View rows whose plant name matches a case-insensitive pattern."""
+    return _filtered_view(spark, data_dir, plant_name=plant_name, regex=regex)
 
 
 def filter_start_range(spark, data_dir, start_date: str | None = "2024-01-01", end_date: str | None = "2024-06-30"):
-    return view(spark, data_dir).where(V.view_filter(start_date=start_date, end_date=end_date))
+    """View rows whose event starts within an inclusive day range."""
+    return _filtered_view(spark, data_dir, start_date=start_date, end_date=end_date)
 
 
 def filter_combined(
     spark, data_dir, facility_id="8055", generator=None, plant_key=None, plant_name="coldwater",
     start_date="2023-01-01", end_date=None,
 ):
-    return view(spark, data_dir).where(
-        V.view_filter(
-            facility_id=facility_id, generator=generator, plant_key=plant_key, plant_name=plant_name,
-            start_date=start_date, end_date=end_date,
-        )
+    """View rows passing every filter that is set."""
+    return _filtered_view(
+        spark, data_dir, facility_id=facility_id, generator=generator, plant_key=plant_key,
+        plant_name=plant_name, start_date=start_date, end_date=end_date,
     )
 
 
 def match_total(spark, data_dir, facility_id="8055", start_date="2024-01-01", **filters):
-    return V.match_total(view(spark, data_dir), facility_id=facility_id, start_date=start_date, **filters)
+    """Number of view rows matching the filters."""
+    matches = _filtered_view(spark, data_dir, facility_id=facility_id, start_date=start_date, **filters)
+    return V.match_total(matches)
 
 
 def sorted_page(spark, data_dir, page: int = 3, limit: int = 1000):
+    """One page of the view, newest start first."""
     return V.sorted_page(view(spark, data_dir), page, limit)
 
 
 def query_outages(spark, data_dir, page=2, limit=50, facility_id="8055", start_date="2024-01-01", **filters):
-    return V.query_outages(view(spark, data_dir), page, limit, facility_id=facility_id, start_date=start_date, **filters)
+    """One filtered, sorted page of the view with the match total."""
+    V.check_paging(page, limit)
+    matches = _filtered_view(spark, data_dir, facility_id=facility_id, start_date=start_date, **filters)
+    return V.query_outages(matches, page, limit)
 
 
 def answer_request_batch(spark, data_dir):
@@ -454,7 +474,11 @@ def monthly_facility_hours(spark, data_dir):
 
 
 def outages_active_on_day(spark, data_dir, day: str = "2025-06-15"):
-    return R.outages_active_on_day(view(spark, data_dir), day)
+    """Events under way on a day, whenever they started."""
+    stored = stored_view(spark, data_dir)
+    d = V.parse_day_bound(day, "day")
+    # An event under way on the day started on or before it: later years are skipped.
+    return R.outages_active_on_day(stored.where(F.col(V.VIEW_YEAR) <= d.year), day).select(*V.VIEW_COLUMNS)
 
 
 def longest_outages(spark, data_dir):

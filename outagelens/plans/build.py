@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from outagelens.config import code_version, work_root
 from outagelens.operators.checks import MissingColumnsError, ModelBuildError
 from outagelens.plans import model as M
+from outagelens.plans.view import VIEW_TABLE, VIEW_YEAR, outage_view
 from outagelens.sources.snapshots import MODEL_TABLES, ModelStore, discard_folder
 
 
@@ -41,6 +42,7 @@ def build_snapshot(spark: SparkSession, raw: DataFrame, store: ModelStore, sourc
         days = spark.read.parquet(f"{snapshot}/_days")
         M.dim_date(days).write.parquet(f"{snapshot}/dim_date")
         M.fact_from_days(days, plants).write.parquet(f"{snapshot}/fact_outage")
+        write_view(spark, snapshot)
         counts = {t: spark.read.parquet(f"{snapshot}/{t}").count() for t in MODEL_TABLES}
     except Exception:
         discard_folder(snapshot)
@@ -49,6 +51,27 @@ def build_snapshot(spark: SparkSession, raw: DataFrame, store: ModelStore, sourc
     return counts
 
 
+def write_view(spark: SparkSession, snapshot: str) -> None:
+    """Write the joined outage view next to the model, laid out for filtering.
+
+    Queries filter on plant identifiers and on the start day. Folders per start
+    year let a day range skip whole years; inside a year, files are sorted by
+    facility, generator and plant, so Parquet row-group statistics let an
+    identifier filter skip most of the file.
+    """
+    tables = {t: spark.read.parquet(f"{snapshot}/{t}") for t in MODEL_TABLES}
+    view = outage_view(tables["dim_plant"], tables["dim_date"], tables["fact_outage"]).withColumn(
+        VIEW_YEAR, F.year("OutageStartTimestamp")
+    )
+    order = [VIEW_YEAR, "EIA_FacilityID", "Generator", "PlantKey", "OutageStartTimestamp"]
+    (
+        view.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.partitionBy(VIEW_YEAR)
+        .parquet(f"{snapshot}/{VIEW_TABLE}")
+    )
+
+
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """The build report: one row per written table with its row count."""
     return spark.createDataFrame([(t, int(counts[t])) for t in MODEL_TABLES], "table string, rows long")
@@ -94,4 +117,4 @@ def published_model(spark: SparkSession, raw_path: str) -> dict[str, DataFrame]:
             _FAILED_BUILDS[(store.root, fingerprint)] = exc
             raise
         entry = store.current()
-    return store.read(entry["snapshot"], extra=("_days",))
+    return store.read(entry["snapshot"], extra=("_days", VIEW_TABLE))

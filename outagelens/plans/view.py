@@ -30,6 +30,9 @@ def view_order() -> list[Column]:
     """Newest start first; plant and outage keys break ties."""
     return [F.col("OutageStartTimestamp").desc(), F.col("PlantKey").asc(), F.col("OutageKey").asc()]
 MAX_LIMIT = 1000
+# The stored view (see plans.build.write_view) and its folder column.
+VIEW_TABLE = "_view"
+VIEW_YEAR = "start_year"
 
 
 def outage_view(dim_plant: DataFrame, dim_date: DataFrame, fact: DataFrame) -> DataFrame:
@@ -60,12 +63,15 @@ def view_filter(
     start_date: str | None = None,
     end_date: str | None = None,
     regex: bool = True,
+    year_column: str | None = None,
 ) -> Column:
     """Conjunction of the filters that are set, as one predicate.
 
     Identifiers match exactly; the plant key must be at least 1; the name is a
     case-insensitive Java regular expression (or a literal with
     ``regex=False``); the day bounds are inclusive and apply to the event start.
+    With ``year_column`` (the start year folder of a stored view) the day
+    bounds are also stated on it, so whole year folders are skipped.
     """
     cond = F.lit(True)
     if facility_id:
@@ -85,9 +91,13 @@ def view_filter(
     start = F.col("OutageStartTimestamp")
     if lo is not None:
         cond = cond & (start >= F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz"))
+        if year_column:
+            cond = cond & (F.col(year_column) >= lo.year)
     if hi is not None:
         upper = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
         cond = cond & (start < F.lit(upper).cast("timestamp_ntz"))
+        if year_column:
+            cond = cond & (F.col(year_column) <= hi.year)
     return cond
 
 
