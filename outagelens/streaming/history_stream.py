@@ -23,7 +23,7 @@ import hashlib
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -142,10 +142,12 @@ class HistoryStream:
                 )
             ).select(*RAW_COLUMNS)
             path = f"{self.parts}/run_id={run_id}"
-            new.write.mode("overwrite").parquet(path)
-            summary = self.spark.read.parquet(path).agg(
-                F.count(F.lit(1)).alias("n"), F.max("period").alias("p")
-            ).first()
+            # Size and newest day of the part, measured while it is written.
+            written = Observation(f"part_{run_id}")
+            new.observe(written, F.count(F.lit(1)).alias("n"), F.max("period").alias("p")).write.mode(
+                "overwrite"
+            ).parquet(path)
+            summary = written.get
             added = summary["n"]
             if added:
                 part = path
