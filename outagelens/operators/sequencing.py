@@ -5,6 +5,10 @@ are range-partitioned on the ordering (so a hot group is spread over several
 slices), numbered inside each slice, and shifted by the sizes of the slices
 before them. Only a table of per-slice sizes, at most one row per group and
 slice, is combined across slices.
+
+The sliced rows are checkpointed once: the slice sizes and the shifted rows
+must come from the same slicing, and range bounds are sampled anew by every
+exchange that computes them.
 """
 
 from __future__ import annotations
@@ -58,6 +62,7 @@ def row_numbers(
         .withColumn(_SLICE, F.shiftright("__seq_mid", 33))
         .withColumn(_LOCAL, F.col("__seq_mid").bitwiseAND(F.lit((1 << 33) - 1)))
         .drop("__seq_mid")
+        .checkpoint()
     )
     sizes = tagged.groupBy(*parts, _SLICE).agg(
         F.count(F.lit(1)).alias("__seq_n"), F.min(_LOCAL).alias("__seq_first")
@@ -96,7 +101,7 @@ def running_total(
     n = slices or shuffle_partitions(df.sparkSession)
     parts = list(partition_by)
     keys = _as_cols(parts) + _as_cols(order_by)
-    tagged = df.repartitionByRange(n, *keys).withColumn(_SLICE, F.spark_partition_id())
+    tagged = df.repartitionByRange(n, *keys).withColumn(_SLICE, F.spark_partition_id()).checkpoint()
     frame = Window.partitionBy(_SLICE, *parts).orderBy(*_as_cols(order_by)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

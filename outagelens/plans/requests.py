@@ -3,12 +3,12 @@
 Each request is a filtered, sorted, paged query of the outage view. Instead of
 running one Spark query per request, requests are grouped by their filter:
 
-* a filter on the start range only is answered from global positions: in the
-  newest-first order its matches are one contiguous stretch, located with a
-  calendar of running event counts;
-* a filter on plant attributes first selects the matching plants from the
-  plant dimension (equi-joins on the identifiers, literal regular expressions
-  for names), then joins only those plants' events and numbers them per filter.
+* the plant condition (facility, generator, plant key, name pattern) selects
+  plants from the plant dimension (equi-joins on identifiers, literal regular
+  expressions for names); the matching plants' events are numbered once per
+  condition in the newest-first order (all events when there is no condition);
+* the start range of a request is then one contiguous stretch of that
+  numbering, located from per-day event counts of its condition.
 
 A request's page is fetched by joining the at most ``limit`` positions it asks
 for, so no request ever fans out over more than its page.
@@ -16,7 +16,7 @@ for, so no request ever fans out over more than its page.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.functions import is_valid_pattern, strict_iso_day
@@ -56,7 +56,7 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
 
 
 def _normalized(requests: DataFrame) -> DataFrame:
-    """Valid requests with defaults applied and a ``filter_id`` shared by equal filters."""
+    """Valid requests with defaults applied and blank parameters as nulls."""
     valid = requests.where(rejection_reason(requests).isNull())
     out = valid.select(
         "request_id",
@@ -69,12 +69,11 @@ def _normalized(requests: DataFrame) -> DataFrame:
         strict_iso_day(_blank_to_null("start_date")).alias("lo"),
         strict_iso_day(_blank_to_null("end_date")).alias("hi"),
     )
-    # Exact text of the filter (null fields omitted) identifies it.
-    return out.withColumn("filter_id", F.to_json(F.struct("fac", "gen", "pk", "pat", "lo", "hi")))
+    return out
 
 
 def _plant_matches(filters: DataFrame, plants: DataFrame) -> DataFrame:
-    """(filter_id, PlantKey) for filters with a plant condition."""
+    """(plant_filter, PlantKey) for filters with a plant condition."""
     p = plants.select("PlantKey", "EIA_FacilityID", "Generator", "PlantName")
     by_fac = filters.where(F.col("fac").isNotNull()).join(p, F.col("fac") == F.col("EIA_FacilityID"))
     by_gen = filters.where(F.col("fac").isNull() & F.col("gen").isNotNull()).join(
@@ -89,7 +88,7 @@ def _plant_matches(filters: DataFrame, plants: DataFrame) -> DataFrame:
         & (F.col("pk").isNull() | (F.col("PlantKey") == F.col("pk")))
         & (F.col("pat").isNull() | F.coalesce(F.rlike(F.col("PlantName"), F.concat(F.lit("(?iu)"), F.col("pat"))), F.lit(False)))
     )
-    keyed = keyed.where(residual).select("filter_id", "PlantKey")
+    keyed = keyed.where(residual).select("plant_filter", "PlantKey")
     name_only = filters.where(
         F.col("fac").isNull() & F.col("gen").isNull() & F.col("pk").isNull() & F.col("pat").isNotNull()
     )
@@ -97,7 +96,7 @@ def _plant_matches(filters: DataFrame, plants: DataFrame) -> DataFrame:
 
 
 def _pattern_matches(name_only: DataFrame, plants: DataFrame) -> DataFrame:
-    """(filter_id, PlantKey) for name-only filters.
+    """(plant_filter, PlantKey) for name-only filters.
 
     The distinct patterns are query parameters; each becomes a literal, so it
     is compiled once per task, and one pass over the plant dimension tests up
@@ -114,95 +113,71 @@ def _pattern_matches(name_only: DataFrame, plants: DataFrame) -> DataFrame:
             plants.select("PlantKey", F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("pat"))
         )
     if not parts:
-        return name_only.select("filter_id", F.lit(None).cast("long").alias("PlantKey")).where(F.lit(False))
+        return name_only.select("plant_filter", F.lit(None).cast("long").alias("PlantKey")).where(F.lit(False))
     matched = parts[0]
     for extra in parts[1:]:
         matched = matched.unionByName(extra)
-    return name_only.select("filter_id", "pat").join(matched, "pat").select("filter_id", "PlantKey")
-
-
-def _calendar_counts(fact: DataFrame) -> DataFrame:
-    """For every calendar day from the first start to the day after the last:
-    ``after`` = events starting on or after it. One row per day of the span."""
-    per_day = fact.groupBy(F.to_date("OutageStartTimestamp").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    span = per_day.agg(F.min("day").alias("a"), F.max("day").alias("b"))
-    days = span.select(F.explode(F.sequence("a", F.date_add("b", 1))).alias("day"))
-    dense = days.join(per_day, "day", "left").fillna(0, ["n"])
-    # The calendar span bounds this window's input, whatever the data volume.
-    later = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return dense.select("day", F.sum("n").over(later).cast("long").alias("after"))
+    return name_only.select("plant_filter", "pat").join(matched, "pat").select("plant_filter", "PlantKey")
 
 
 def answer_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
-    """One row per request: status, total matches and the outage keys of its page."""
-    reqs = _normalized(requests)
-    filters = reqs.select("filter_id", "fac", "gen", "pk", "pat", "lo", "hi").dropDuplicates(["filter_id"])
-    fact = view.select("OutageKey", "PlantKey", "OutageStartTimestamp")
-    plants = view.select("PlantKey", "EIA_FacilityID", "Generator", "PlantName").dropDuplicates(["PlantKey"])
+    """One row per request: status, total matches and the outage keys of its page.
 
-    start_day = F.to_date("OutageStartTimestamp")
-    in_range = (F.col("lo").isNull() | (start_day >= F.col("lo"))) & (F.col("hi").isNull() | (start_day <= F.col("hi")))
+    Requests are grouped by their plant condition alone. Each condition's
+    matching events are numbered once in the view order (newest start first);
+    since that order leads with the start, a request's start range is one
+    contiguous stretch of its condition's numbering, found from per-day counts.
+    A request then fetches only the positions of its page.
+    """
+    # The exact text of the plant condition (null fields omitted) identifies it.
+    reqs = _normalized(requests).withColumn("plant_filter", F.to_json(F.struct("fac", "gen", "pk", "pat")))
+    filters = reqs.select("plant_filter", "fac", "gen", "pk", "pat").dropDuplicates(["plant_filter"])
+    events = view.select("OutageKey", "PlantKey", "OutageStartTimestamp")
+    plants = view.select("PlantKey", "EIA_FacilityID", "Generator", "PlantName").dropDuplicates(["PlantKey"])
 
-    # Filters with a plant condition: matching plants, then their events.
-    plant_filters = filters.where(
+    has_plant_condition = (
         F.col("fac").isNotNull() | F.col("gen").isNotNull() | F.col("pk").isNotNull() | F.col("pat").isNotNull()
     )
-    pairs = _plant_matches(plant_filters, plants)
-    matched = (
-        pairs.join(fact, "PlantKey")
-        .join(plant_filters.select("filter_id", "lo", "hi"), "filter_id")
-        .where(in_range)
-        .select("filter_id", "OutageKey", "PlantKey", "OutageStartTimestamp")
+    pairs = _plant_matches(filters.where(has_plant_condition), plants)
+    matched = pairs.join(events, "PlantKey").select("plant_filter", "OutageKey", "PlantKey", "OutageStartTimestamp")
+    unconditioned = filters.where(~has_plant_condition).select("plant_filter")
+    # Requests without a plant condition share one group: the whole fact.
+    matched = matched.unionByName(_whole_fact(events, unconditioned))
+
+    numbered = row_numbers(matched, view_order(), partition_by=["plant_filter"], out="position")
+    per_day = matched.groupBy("plant_filter", F.to_date("OutageStartTimestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n")
     )
-    numbered = row_numbers(matched, view_order(), partition_by=["filter_id"], out="position")
-    plant_totals = matched.groupBy("filter_id").agg(F.count(F.lit(1)).cast("long").alias("total"))
-    plant_reqs = reqs.join(plant_filters.select("filter_id"), "filter_id", "left_semi")
-    wanted = plant_reqs.select(
-        "request_id",
-        "filter_id",
-        F.explode(F.sequence((F.col("page") - 1) * F.col("lim") + 1, F.col("page") * F.col("lim"))).alias("position"),
+    # Per request, at most one row per observed start day of its condition.
+    in_range = (F.col("lo").isNull() | (F.col("day") >= F.col("lo"))) & (
+        F.col("hi").isNull() | (F.col("day") <= F.col("hi"))
     )
-    plant_pages = wanted.join(numbered.select("filter_id", "position", "OutageKey"), ["filter_id", "position"])
-    plant_answers = plant_reqs.select("request_id", "filter_id").join(plant_totals, "filter_id", "left")
-
-    # Start-range-only filters: a contiguous stretch of the global order.
-    range_reqs = reqs.join(plant_filters.select("filter_id"), "filter_id", "left_anti")
-    calendar = _calendar_counts(fact)
-    bounds = calendar.agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    first_last = bounds.first()
-    first, last = first_last["first"], first_last["last"]
-    if first is None:
-        range_answers = range_reqs.select("request_id", F.lit(0).cast("long").alias("total"))
-        range_pages = range_reqs.select("request_id", F.lit(None).cast("long").alias("position"),
-                                        F.lit(None).cast("long").alias("OutageKey")).where(F.lit(False))
-    else:
-        lo = F.least(F.greatest(F.coalesce(F.col("lo"), F.lit(first)), F.lit(first)), F.lit(last))
-        hi1 = F.least(F.greatest(F.coalesce(F.date_add("hi", 1), F.lit(last)), F.lit(first)), F.lit(last))
-        cal = calendar.select(F.col("day").alias("__d"), F.col("after").alias("__a"))
-        located = (
-            range_reqs.withColumns({"__lo": lo, "__hi1": hi1})
-            .join(cal.withColumnsRenamed({"__d": "__lo", "__a": "upto"}), "__lo")
-            .join(cal.withColumnsRenamed({"__d": "__hi1", "__a": "skip"}), "__hi1")
-            .withColumn("total", F.greatest(F.col("upto") - F.col("skip"), F.lit(0)).cast("long"))
+    later = F.col("hi").isNotNull() & (F.col("day") > F.col("hi"))
+    stats = (
+        reqs.select("request_id", "plant_filter", "lo", "hi")
+        .join(per_day, "plant_filter")
+        .groupBy("request_id")
+        .agg(
+            F.coalesce(F.sum(F.when(in_range, F.col("n"))), F.lit(0)).cast("long").alias("total"),
+            F.coalesce(F.sum(F.when(later, F.col("n"))), F.lit(0)).cast("long").alias("skip"),
         )
-        range_answers = located.select("request_id", "total")
-        first_pos = F.col("skip") + (F.col("page") - 1) * F.col("lim") + 1
-        last_pos = F.least(F.col("skip") + F.col("page") * F.col("lim"), F.col("skip") + F.col("total"))
-        wanted_range = located.where(first_pos <= last_pos).select(
-            "request_id", F.explode(F.sequence(first_pos, last_pos)).alias("position")
-        )
-        everywhere = row_numbers(fact, view_order(), out="position").select("position", "OutageKey")
-        range_pages = wanted_range.join(everywhere, "position")
-
-    pages = plant_pages.select("request_id", "position", "OutageKey").unionByName(range_pages)
+    )
+    located = reqs.join(stats, "request_id", "left").fillna(0, ["total", "skip"])
+    first_pos = F.col("skip") + (F.col("page") - 1) * F.col("lim") + 1
+    last_pos = F.least(F.col("skip") + F.col("page") * F.col("lim"), F.col("skip") + F.col("total"))
+    wanted = located.where(first_pos <= last_pos).select(
+        "request_id", "plant_filter", F.explode(F.sequence(first_pos, last_pos)).alias("position")
+    )
+    pages = wanted.join(numbered.select("plant_filter", "position", "OutageKey"), ["plant_filter", "position"])
     keys = pages.groupBy("request_id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("position", "OutageKey"))), lambda s: s["OutageKey"]).alias("outage_keys")
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("position", "OutageKey"))), lambda s: s["OutageKey"]
+        ).alias("outage_keys")
     )
-    totals = plant_answers.select("request_id", "total").unionByName(range_answers)
-    answered = totals.join(keys, "request_id", "left").select(
+    answered = located.join(keys, "request_id", "left").select(
         "request_id",
         F.lit("ok").alias("status"),
-        F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total"),
+        F.col("total").cast("long").alias("total"),
         F.coalesce(F.col("outage_keys"), F.array().cast("array<long>")).alias("outage_keys"),
     )
     rejected = invalid_requests(requests).select(
@@ -212,3 +187,13 @@ def answer_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
         F.lit(None).cast("array<long>").alias("outage_keys"),
     )
     return answered.unionByName(rejected)
+
+
+def _whole_fact(events: DataFrame, unconditioned: DataFrame) -> DataFrame:
+    """All events under the one plant-free filter id, when some request has no plant condition."""
+    ids = [r["plant_filter"] for r in unconditioned.collect()]
+    if not ids:
+        return events.select(
+            F.lit(None).cast("string").alias("plant_filter"), "OutageKey", "PlantKey", "OutageStartTimestamp"
+        ).where(F.lit(False))
+    return events.select(F.lit(ids[0]).alias("plant_filter"), "OutageKey", "PlantKey", "OutageStartTimestamp")
