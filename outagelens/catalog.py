@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outagelens import functions as FN
 from outagelens.config import code_version, work_root
 from outagelens.plans import build as B
 from outagelens.plans import extract as X
@@ -26,8 +27,8 @@ from outagelens.plans import requests as Q
 from outagelens.plans import view as V
 from outagelens.plans.refresh import refresh_job
 from outagelens.sources import feed as FD
-from outagelens.sources.snapshots import ModelStore, TableVersions
-from outagelens.sources.tables import read_table, table_path
+from outagelens.sources.snapshots import MODEL_TABLES, ModelStore, TableVersions
+from outagelens.sources.tables import read_history, read_table, table_path
 from outagelens.streaming import history_stream as S
 
 
@@ -483,3 +484,136 @@ def outages_active_on_day(spark, data_dir, day: str = "2025-06-15"):
 
 def longest_outages(spark, data_dir):
     return R.longest_outages(view(spark, data_dir))
+
+
+# ---------------------------------------------------------------- stores
+
+def history_scan(spark, data_dir):
+    """The stored raw history, normalized; empty when there is none to build on."""
+    history = read_history(spark, table_path(data_dir, "outage_obs"), M.KEY)
+    if history is None:
+        return spark.createDataFrame([], "period date, facility string, facilityName string, generator string")
+    return M.normalize_observations(history)
+
+
+def raw_sink(spark, data_dir):
+    """Write the raw table as a new stored version (nothing when empty); the version read back."""
+    raw = M.checked_raw(raw_table(spark, data_dir))
+    store = _raw_store(spark, data_dir)
+    if raw.isEmpty():
+        current = store.read()
+        return current if current is not None else raw
+    return spark.read.parquet(store.write(raw, note="raw table copy"))
+
+
+def model_sink(spark, data_dir):
+    """Row counts the model build recorded for each table of the current snapshot."""
+    store = B.store_for(spark, table_path(data_dir, "outage_obs"))
+    model(spark, data_dir)
+    entry = store.current()
+    return B.counts_frame(spark, {t: entry[t] for t in MODEL_TABLES})
+
+
+def model_scan(spark, data_dir):
+    """The three tables of the current snapshot, read and counted: one row per table."""
+    tables = model(spark, data_dir)
+    counted = [tables[t].select(F.lit(t).alias("table")).groupBy("table").count() for t in MODEL_TABLES]
+    out = counted[0]
+    for df in counted[1:]:
+        out = out.unionByName(df)
+    return out.select("table", F.col("count").cast("long").alias("rows"))
+
+
+def snapshot_publish(spark, data_dir):
+    """Every published snapshot of the raw table's model, newest first."""
+    store = B.store_for(spark, table_path(data_dir, "outage_obs"))
+    model(spark, data_dir)
+    return spark.read.parquet(store.manifest_path).orderBy(F.desc("version"))
+
+
+# ---------------------------------------------------------------- keys and joins
+
+def view_projection(spark, data_dir):
+    """The outage view joined from the snapshot's three tables, in the view's column order."""
+    m = model(spark, data_dir)
+    return V.outage_view(m["dim_plant"], m["dim_date"], m["fact_outage"])
+
+
+def natural_key_join(spark, data_dir):
+    """Events with their facility and generator put back from the plant dimension."""
+    m = model(spark, data_dir)
+    plants = m["dim_plant"].select("PlantKey", "EIA_FacilityID", "Generator")
+    return m["fact_outage"].join(plants, "PlantKey", "left").select(
+        "OutageKey", "PlantKey", "EIA_FacilityID", "Generator", "OutageStartTimestamp"
+    )
+
+
+def surrogate_keys(spark, data_dir):
+    """Dense plant and outage keys computed from the raw rows, with what they number."""
+    obs = _observations_without_conflicts(spark, data_dir)
+    plants = M.dim_plant(obs)
+    fact = M.fact_outage(obs, plants)
+    return fact.join(plants.select("PlantKey", "EIA_FacilityID", "Generator"), "PlantKey").select(
+        "OutageKey", "PlantKey", "EIA_FacilityID", "Generator", "OutageStartTimestamp", "OutageEndTimestamp"
+    )
+
+
+# ---------------------------------------------------------------- column functions
+
+def parse_period(spark, data_dir):
+    """Every raw period text beside the day it parses to (null when it is not a day)."""
+    raw = raw_table(spark, data_dir)
+    return raw.select(F.col("period").alias("period_text"), FN.parse_period("period").alias("Date"))
+
+
+def date_key(spark, data_dir):
+    """Every observation day with its integer YYYYMMDD key."""
+    obs = observations(spark, data_dir)
+    return obs.select(F.col("period").alias("Date"), FN.date_key("period").alias("DateKey"))
+
+
+def calendar_attributes(spark, data_dir):
+    """Every observation day with its year, month, day name and weekend flag."""
+    obs = observations(spark, data_dir)
+    attrs = FN.calendar_attributes("period")
+    return obs.select(F.col("period").alias("Date"), *[v.alias(k) for k, v in attrs.items()])
+
+
+def unit_name(spark, data_dir):
+    """Every observation's generator with its display unit name."""
+    obs = observations(spark, data_dir)
+    return obs.select(F.col("generator").alias("Generator"), FN.unit_name("generator").alias("UnitName"))
+
+
+def _runs_with_plants(spark, data_dir) -> DataFrame:
+    obs = _observations_without_conflicts(spark, data_dir)
+    plants = M.dim_plant(obs)
+    runs = M.collapse_runs(obs, plants)
+    return runs.join(plants.select("PlantKey", "EIA_FacilityID", "Generator"), "PlantKey")
+
+
+def event_bounds(spark, data_dir):
+    """Per generator event: midnight of its first day and the exclusive midnight after its last."""
+    runs = _runs_with_plants(spark, data_dir)
+    return runs.select(
+        "PlantKey",
+        "run_id",
+        FN.event_start("first_day").alias("OutageStartTimestamp"),
+        FN.event_end("last_day").alias("OutageEndTimestamp"),
+    )
+
+
+def duration_hours(spark, data_dir):
+    """Per generator event: its length in hours (24 per day)."""
+    runs = _runs_with_plants(spark, data_dir)
+    return runs.select("PlantKey", "run_id", FN.duration_hours("first_day", "last_day").alias("OutageDurationHours"))
+
+
+def outage_id(spark, data_dir):
+    """Per generator event: its natural key facility-generator-YYYYMMDD of the first day."""
+    runs = _runs_with_plants(spark, data_dir)
+    return runs.select(
+        "PlantKey",
+        "run_id",
+        FN.outage_id("EIA_FacilityID", "Generator", FN.date_key("first_day")).alias("EIA_OutageID"),
+    )

@@ -12,3 +12,21 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_history(spark: SparkSession, path: str, key: tuple[str, ...]) -> DataFrame | None:
+    """Earlier raw data at ``path``, or None when there is none to build on.
+
+    A missing or unreadable table, or one without every ``key`` column, means
+    no history: the next extract then starts from scratch.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = spark.read.parquet(path)
+        columns = df.columns
+    except AnalysisException:
+        return None
+    if any(c not in columns for c in key):
+        return None
+    return df
