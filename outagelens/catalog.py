@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from outagelens import functions as FN
 from outagelens.config import code_version, work_root
+from outagelens.operators.runs import runs_from_days
 from outagelens.plans import build as B
 from outagelens.plans import extract as X
 from outagelens.plans import history as H
@@ -586,10 +587,25 @@ def unit_name(spark, data_dir):
 
 
 def _runs_with_plants(spark, data_dir) -> DataFrame:
-    obs = _observations_without_conflicts(spark, data_dir)
-    plants = M.dim_plant(obs)
-    runs = M.collapse_runs(obs, plants)
-    return runs.join(plants.select("PlantKey", "EIA_FacilityID", "Generator"), "PlantKey")
+    """Generator events from the published model's day table, with plant key and identifiers.
+
+    The snapshot stores each (generator, day) already marked for the run
+    collapse, so the events come from one aggregation over it, not from the
+    raw rows again.
+    """
+    m = model(spark, data_dir)
+    runs = runs_from_days(m["_days"], M.GEN, "period")
+    plants = m["dim_plant"].select(
+        "PlantKey", F.col("EIA_FacilityID").alias("facility"), F.col("Generator").alias("generator")
+    )
+    return runs.join(plants, list(M.GEN)).select(
+        "PlantKey",
+        "run_id",
+        "first_day",
+        "last_day",
+        F.col("facility").alias("EIA_FacilityID"),
+        F.col("generator").alias("Generator"),
+    )
 
 
 def event_bounds(spark, data_dir):
