@@ -1,7 +1,7 @@
 """Reading the paged outage feed over HTTP with a Python data source.
 
-Each page ``(offset, length)`` is one input partition, fetched on an executor,
-so a wave of pages downloads in parallel. Per page:
+Each input partition is a block of consecutive pages ``(offset, length)``,
+fetched on an executor, so a wave of pages downloads in parallel. Per page:
 
 * 401 or 403 makes the page ``denied`` at once (no retry, no pause);
 * another HTTP error is retried at once, up to ``max_retries`` attempts;
@@ -91,9 +91,11 @@ def fetch_page(options: dict, offset: int, length: int, sleep=time.sleep) -> tup
 
 
 class _PagePartition(InputPartition):
-    def __init__(self, offset: int):
-        super().__init__(offset)
-        self.offset = offset
+    """A block of consecutive page offsets, fetched one after another by one task."""
+
+    def __init__(self, offsets: list[int]):
+        super().__init__(offsets[0])
+        self.offsets = offsets
 
 
 class _FeedReader(DataSourceReader):
@@ -104,10 +106,15 @@ class _FeedReader(DataSourceReader):
         start = int(self.options.get("start_offset", 0))
         length = int(self.options.get("page_length", 5000))
         pages = int(self.options.get("pages", 1))
-        return [_PagePartition(start + i * length) for i in range(pages)]
+        parts = max(1, min(pages, int(self.options.get("partitions", pages))))
+        offsets = [start + i * length for i in range(pages)]
+        size = -(-pages // parts)
+        return [_PagePartition(offsets[i : i + size]) for i in range(0, pages, size)]
 
     def read(self, partition):
-        yield fetch_page(self.options, partition.offset, int(self.options.get("page_length", 5000)))
+        length = int(self.options.get("page_length", 5000))
+        for offset in partition.offsets:
+            yield fetch_page(self.options, offset, length)
 
 
 class OutageFeedSource(DataSource):
@@ -129,9 +136,16 @@ def register(spark: SparkSession) -> None:
 
 
 def read_wave(spark: SparkSession, options: dict, start_offset: int, pages: int) -> DataFrame:
-    """One wave of ``pages`` pages starting at ``start_offset``."""
+    """One wave of ``pages`` pages starting at ``start_offset``.
+
+    The pages are split into as many blocks as the cluster runs tasks at once
+    (the ``partitions`` option overrides it); each task fetches its block in
+    order, so the wave fetches that many pages concurrently and lands as
+    that many files.
+    """
     register(spark)
     opts = {k: str(v) for k, v in options.items()}
+    opts.setdefault("partitions", str(spark.sparkContext.defaultParallelism))
     opts.update(start_offset=str(start_offset), pages=str(pages))
     return spark.read.format(SOURCE_NAME).options(**opts).load()
 
