@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from outagelens import functions as FN
 from outagelens.config import code_version, work_root
-from outagelens.operators.runs import runs_from_days
+from outagelens.operators.runs import mark_day_starts, runs_from_days
 from outagelens.plans import build as B
 from outagelens.plans import extract as X
 from outagelens.plans import history as H
@@ -339,8 +339,9 @@ def fact_outage_dedup(spark, data_dir):
     model build does.
     """
     m = model(spark, data_dir)
-    days = m["_days"].select(*M.GEN, "period")
-    return M.fact_from_days(M.marked_days(days, dedupe=True), m["dim_plant"])
+    # The day table already holds one row per (generator, day): count each once.
+    days = m["_days"].select(*M.GEN, "period", F.lit(1).cast("long").alias("rows"))
+    return M.fact_from_days(mark_day_starts(days, M.GEN, "period"), m["dim_plant"])
 
 
 def gap_flag(spark, data_dir):
