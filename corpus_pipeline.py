@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outagelens.llm.bloom import BloomFilter
 from outagelens.llm.boosted_trees import fit_quality, quality_score
 from outagelens.llm.dart_minhash import near_duplicate_groups
 from outagelens.llm.mixing import mix_sources, repeated, word_count
@@ -28,8 +29,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of copies and near copies."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    gone = stored(near_duplicate_groups(docs.select("doc_id", "text")).where("not kept").select("doc_id"), "copies")
+    maybe, rest = BloomFilter(gone, "doc_id").split(docs, "doc_id")
+    return maybe.join(gone, "doc_id", "left_anti").select(docs.columns).union(rest)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

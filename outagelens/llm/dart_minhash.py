@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outagelens.llm.bloom import BloomFilter
 from outagelens.llm.components import connected_components
 from outagelens.llm.storage import stored
 from outagelens.llm.word_hashes import hashed_words, mix, windows
@@ -219,7 +220,9 @@ def near_duplicate_groups(
 
 def _verified_links(source: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
     """Links of the required similarity inside each candidate component, as spanning forests."""
-    texts = source.join(candidates.withColumnRenamed("node", "id"), "id").dropDuplicates(["id"])
+    # Most texts have no candidates. The filter keeps them out of the join's shuffle.
+    possible, _ = BloomFilter(candidates, "node").split(source, "id")
+    texts = possible.join(candidates.withColumnRenamed("node", "id"), "id").dropDuplicates(["id"])
     sets = stored(texts.mapInPandas(_shingle("text"), "id long, component long, cells binary, size int"), "shingles")
     # Lengths in steps of a tenth of the allowed ratio: similar texts are at most ten steps apart.
     steps = 10

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outagelens.llm.bloom import BloomFilter
 from outagelens.llm.storage import stored
 from outagelens.llm.word_hashes import Words, hashed_words, mix
 
@@ -136,8 +137,11 @@ def remove_repeated_passages(
         .agg(F.collect_set(F.struct("nth", "start", "end", "words")).alias("repeats"))
         .where(F.aggregate("repeats", F.lit(0), lambda n, u: n + u.words) >= min_words)
     )
-    rows = docs.drop("removed", "repeats").withColumnRenamed(text_col, "text") if text_col != "text" else docs.drop("removed", "repeats")
-    joined = rows.join(repeats.withColumnRenamed("id", "__id"), F.col(id_col) == F.col("__id"), "left").drop("__id")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + ", removed array<struct<start:int,end:int>>"
-    out = joined.mapInPandas(_clean(min_words), schema)
+    repeats = stored(repeats.withColumnRenamed("id", "__id"), "repeats")
+    rows = docs.drop("removed", "repeats").withColumnRenamed(text_col, "text")
+    touched, clean = BloomFilter(repeats, "__id").split(rows.withColumn("__key", F.col(id_col).cast("long")), "__key")
+    joined = touched.join(repeats, F.col("__key") == F.col("__id"), "left").drop("__id", "__key")
+    spans = "array<struct<start:int,end:int>>"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + f", removed {spans}"
+    out = joined.mapInPandas(_clean(min_words), schema).union(clean.drop("__key").withColumn("removed", F.array().cast(spans)))
     return out.withColumnRenamed("text", text_col)

@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The filter has at most so many blocks of 8 x 32 bits (4 MB), so it can always be broadcast.
-#: Longer lists let more misses through to the exact join; results stay the same.
-MOST_BLOCKS = 1 << 17
-KEYS_PER_BLOCK = 16
-_WORDS = 8
-
+from outagelens.llm.bloom import BloomFilter
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased; empty without ``://``."""
@@ -23,19 +18,6 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _bits(key: Column) -> list[Column]:
-    """One bit in each of a block's words, from separate parts of the key's hash."""
-    h = F.xxhash64(key, F.lit(7))
-    part = lambda k: F.shiftrightunsigned(h, 5 * k).bitwiseAND(F.lit(31)).cast("int")
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), part(k)) for k in range(_WORDS)]
-
-
-def bloom_blocks(keys: DataFrame, key: str, blocks: int) -> DataFrame:
-    """The filter: per used ``block``, the words ``w0`` to ``w7`` with the bits of its keys."""
-    marked = keys.select(F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"), *[b.alias(f"w{k}") for k, b in enumerate(_bits(F.col(key)))])
-    return marked.groupBy("block").agg(*[F.bit_or(f"w{k}").alias(f"w{k}") for k in range(_WORDS)])
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", default: str = "allow") -> DataFrame:
     """The longest listed rule that fits each URL, and its verdict.
 
@@ -56,9 +38,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     listed = listed.groupBy("key", "rule", "size").agg(F.min("verdict").alias("verdict"))
     # Path lengths are few: no URL is longer than some thousand characters.
     n, sizes = listed.agg(F.count("*"), F.sort_array(F.collect_set("size"))).first()
-    blocks = max(1, min(MOST_BLOCKS, -(-n // KEYS_PER_BLOCK)))
-    bloom = F.broadcast(bloom_blocks(listed, "key", blocks))
-
     urls = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
@@ -66,10 +45,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     starts = F.transform(lengths, lambda s: F.substring(F.col("path"), F.lit(1), s))
     keys = F.flatten(F.transform(parents, lambda h: F.transform(starts, lambda p: F.concat(h, F.lit("\n"), p))))
     tried = urls.select("host", "path").distinct().select("host", "path", F.explode(keys).alias("key"))
-    inside = F.lit(True)
-    for k, bit in enumerate(_bits(F.col("key"))):
-        inside = inside & (F.col(f"w{k}").bitwiseAND(bit) != 0)
-    possible = tried.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).join(bloom, "block").where(inside).select("host", "path", "key")
+    possible, _ = BloomFilter(listed, "key", n).split(tried, "key")
     longest = F.max(F.struct(F.length("rule"), F.col("rule"), F.col("verdict"))).alias("best")
     fits = possible.join(listed, "key").groupBy("host", "path").agg(longest)
     return urls.join(fits, ["host", "path"], "left").select(
