@@ -98,9 +98,11 @@ def _sign(id_col: str, text_col: str, bands: int, rows: int):
             ids = batch[id_col].to_numpy()
             for words in hashed_words(batch[text_col].tolist()):
                 n = len(words.data)
+                some = np.flatnonzero(words.count)
+                if not len(some):
+                    continue
                 cells, owner = weight_cells(*windows(words, SHINGLE_WORDS))
                 keys = band_keys(dart_signatures(cells, owner, n, bands * rows), bands, rows)
-                some = np.flatnonzero(words.count)
                 yield pd.DataFrame(
                     {
                         "id": ids[words.first + some],

@@ -47,7 +47,8 @@ def units(words: Words, longest: int = PHRASE_WORDS) -> tuple[np.ndarray, np.nda
     if len(h) >= longest:
         order = mix(h + np.uint64(1))
         view = np.lib.stride_tricks.sliding_window_view(order, longest)
-        cut[np.arange(len(view)) + view.argmin(axis=1)] = True
+        inside = np.flatnonzero(words.text[: len(view)] == words.text[longest - 1 :])
+        cut[inside + view[inside].argmin(axis=1)] = True
     first = np.flatnonzero(cut)
     # A unit's digest is the sum of its words' hashes, each turned by its place in the unit.
     place = np.arange(len(h)) - np.repeat(first, np.diff(np.r_[first, len(h)]))

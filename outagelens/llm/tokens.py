@@ -16,7 +16,7 @@ from outagelens.llm.word_hashes import Words, hashed_words, mix
 #: How byte-level tokenizers of this family cut a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Slots of a worker's table of known words (a power of two). It starts afresh when half full.
-SLOTS = 1 << 22
+SLOTS = 1 << 21
 
 _ODD_SPACE = re.compile(r"[^\S \n]")
 #: Bytes that begin white space outside ASCII, or are control characters that count as such.
@@ -42,19 +42,25 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        added = {t["content"] for t in json.loads(definition)["added_tokens"]}
+        self._definition, self._tokenizer = definition, None
+        parsed = json.loads(definition)
+        added = {t["content"] for t in parsed["added_tokens"]}
         self._marks = [m.encode() for m in added]
         byte = _byte_of_character()
-        ranks = {bytes(byte[c] for c in t): i for t, i in self._tokenizer.get_vocab().items() if t not in added}
+        ranks = {bytes(byte[c] for c in t): i for t, i in parsed["model"]["vocab"].items() if t not in added}
         self._merges = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._break = ranks[b"\n"]
         self._forget()
 
+    def _encode_whole(self, text: str) -> np.ndarray:
+        if self._tokenizer is None:  # few workers need it
+            self._tokenizer = Tokenizer.from_str(self._definition)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def _forget(self) -> None:
         self._key = np.zeros(SLOTS, np.uint64)
         self._entry = np.zeros(SLOTS, np.int32)
-        self._at, self._length = np.zeros(SLOTS // 2 + 1, np.int64), np.zeros(SLOTS // 2 + 1, np.int64)
+        self._at, self._length = np.zeros((2, SLOTS // 2 + 1), np.int32)
         self._ids = np.zeros(1 << 16, np.uint32)
         self._known = self._used = 0
 
@@ -138,7 +144,7 @@ class WordEncoder:
                 at = rest[first]
                 self._learn(unique, [joined[a:b] for a, b in zip((start - spaced)[at].tolist(), end[at].tolist(), strict=True)])
                 entry = self._find(keys)
-        length = self._length[entry] + broken
+        length = self._length[entry].astype(np.int64) + broken
         ends = np.cumsum(length)
         skip = np.repeat(self._at[entry] - (ends - length) - broken, length)
         ids = self._ids[skip + np.arange(len(skip))]
@@ -146,7 +152,7 @@ class WordEncoder:
         bounds = np.r_[0, ends][np.r_[0, np.cumsum(words.count)]]
         for t in range(len(words.data)):
             if t in whole:
-                yield np.array(self._tokenizer.encode(words.data[t].decode(), add_special_tokens=False).ids, np.uint32)
+                yield self._encode_whole(words.data[t].decode())
             else:
                 yield ids[bounds[t] : bounds[t + 1]]
 
