@@ -271,13 +271,19 @@ def full_extract(spark, data_dir, run_id: int = 1, allow_partial: bool = False):
 
 def incremental_extract(spark, data_dir, run_id: int = 12, allow_partial: bool = False):
     """Insert-only merge of one run's feed into the raw history (a new version)."""
+    history = read_history(spark, table_path(data_dir, "outage_obs"), M.KEY)
+    if history is None:  # nothing to build on: the run starts the history
+        table = X.run_full_extract(spark, feed(spark, data_dir), run_id, _raw_store(spark, data_dir), allow_partial).table
+        if table is None:
+            table = spark.createDataFrame([], f"period date, {', '.join(f'{c} string' for c in X.RAW_COLUMNS[1:])}")
+        return table.withColumn("period", FN.parse_period("period")).select(*X.RAW_COLUMNS)
     result = X.run_incremental_extract(
-        spark, feed(spark, data_dir), run_id, _raw_store(spark, data_dir), raw_table(spark, data_dir), allow_partial
+        spark, feed(spark, data_dir), run_id, _raw_store(spark, data_dir), history, allow_partial
     )
     table = result.table
     if "outageType" not in table.columns:
         table = table.withColumn("outageType", F.lit(None).cast("string"))
-    return table.withColumn("period", F.col("period").cast("date")).select(*X.RAW_COLUMNS)
+    return table.withColumn("period", FN.parse_period("period")).select(*X.RAW_COLUMNS)
 
 
 def incremental_stream(spark, data_dir):
@@ -376,34 +382,33 @@ def outage_view(spark, data_dir):
     return view(spark, data_dir)
 
 
-def filter_facility(spark, data_dir, facility_id: str | None = "8055"):
+def filter_facility(spark, data_dir, facility_id: str | None = None):
     """View rows of one facility code (exact text)."""
     return _filtered_view(spark, data_dir, facility_id=facility_id)
 
 
-def filter_generator(spark, data_dir, generator: str | None = "1"):
+def filter_generator(spark, data_dir, generator: str | None = None):
     """View rows of one generator label, across facilities."""
     return _filtered_view(spark, data_dir, generator=generator)
 
 
-def filter_plant_key(spark, data_dir, plant_key: int | None = 1):
+def filter_plant_key(spark, data_dir, plant_key: int | None = None):
     """View rows of one plant key."""
     return _filtered_view(spark, data_dir, plant_key=plant_key)
 
 
-def filter_plant_name(spark, data_dir, plant_name: str | None = "ridge|ÉNERGIE", regex: bool = True):
+def filter_plant_name(spark, data_dir, plant_name: str | None = None, regex: bool = True):
     """View rows whose plant name matches a case-insensitive pattern."""
     return _filtered_view(spark, data_dir, plant_name=plant_name, regex=regex)
 
 
-def filter_start_range(spark, data_dir, start_date: str | None = "2024-01-01", end_date: str | None = "2024-06-30"):
+def filter_start_range(spark, data_dir, start_date: str | None = None, end_date: str | None = None):
     """View rows whose event starts within an inclusive day range."""
     return _filtered_view(spark, data_dir, start_date=start_date, end_date=end_date)
 
 
 def filter_combined(
-    spark, data_dir, facility_id="8055", generator=None, plant_key=None, plant_name="coldwater",
-    start_date="2023-01-01", end_date=None,
+    spark, data_dir, facility_id=None, generator=None, plant_key=None, plant_name=None, start_date=None, end_date=None,
 ):
     """View rows passing every filter that is set."""
     return _filtered_view(
@@ -412,21 +417,21 @@ def filter_combined(
     )
 
 
-def match_total(spark, data_dir, facility_id="8055", start_date="2024-01-01", **filters):
+def match_total(spark, data_dir, **filters):
     """Number of view rows matching the filters."""
-    matches = _filtered_view(spark, data_dir, facility_id=facility_id, start_date=start_date, **filters)
+    matches = _filtered_view(spark, data_dir, **filters)
     return V.match_total(matches)
 
 
-def sorted_page(spark, data_dir, page: int = 3, limit: int = 1000):
+def sorted_page(spark, data_dir, page: int = 1, limit: int = 100):
     """One page of the view, newest start first."""
     return V.sorted_page(view(spark, data_dir), page, limit)
 
 
-def query_outages(spark, data_dir, page=2, limit=50, facility_id="8055", start_date="2024-01-01", **filters):
+def query_outages(spark, data_dir, page=1, limit=100, **filters):
     """One filtered, sorted page of the view with the match total."""
     V.check_paging(page, limit)
-    matches = _filtered_view(spark, data_dir, facility_id=facility_id, start_date=start_date, **filters)
+    matches = _filtered_view(spark, data_dir, **filters)
     return V.query_outages(matches, page, limit)
 
 

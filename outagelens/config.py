@@ -79,6 +79,12 @@ def use_work_subfolder(spark: SparkSession, name: str) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that Spark reads it from."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def code_version() -> str:
     """A digest of this library's source: stored results built by other code are not reused."""
     import hashlib

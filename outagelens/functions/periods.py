@@ -30,7 +30,7 @@ def parse_period(c: Column | str) -> Column:
 def strict_iso_day(c: Column | str) -> Column:
     """``'YYYY-MM-DD'`` naming a real day, with no other text, else null."""
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
 def date_key(c: Column | str) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -77,12 +76,13 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(t, int(counts[t])) for t in MODEL_TABLES], "table string, rows long")
 
 
-def _fingerprint(raw: DataFrame) -> str:
-    parts = []
+def fingerprint(raw: DataFrame) -> str:
+    """A digest of a table's files: names, sizes and modification times."""
+    jvm, conf, parts = raw.sparkSession._jvm, raw.sparkSession._jsc.hadoopConfiguration(), []
     for f in sorted(raw.inputFiles()):
-        local = f[len("file:"):] if f.startswith("file:") else f
-        stat = os.stat(local) if local.startswith("/") and os.path.exists(local) else None
-        parts.append(f"{f}:{stat.st_size}:{stat.st_mtime_ns}" if stat else f)
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        parts.append(f"{f}:{status.getLen()}:{status.getModificationTime()}")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()
 
 
@@ -103,18 +103,18 @@ def published_model(spark: SparkSession, raw_path: str) -> dict[str, DataFrame]:
     tables of one snapshot.
     """
     raw = spark.read.parquet(raw_path)
-    fingerprint = _fingerprint(raw)
+    source = fingerprint(raw)
     store = store_for(spark, raw_path)
     entry = store.current()
-    if entry is None or entry["source"] != fingerprint:
-        failed = _FAILED_BUILDS.get((store.root, fingerprint))
+    if entry is None or entry["source"] != source:
+        failed = _FAILED_BUILDS.get((store.root, source))
         if failed is not None:
             # The same raw files already failed their audit in this process.
             raise failed
         try:
-            build_snapshot(spark, raw, store, source=fingerprint)
+            build_snapshot(spark, raw, store, source=source)
         except (ModelBuildError, MissingColumnsError) as exc:
-            _FAILED_BUILDS[(store.root, fingerprint)] = exc
+            _FAILED_BUILDS[(store.root, source)] = exc
             raise
         entry = store.current()
     return store.read(entry["snapshot"], extra=("_days", VIEW_TABLE))

@@ -128,7 +128,7 @@ def model_input_problems(obs: DataFrame) -> tuple[int, list[tuple]]:
     ).first()
     conflicts: list[tuple] = []
     if summary["conflicts"]:
-        rows = per_gen.where(conflict).orderBy("facility", "generator").limit(20).collect()
+        rows = per_gen.where(conflict).orderBy("facility", "generator").collect()
         conflicts = [(r["facility"], r["generator"], r["names"]) for r in rows]
     return int(summary["bad"]), conflicts
 
@@ -141,7 +141,7 @@ def require_auditable(bad_periods: int, plants: DataFrame) -> None:
     if bad_periods:
         raise ModelBuildError(f"{bad_periods} raw rows have a null or unparseable period")
     conflicts = name_conflicts(plants, GEN, "facilityName")
-    found = conflicts.orderBy(*GEN).limit(20).collect()
+    found = conflicts.orderBy(*GEN).collect()
     if found:
         shown = ", ".join(f"{r['facility']}/{r['generator']} ({r['names']} names)" for r in found)
         raise ModelBuildError(f"generators with more than one plant name: {shown}")

@@ -163,8 +163,10 @@ def answer_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
         )
     )
     located = reqs.join(stats, "request_id", "left").fillna(0, ["total", "skip"])
-    first_pos = F.col("skip") + (F.col("page") - 1) * F.col("lim") + 1
-    last_pos = F.least(F.col("skip") + F.col("page") * F.col("lim"), F.col("skip") + F.col("total"))
+    # No condition has more pages than matches; a larger number could overflow when multiplied.
+    page = F.least(F.col("page"), F.col("total") + 1)
+    first_pos = F.col("skip") + (page - 1) * F.col("lim") + 1
+    last_pos = F.least(F.col("skip") + page * F.col("lim"), F.col("skip") + F.col("total"))
     wanted = located.where(first_pos <= last_pos).select(
         "request_id", "plant_filter", F.explode(F.sequence(first_pos, last_pos)).alias("position")
     )

@@ -44,8 +44,8 @@ def outage_view(dim_plant: DataFrame, dim_date: DataFrame, fact: DataFrame) -> D
 
 
 def parse_day_bound(value: str | None, name: str) -> dt.date | None:
-    """An ISO day parameter; None or '' means no bound, anything else must be a real day."""
-    if value is None or value == "":
+    """An ISO day parameter; None means no bound, anything else must be a real day."""
+    if value is None:
         return None
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
         raise InvalidQueryError(f"{name} must be YYYY-MM-DD, got {value!r}")
@@ -82,7 +82,7 @@ def view_filter(
         if plant_key < 1:
             raise InvalidQueryError(f"plant_key must be at least 1, got {plant_key}")
         cond = cond & (F.col("PlantKey") == F.lit(int(plant_key)))
-    if plant_name is not None and plant_name != "":
+    if plant_name is not None:
         if regex:
             _require_java_pattern(plant_name)
         cond = cond & name_matches(F.col("PlantName"), plant_name, regex=regex)
@@ -94,8 +94,8 @@ def view_filter(
         if year_column:
             cond = cond & (F.col(year_column) >= lo.year)
     if hi is not None:
-        upper = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
-        cond = cond & (start < F.lit(upper).cast("timestamp_ntz"))
+        last = dt.datetime.combine(hi, dt.time.max)
+        cond = cond & (start <= F.lit(last).cast("timestamp_ntz"))
         if year_column:
             cond = cond & (F.col(year_column) <= hi.year)
     return cond

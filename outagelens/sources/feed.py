@@ -29,7 +29,7 @@ RECORD_FIELDS = (
 )
 RECORD_SCHEMA = "struct<" + ", ".join(f"{n}: {t}" for n, t in RECORD_FIELDS) + ">"
 # Text fields read as strings keep a JSON number as its digits (8 -> '8').
-BODY_SCHEMA = f"response struct<data: array<{RECORD_SCHEMA}>>"
+BODY_SCHEMA = f"array<struct<response: struct<data: array<{RECORD_SCHEMA}>>>>"
 RECORD_COLUMNS = ("run_id", "page_offset", "pos", "seq") + tuple(n for n, _ in RECORD_FIELDS)
 STOP_REASONS = ("denied", "failed", "unreadable", "empty", "short")
 
@@ -76,8 +76,13 @@ def land_pages(responses: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def parse_bodies(landed: DataFrame) -> DataFrame:
-    """Landed pages with ``data``: the parsed ``response.data`` list, null when unreadable."""
-    return landed.withColumn("data", F.from_json("body", BODY_SCHEMA).getField("response").getField("data"))
+    """Landed pages with ``data``: the parsed ``response.data`` list, null when unreadable.
+
+    A body is read as the only element of a list, so that text after its end makes it unreadable.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), BODY_SCHEMA)
+    one = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    return landed.withColumn("data", one.getField("response").getField("data"))
 
 
 def unnest_records(parsed: DataFrame) -> DataFrame:

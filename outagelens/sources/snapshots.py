@@ -19,13 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-MODEL_TABLES = ("dim_plant", "dim_date", "fact_outage")
-
+from outagelens.config import path_exists
 
-def _surely_missing(path: str) -> bool:
-    """True when a local path does not exist (remote paths are never ruled out here)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return local.startswith("/") and not os.path.exists(local)
+MODEL_TABLES = ("dim_plant", "dim_date", "fact_outage")
 
 
 class ModelStore:
@@ -50,7 +46,7 @@ class ModelStore:
 
     def current(self) -> dict | None:
         """The newest manifest row, or None when nothing was published."""
-        if _surely_missing(self.manifest_path):
+        if not path_exists(self.spark, self.manifest_path):
             return None
         try:
             manifest = self.spark.read.parquet(self.manifest_path)
@@ -104,7 +100,7 @@ class TableVersions:
         return path
 
     def current_path(self) -> str | None:
-        if _surely_missing(f"{self.root}/manifest"):
+        if not path_exists(self.spark, f"{self.root}/manifest"):
             return None
         try:
             manifest = self.spark.read.parquet(f"{self.root}/manifest")

@@ -20,12 +20,13 @@ def read_history(spark: SparkSession, path: str, key: tuple[str, ...]) -> DataFr
     A missing or unreadable table, or one without every ``key`` column, means
     no history: the next extract then starts from scratch.
     """
-    from pyspark.errors import AnalysisException
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
 
     try:
         df = spark.read.parquet(path)
         columns = df.columns
-    except AnalysisException:
+    except (PySparkException, Py4JJavaError):  # missing, or its files are no Parquet
         return None
     if any(c not in columns for c in key):
         return None

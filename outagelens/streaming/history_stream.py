@@ -20,16 +20,16 @@ There is no watermark: a late row of any age is accepted if its key is new.
 from __future__ import annotations
 
 import hashlib
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from outagelens.config import code_version, work_root
+from outagelens.config import code_version, path_exists, work_root
 from outagelens.plans import history as H
 from outagelens.plans import model as M
+from outagelens.plans.build import fingerprint
 from outagelens.plans.extract import RAW_COLUMNS, Feed, incremental_additions
 from outagelens.sources.tables import read_table, table_path
 
@@ -59,8 +59,7 @@ class HistoryStream:
 
     # -- state ---------------------------------------------------------
     def ledger(self) -> DataFrame:
-        local = self.ledger_path[len("file:"):] if self.ledger_path.startswith("file:") else self.ledger_path
-        if local.startswith("/") and not os.path.exists(local):
+        if not path_exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         try:
             return self.spark.read.parquet(self.ledger_path)
@@ -94,10 +93,20 @@ class HistoryStream:
         """Land fetch attempts as stream input, one folder per run."""
         responses.write.mode("append").partitionBy("run_id").parquet(self.input)
 
+    def stage_new(self, responses: DataFrame) -> None:
+        """Land the attempts that the stream hasn't been given yet."""
+        if path_exists(self.spark, self.input):
+            given = self.spark.read.schema(RESPONSE_SCHEMA).parquet(self.input).select("response_id")
+            responses = responses.join(given, "response_id", "left_anti").select(*responses.columns)
+            if responses.isEmpty():
+                return
+        self.stage(responses)
+
     # -- one run -------------------------------------------------------
     def _state(self) -> dict:
         """History size, top batch and newest day after the last applied run."""
-        last = self.ledger().orderBy(F.desc("run_id")).limit(1).collect()
+        # The history only grows, so the last applied run has the largest size.
+        last = self.ledger().orderBy(F.desc("history_rows"), F.desc("top_batch")).limit(1).collect()
         if last:
             row = last[0]
             return {"rows": row["history_rows"], "batch": row["top_batch"], "newest": row["newest"]}
@@ -226,19 +235,17 @@ RESPONSE_SCHEMA = (
 def run_history_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> StreamResult:
     """Run (or resume) the history stream of a data folder and return its results.
 
-    The stream folder is derived from the data folder, so a second call
-    resumes from the checkpoint and finds nothing new to apply.
+    The stream folder belongs to the feed's path and to the version of the stored
+    history it starts from. A second call resumes from the checkpoint and applies
+    the runs that were logged in the meantime.
     """
     if root is None:
-        key = hashlib.sha1(table_path(data_dir, "feed_responses").encode()).hexdigest()[:16]
+        start = fingerprint(read_table(spark, data_dir, "outage_obs"))
+        key = hashlib.sha1(f"{table_path(data_dir, 'feed_responses')} {start}".encode()).hexdigest()[:16]
         root = f"{work_root(spark)}/streams/{code_version()}/{key}"
     stream = HistoryStream(spark, root)
     runs = read_table(spark, data_dir, "extract_runs")
     stream.start_from(read_table(spark, data_dir, "outage_obs"))
-    try:
-        spark.read.parquet(f"{stream.root}/staged")
-    except AnalysisException:
-        stream.stage(read_table(spark, data_dir, "feed_responses"))
-        spark.createDataFrame([(1,)], "done int").write.parquet(f"{stream.root}/staged")
+    stream.stage_new(read_table(spark, data_dir, "feed_responses"))
     stream.run(runs, RESPONSE_SCHEMA)
     return StreamResult(stream.history(), stream.batch_counts(runs))

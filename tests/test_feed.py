@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from outagelens import catalog
 from outagelens.operators.checks import FeedFailedError
-from tests.feedkit import FeedFolder, rec
+from tests.feedkit import FeedFolder, body, rec
 
 
 def hist_row(period, facility, generator, name="Plant", batch=1, seq=0, capacity=1.0):
@@ -38,18 +38,19 @@ def test_unnest_keeps_positions_and_number_text(spark, scratch):
 
 
 def test_cutoff_reasons_and_full_extract(spark, scratch):
-    # Page size 2, cap 10: the null-facility row is dropped, two rows remain.
-    f = FeedFolder().run(1, mode="full", max_records=10)
-    f.page(1, 0, 2, [rec("2025-01", "A", 1), rec("2025-01", None, 2)])
-    f.page(1, 2, 2, [rec("2025-02", "B", 3)])
-    f.page(1, 4, 2, [rec("2025-03", "C", 3)] * 2)
+    # Pages of three; the second is short, so the third is never reached. One row has no generator.
+    f = FeedFolder().run(1, mode="full", max_records=50)
+    f.page(1, 0, 3, [rec("2023-11-30", "812", "7B"), rec("2023-11-30", "812", None), rec("2023-11-29", "x9", 40)])
+    f.page(1, 3, 3, [rec("2023-11-28", "x9", 40), rec("2023-10", "77", "7B")])
+    f.page(1, 6, 3, [rec("2023-11-27", "never", "1")] * 3)
     f.write(spark, scratch)
     cut = {r.page_offset: (r.records, r.reason) for r in catalog.page_cutoff(spark, scratch).collect()}
-    assert cut == {0: (2, None), 2: (1, "short")}
+    assert cut == {0: (3, None), 3: (2, "short")}
     out = catalog.full_extract(spark, scratch, run_id=1).orderBy("seq").collect()
-    assert [(r.period, r.facility, r.generator) for r in out] == [("2025-01", "A", "1"), ("2025-02", "B", "3")]
+    want = [("2023-11-30", "812", "7B"), ("2023-11-29", "x9", "40"), ("2023-11-28", "x9", "40"), ("2023-10", "77", "7B")]
+    assert [(r.period, r.facility, r.generator) for r in out] == want
     counts = {r.run_id: tuple(r)[1:] for r in catalog.ingest_counts(spark, scratch).collect()}
-    assert counts == {1: (2, 3, 1, 2, False)}
+    assert counts == {1: (2, 5, 1, 4, False)}
 
 
 def test_cap_counts_before_dropping_incomplete_rows(spark, scratch):
@@ -73,15 +74,31 @@ def test_failed_stop_page_fails_the_extract(spark, scratch):
 
 def test_incremental_adds_only_new_keys(spark, scratch):
     f = FeedFolder().run(12, max_records=0)
-    f.page(12, 0, 2, [rec("2025-02-01", "B", "2"), rec("2025-01-01", "A", "1")])
-    f.page(12, 2, 2, [rec("2025-01-01", "A", "1")])
-    f.write(spark, scratch, history=[hist_row("2025-01-01", "A", "1")])
+    f.page(12, 0, 3, [rec("2024-06-03", "310", "GT4"), rec("2024-06-02", "310", "GT4"), rec("2024-06-02", "55", "03")])
+    f.page(12, 3, 3, [rec("2024-06-02", "55", "3"), rec("2024-06-01", "310", "GT4")])
+    f.write(spark, scratch, history=[hist_row("2024-06-01", "310", "GT4"), hist_row("2024-06-02", "55", "03", seq=1)])
     out = catalog.incremental_extract(spark, scratch).collect()
     assert sorted((r.period.isoformat(), r.facility, r.generator, r.batch) for r in out) == [
-        ("2025-01-01", "A", "1", 1), ("2025-02-01", "B", "2", 2)
+        ("2024-06-01", "310", "GT4", 1), ("2024-06-02", "310", "GT4", 2), ("2024-06-02", "55", "03", 1),
+        ("2024-06-02", "55", "3", 2), ("2024-06-03", "310", "GT4", 2),
     ]
 
 
+def test_first_incremental_run_starts_the_history(spark, scratch):
+    f = FeedFolder().run(12)
+    f.page(12, 0, 5, [rec("2024-06-03", "310", "GT4"), rec("junk", "55", "03")])
+    f.write(spark, scratch)
+    assert sorted(str(r.period) for r in catalog.incremental_extract(spark, scratch).collect()) == ["2024-06-03", "None"]
+
+
+def test_text_after_the_json_makes_a_body_unreadable(spark, scratch):
+    f = FeedFolder().run(1)
+    f.page(1, 0, 1, raw_body=body([rec("2024-01-05", "9", "1")]) + " and more")  # corrupted on purpose
+    f.write(spark, scratch)
+    assert catalog.page_unnest(spark, scratch).count() == 0
+    assert [r.reason for r in catalog.page_cutoff(spark, scratch).collect()] == ["unreadable"]
+
+
 def test_merge_precedence(spark, scratch):
     # History wins over a changed row; the earlier page wins; the last copy on a page wins.
     f = FeedFolder().run(12, early_stop=False)

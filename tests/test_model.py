@@ -25,10 +25,10 @@ def ts(y, m, d):
 
 
 def test_plant_dimension_numbers_in_text_order(spark, scratch):
-    write_raw(spark, scratch, [("2025-01-01", "200", "Plant B", "2"), ("2025-01-02", "100", "Plant A", "1")])
+    write_raw(spark, scratch, [("2021-05-09", "9", "Quarry Lake", "3A"), ("2021-05-09", "31", "Elm", "20"), ("2021-04-02", "31", "Elm", "4")])
     rows = catalog.dim_plant(spark, scratch).orderBy("PlantKey").collect()
     assert catalog.dim_plant(spark, scratch).columns == ["PlantKey", "EIA_FacilityID", "PlantName", "UnitName", "Generator"]
-    assert [(r.PlantKey, r.EIA_FacilityID, r.UnitName) for r in rows] == [(1, "100", "Unit 1"), (2, "200", "Unit 2")]
+    assert [(r.PlantKey, r.EIA_FacilityID, r.UnitName) for r in rows] == [(1, "31", "Unit 20"), (2, "31", "Unit 4"), (3, "9", "Unit 3A")]
 
 
 def test_facilities_sort_as_text(spark, scratch):
@@ -46,14 +46,16 @@ def test_date_dimension_attributes(spark, scratch):
 
 
 def test_event_collapse(spark, scratch):
-    raw = [("2025-01-0%d" % d, "100", "Plant A", "1") for d in (1, 2, 3, 5)] + [("2025-01-02", "200", "Plant B", "2")]
+    # One outage runs over the leap day, another of the same generator follows after a gap.
+    raw = [(d, "31", "Elm", "4") for d in ("2024-02-28", "2024-02-29", "2024-03-01", "2024-03-02", "2024-03-09")]
+    raw += [("2024-02-29", "9", "Quarry Lake", "3A"), ("2024-03-01", "9", "Quarry Lake", "3A")]
     write_raw(spark, scratch, raw)
     fact = catalog.fact_outage(spark, scratch).orderBy("OutageKey").collect()
     got = [(r.OutageKey, r.PlantKey, r.DateKey, r.OutageStartTimestamp, r.OutageEndTimestamp, r.OutageDurationHours, r.EIA_OutageID) for r in fact]
     assert got == [
-        (1, 1, 20250101, ts(2025, 1, 1), ts(2025, 1, 4), 72.0, "100-1-20250101"),
-        (2, 1, 20250105, ts(2025, 1, 5), ts(2025, 1, 6), 24.0, "100-1-20250105"),
-        (3, 2, 20250102, ts(2025, 1, 2), ts(2025, 1, 3), 24.0, "200-2-20250102"),
+        (1, 1, 20240228, ts(2024, 2, 28), ts(2024, 3, 3), 96.0, "31-4-20240228"),
+        (2, 1, 20240309, ts(2024, 3, 9), ts(2024, 3, 10), 24.0, "31-4-20240309"),
+        (3, 2, 20240229, ts(2024, 2, 29), ts(2024, 3, 2), 48.0, "9-3A-20240229"),
     ]
 
 
@@ -200,3 +202,14 @@ def test_orphan_fact_stays_in_view_and_leaves_reports(spark, scratch):
     assert view.count() == 2 and view.where(F.col("EIA_FacilityID").isNull()).count() == 1
     assert R.hours_by_facility(fact, plants).count() == 1
     assert [tuple(r) for r in R.events_by_month(fact, dates).collect()] == [(2025, 1, 1)]
+
+
+def test_bounds_and_names_are_taken_as_given(spark, small_dir):
+    from outagelens.operators.checks import InvalidQueryError
+
+    every = catalog.outage_view(spark, small_dir).count()
+    assert catalog.filter_start_range(spark, small_dir, end_date="9999-12-31").count() == every
+    assert catalog.filter_combined(spark, small_dir).count() == catalog.match_total(spark, small_dir).first()[0] == every
+    for bad in ("", "2024-01-01\n", "2024-02-30"):
+        with pytest.raises(InvalidQueryError):
+            catalog.filter_start_range(spark, small_dir, start_date=bad)

@@ -12,12 +12,12 @@ from tests.helpers import frame_rows
 def _feed(spark, folder):
     f = FeedFolder()
     f.run(1, early_stop=False).run(2, early_stop=False).run(3, early_stop=False)
-    f.page(1, 0, 2, [rec("2025-02-01", "B", "2"), rec("2025-01-01", "A", "1", capacity=9.0)])
-    f.page(1, 2, 2, [rec("2025-02-02", "B", "2")])
-    f.page(2, 0, 2, [rec("2025-02-01", "B", "2", capacity=7.0), rec("2025-02-03", "C", "1")])
+    f.page(1, 0, 2, [rec("2022-08-14", "B", "6C"), rec("2022-07-30", "A", "11", capacity=9.0)])
+    f.page(1, 2, 2, [rec("2022-08-15", "B", "6C")])
+    f.page(2, 0, 2, [rec("2022-08-14", "B", "6C", capacity=7.0), rec("2022-08-16", "C", "1")])
     f.page(2, 2, 2, status=401)
-    f.page(3, 0, 2, [rec("2025-02-04", "C", "1")])
-    history = [("2025-01-01", "A", "Plant", "1", 5.0, 1.0, 100.0, 1, 0)]
+    f.page(3, 0, 2, [rec("2022-08-17", "C", "1")])
+    history = [("2022-07-30", "A", "Plant", "11", 5.0, 1.0, 100.0, 1, 0)]
     return f.write(spark, folder, history=history)
 
 
@@ -25,9 +25,9 @@ def test_stream_applies_runs_in_order(spark, scratch):
     folder = _feed(spark, scratch)
     result = run_history_stream(spark, folder, root=f"{scratch}/s1")
     hist = {(r.period.isoformat(), r.facility): r for r in result.history.collect()}
-    assert set(hist) == {("2025-01-01", "A"), ("2025-02-01", "B"), ("2025-02-02", "B"), ("2025-02-04", "C")}
-    assert hist[("2025-01-01", "A")].capacity == 5.0  # a stored key keeps its values
-    assert hist[("2025-02-01", "B")].batch == 2
+    assert set(hist) == {("2022-07-30", "A"), ("2022-08-14", "B"), ("2022-08-15", "B"), ("2022-08-17", "C")}
+    assert hist[("2022-07-30", "A")].capacity == 5.0  # a stored key keeps its values
+    assert hist[("2022-08-14", "B")].batch == 2
     counts = [tuple(r) for r in result.batches.orderBy("run_id").collect()]
     assert counts == [(1, "ok", 2, 3), (2, "failed", 0, 3), (3, "ok", 1, 4)]
 
@@ -51,3 +51,15 @@ def test_restart_and_replay_change_nothing(spark, scratch):
     # Calling the job again resumes from its checkpoint and finds nothing new.
     again = run_history_stream(spark, folder, root=f"{scratch}/once")
     assert frame_rows(again.history) == frame_rows(once.history)
+
+
+def test_runs_logged_later_are_applied_by_the_next_call(spark, scratch):
+    folder = _feed(spark, scratch)
+    path = f"{folder}/feed_responses.parquet"
+    every = spark.createDataFrame(spark.read.parquet(path).collect(), RESPONSE_SCHEMA)
+    every.where("run_id = 1").write.mode("overwrite").parquet(path)
+    assert run_history_stream(spark, folder).history.count() == 3
+    every.where("run_id > 1").write.mode("append").parquet(path)
+    late = run_history_stream(spark, folder)
+    assert late.history.where("facility = 'C'").count() == 1
+    assert [r.history_rows for r in late.batches.orderBy("run_id").collect()] == [3, 3, 4]
