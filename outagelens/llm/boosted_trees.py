@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
+from outagelens.llm.storage import limit_batches
 from outagelens.llm.word_hashes import Words, hashed_words
 
 #: Labelled documents that the trees are fitted on, chosen by a hash of their id.
@@ -116,6 +117,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 4, rat
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, rows: int, id_col: str = "doc_id") -> DataFrame:
     """Up to ``rows`` documents with a label, chosen by a hash of their id: columns ``text``, ``y``."""
+    limit_batches(docs.sparkSession)
     chosen = (
         labels.select(F.col(id_col).alias("__id"), label.cast("double").alias("y"))
         .where("y is not null")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from outagelens.llm.bloom import BloomFilter
 from outagelens.llm.components import connected_components
-from outagelens.llm.storage import stored
+from outagelens.llm.storage import limit_batches, stored
 from outagelens.llm.word_hashes import hashed_words, mix, windows
 
 SHINGLE_WORDS = 5
@@ -195,6 +195,7 @@ def near_duplicate_groups(
        size, and only with texts whose length allows the similarity. A block
        returns a spanning forest of its links, not its pairs.
     """
+    limit_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = stored(
         source.mapInPandas(_sign("id", "text", banding.bands, banding.rows), "id long, digest binary, bands array<long>"),

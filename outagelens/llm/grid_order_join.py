@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from outagelens.config import shuffle_partitions
 from outagelens.llm.components import connected_components
-from outagelens.llm.storage import stored
+from outagelens.llm.storage import limit_batches, stored
 
 COSINE = 0.93
 #: Vectors of one block.
@@ -175,6 +175,7 @@ def near_duplicate_vectors(
     different lengths. Equal vectors are compared once and counted as often as they
     occur. Blocks return counts and a spanning forest, never their pairs.
     """
+    limit_batches(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("v"))
     usable = rows.where(F.col("label").isNotNull() & _usable(F.col("v")))
     marked = usable.select("*", F.xxhash64("v").alias("h1"), F.xxhash64(F.lit(1), "v").alias("h2"))

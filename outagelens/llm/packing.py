@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagelens.llm.storage import stored
+from outagelens.llm.storage import limit_batches, stored
 from outagelens.llm.tokens import encoder
 from outagelens.operators.sequencing import row_numbers
 
@@ -49,6 +49,7 @@ def token_pieces(
     32-bit numbers). A null or empty text is the end token alone. Repeated rows give
     repeated pieces; other columns are left out.
     """
+    limit_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)  # one file of a few MB
     texts = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).cast("string").alias("text"))
     schema = f"`{id_col}` long, piece int, start long, length long, ids_crc32 long"

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagelens.llm.storage import stored
+from outagelens.llm.storage import limit_batches, stored
 from outagelens.llm.url_rules import url_host
 
 #: Elements that never hold article text.
@@ -299,6 +299,7 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     template, are then merged by host. Null and empty pages give an empty text, as do pages without an
     article. Pages without a host share one wrapper. Repeated rows are extracted one by one.
     """
+    limit_batches(pages.sparkSession)
     read = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     parts = read.select("host", "html").mapInPandas(_infer, "host string, wrapper string").distinct()
     rules = stored(parts.groupBy("host").applyInPandas(_rule, "host string, rule string"), "wrappers")

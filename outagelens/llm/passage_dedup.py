@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.llm.bloom import BloomFilter
-from outagelens.llm.storage import stored
+from outagelens.llm.storage import limit_batches, stored
 from outagelens.llm.word_hashes import Words, hashed_words, mix
 
 #: Repeated units are removed where at least so many words of them stand in a row.
@@ -127,6 +127,7 @@ def remove_repeated_passages(
     rows with one id, the text stays in all, as they are one document. A column
     that is called ``removed`` already is replaced.
     """
+    limit_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     cut = stored(source.mapInPandas(_cut, _UNIT), "units")
     place = F.struct("id", "start")

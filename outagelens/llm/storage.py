@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from outagelens.config import fresh_path
@@ -20,3 +22,18 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+#: Bytes and rows that go to a Python worker at a time. Texts can be long, so Spark's defaults could fill its memory.
+BATCH_BYTES = 4 << 20
+BATCH_ROWS = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Make the session send rows to Python in small batches; smaller settings stay."""
+    for key, most in (("maxBytesPerBatch", BATCH_BYTES), ("maxRecordsPerBatch", BATCH_ROWS)):
+        name = f"spark.sql.execution.arrow.{key}"
+        now = spark.conf.get(name, None)
+        now = int(re.sub(r"\D", "", now)) if now and re.fullmatch(r"\d+b?", now, re.I) else 0
+        if not 0 < now <= most:
+            spark.conf.set(name, str(most))
