@@ -38,6 +38,9 @@ MARKED = frozenset(
 #: Texts that stay the same on so many different pages of a host are template text, where no element marks the article.
 TEMPLATE_PAGES = 5
 
+#: Wrappers of one host are merged in so many tasks before the last one.
+SHARES = 64
+
 #: Elements nested deeper than this count as siblings.
 DEEPEST = 150
 
@@ -278,12 +281,28 @@ def _infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     seen.add(kind)
                 new = _fold(parse(page))
                 found[host] = _merge(found[host], new) if host in found else new
-    yield pd.DataFrame({"host": list(found), "wrapper": [json.dumps(w) for w in found.values()]})
+    for host, wrapper in found.items():
+        yield pd.DataFrame({"host": [host], "found": [json.dumps(wrapper)]})
+
+
+def _merge_sorted(as_rules: bool):
+    """One wrapper, or its rule, for each run of rows of one host. Only one wrapper is held at a time."""
+
+    def row(host: str, wrapper: list) -> pd.DataFrame:
+        return pd.DataFrame({"host": [host], "found": [json.dumps(article_rule(wrapper) if as_rules else wrapper)]})
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        host, wrapper = None, None
+        for batch in batches:
+            for h, found in zip(batch["host"], batch["found"], strict=True):
+                if wrapper is not None and h != host:
+                    yield row(host, wrapper)
+                    wrapper = None
+                host, wrapper = h, merge_wrappers(w for w in (wrapper, json.loads(found)) if w is not None)
+        if wrapper is not None:
+            yield row(host, wrapper)
 
-def _rule(group: pd.DataFrame) -> pd.DataFrame:
-    rule = article_rule(merge_wrappers(json.loads(w) for w in sorted(group["wrapper"])))
-    return pd.DataFrame({"host": group["host"].iloc[:1], "rule": [json.dumps(rule)]})
+    return run
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -301,8 +320,12 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     """
     limit_batches(pages.sparkSession)
     read = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    parts = read.select("host", "html").mapInPandas(_infer, "host string, wrapper string").distinct()
-    rules = stored(parts.groupBy("host").applyInPandas(_rule, "host string, rule string"), "wrappers")
+    found = "host string, found string"
+    parts = read.select("host", "html").mapInPandas(_infer, found).distinct()
+    # A host on very many pages has a wrapper from every partition: shares of them are merged side by side first.
+    shares = parts.repartition("host", F.pmod(F.xxhash64("found"), F.lit(SHARES))).sortWithinPartitions("host", "found").mapInPandas(_merge_sorted(False), found)
+    merged = shares.repartition("host").sortWithinPartitions("host", "found").mapInPandas(_merge_sorted(True), found)
+    rules = stored(merged.withColumnRenamed("found", "rule"), "wrappers")
     joined = read.join(rules, "host", "left").select("id", "url", "html", "rule")
     out = joined.mapInPandas(_extract, f"id {dict(read.dtypes)['id']}, url string, text string")
     return out.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))
