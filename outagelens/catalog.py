@@ -298,17 +298,37 @@ def stream_batch_counts(spark, data_dir):
 
 def refresh(spark, data_dir, run_id: int = 12):
     """Extract one run, rebuild the model from the new raw table, publish, report."""
-    raw_store = _raw_store(spark, data_dir)
     return refresh_job(
         spark,
         feed(spark, data_dir),
         run_id,
         raw_table(spark, data_dir),
-        raw_store,
-        ModelStore(spark, f"{raw_store.root}/model"),
+        _raw_store(spark, data_dir),
+        _refreshed_models(spark, data_dir),
     )
 
 
+def _refreshed_models(spark, data_dir) -> ModelStore:
+    return ModelStore(spark, f"{_raw_store(spark, data_dir).root}/model")
+
+
+def refreshed_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The tables that the last successful ``refresh`` published; a failed one changes nothing here."""
+    return _refreshed_models(spark, data_dir).read()
+
+
+def refreshed_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outage view of the refreshed model."""
+    m = refreshed_model(spark, data_dir)
+    return V.outage_view(m["dim_plant"], m["dim_date"], m["fact_outage"])
+
+
+def refreshed_preview(spark: SparkSession, data_dir: str, head: int = 5) -> DataFrame:
+    """First rows of the current raw table and of each table of the refreshed model."""
+    raw = _raw_store(spark, data_dir).read()
+    return R.table_preview(raw_table(spark, data_dir) if raw is None else raw, refreshed_model(spark, data_dir), head)
+
+
 # ---------------------------------------------------------------- model
 
 def dim_plant(spark, data_dir):

@@ -20,14 +20,12 @@ def refresh_job(
     raw_store: TableVersions,
     models: ModelStore,
     allow_partial: bool = False,
-    preview: int | None = None,
 ) -> DataFrame:
     """Run the extract the run's mode asks for, rebuild the star schema, publish it.
 
     The build reads the raw table the extract wrote, or the current one if it
     wrote nothing (it rebuilds anyway). A failed extract or build publishes
-    nothing, so readers keep the previous model. With ``preview`` the report
-    is followed by the first rows of each published table.
+    nothing, so readers of ``models`` keep the previous model.
     """
     run = feed.runs.where(feed.runs.run_id == run_id).first()
     if run is None:
@@ -51,9 +49,4 @@ def refresh_job(
         counts = build_snapshot(spark, raw, models, source=result.written or "")
     except (ModelBuildError, MissingColumnsError):
         return report("failed", raw_rows)
-    out = report("ok", raw_rows, counts)
-    if preview:
-        from outagelens.plans.reports import table_preview
-
-        table_preview(raw, models.read(), preview).show(4 * preview, truncate=False)
-    return out
+    return report("ok", raw_rows, counts)
