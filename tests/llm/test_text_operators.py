@@ -197,6 +197,20 @@ def test_article_text_without_template(spark):
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_article_text_of_a_host_in_many_partitions(spark):
+    # Made-up pages of one host without an element that marks the article; their wrappers meet in several small batches.
+    page = "<div class=menu>m</div><div id=text><h2>Head</h2><p>{}</p></div>"
+    rows = [(k, f"http://b/{k}", page.format(f"long text {k} " * 9)) for k in range(60)]
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "2")
+    try:
+        out = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(12)).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert {r.page_id: r.text for r in out} == {k: " ".join((f"long text {k} " * 9).split()) for k in range(60)}
+
+
 def test_classifiers_on_held_out_texts(spark):
     # Made-up labels: poor texts repeat a word, toxic ones hold one of three invented insults.
     rows = []
