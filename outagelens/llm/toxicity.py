@@ -19,13 +19,17 @@ FIT_DOCS = 12_000
 #: Hashed features.
 BUCKETS = 1 << 20
 PASSES = 4
+#: Words that agree in so many leading bytes share a feature, so that rare inflected forms count too.
+STEM_BYTES = 7
+#: Toxic documents are few; each counts as so many others.
+TOXIC_WEIGHT = 2.0
 
 
 def gram_buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of each text's words, word pairs, and pairs with one word between; and the text of each."""
+    """Buckets of each text's words, their stems, word pairs, and pairs with one word between; and the text of each."""
     h, t = words.hash, words.text
     step = np.uint64(0x9E3779B97F4A7C15)
-    grams, owner = [h], [t]
+    grams, owner = [h, mix(words.stem + step)], [t, t]
     for gap in (1, 2):
         same = t[gap:] == t[:-gap]
         grams.append(mix(h[:-gap][same] * step + h[gap:][same] + np.uint64(gap)))
@@ -48,7 +52,7 @@ class SparseWeights:
 
 
 def fit_ftrl(
-    docs: list[np.ndarray], y: np.ndarray, passes: int = PASSES, alpha: float = 3.0, beta: float = 1.0, l1: float = 4.0, l2: float = 0.1
+    docs: list[np.ndarray], y: np.ndarray, passes: int = PASSES, alpha: float = 3.0, beta: float = 1.0, l1: float = 6.0, l2: float = 0.1
 ) -> SparseWeights:
     """One update per document and pass. Each bucket has its own learning rate, which falls with its past gradients;
     the L1 term holds buckets at zero until their gradients agree."""
@@ -66,6 +70,7 @@ def fit_ftrl(
             k = docs[d]
             w = weights(k)
             g = 1 / (1 + np.exp(-np.clip(w.sum() + bias, -30, 30))) - y[d]
+            g *= TOXIC_WEIGHT if y[d] else 1.0
             root = np.sqrt(n[k])
             n[k] += g * g
             z[k] += g - (np.sqrt(n[k]) - root) / alpha * w
@@ -77,7 +82,7 @@ def fit_ftrl(
 
 def _grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for words in hashed_words(batch["text"].tolist()):
+        for words in hashed_words(batch["text"].tolist(), stem=STEM_BYTES):
             part = batch.iloc[words.first : words.first + len(words.data)]
             bucket, owner = gram_buckets(words)
             pairs = np.unique(owner.astype(np.int64) * BUCKETS + bucket)
@@ -101,7 +106,7 @@ def toxicity_score(weights: SparseWeights, text: Column) -> Column:
         dense = weights.dense()
         for batch in texts:
             parts = []
-            for words in hashed_words(batch.tolist()):
+            for words in hashed_words(batch.tolist(), stem=STEM_BYTES):
                 bucket, owner = gram_buckets(words)
                 live = np.flatnonzero(dense[bucket])
                 pairs = np.unique(owner[live].astype(np.int64) * BUCKETS + bucket[live])

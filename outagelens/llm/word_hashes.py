@@ -68,12 +68,14 @@ class Words:
     end: np.ndarray
     hash: np.ndarray
     count: np.ndarray  # words per text
+    stem: np.ndarray  # per word, the hash of its first bytes; empty unless asked for
 
 
-def hashed_words(texts: Sequence[str | None], exact: bool = False) -> Iterator[Words]:
+def hashed_words(texts: Sequence[str | None], exact: bool = False, stem: int = 0) -> Iterator[Words]:
     """Hash the words of all texts, one :class:`Words` per block of texts; null counts as empty.
 
-    ``exact`` keeps words apart that differ in case or trailing punctuation.
+    ``exact`` keeps words apart that differ in case or trailing punctuation. ``stem``
+    asks for hashes of so many leading bytes of each word as well.
     """
     values = _EXACT if exact else _VALUE
     block: list[bytes] = []
@@ -81,15 +83,15 @@ def hashed_words(texts: Sequence[str | None], exact: bool = False) -> Iterator[W
     for k, t in enumerate(texts):
         raw = (t or "").encode("utf-8", "replace")
         if block and size + len(raw) > BLOCK_BYTES:
-            yield _hash_block(first, block, values)
+            yield _hash_block(first, block, values, stem)
             block, size, first = [], 0, k
         block.append(raw)
         size += len(raw) + 1
     if block:
-        yield _hash_block(first, block, values)
+        yield _hash_block(first, block, values, stem)
 
 
-def _hash_block(first: int, data: list[bytes], values: np.ndarray) -> Words:
+def _hash_block(first: int, data: list[bytes], values: np.ndarray, stem: int) -> Words:
     buf = np.frombuffer(b" " + b" ".join(data) + b" ", np.uint8)
     begins = np.cumsum([1] + [len(d) + 1 for d in data])[:-1]
     space = _SPACE[buf]
@@ -97,9 +99,11 @@ def _hash_block(first: int, data: list[bytes], values: np.ndarray) -> Words:
     end = np.flatnonzero(~space[:-1] & space[1:]) + 1
     total = np.zeros(len(buf) + 1, np.uint64)
     np.cumsum(values[buf] * _powers(_BASE, len(buf)), out=total[1:])
-    h = mix((total[end] - total[start]) * _powers(_INVERSE, len(buf))[start])
+    back = _powers(_INVERSE, len(buf))[start]
+    h = mix((total[end] - total[start]) * back)
+    stems = mix((total[np.minimum(end, start + stem)] - total[start]) * back) if stem else h[:0]
     text = np.searchsorted(begins, start, side="right") - 1
-    return Words(first, data, text, start - begins[text], end - begins[text], h, np.bincount(text, minlength=len(data)))
+    return Words(first, data, text, start - begins[text], end - begins[text], h, np.bincount(text, minlength=len(data)), stems)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
