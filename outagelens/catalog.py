@@ -27,6 +27,7 @@ from outagelens.plans import reports as R
 from outagelens.plans import requests as Q
 from outagelens.plans import view as V
 from outagelens.plans.refresh import refresh_job
+from outagelens.plans.replay import apply_runs
 from outagelens.sources import feed as FD
 from outagelens.sources.snapshots import MODEL_TABLES, ModelStore, TableVersions
 from outagelens.sources.tables import read_history, read_table, table_path
@@ -323,6 +324,32 @@ def refreshed_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.outage_view(m["dim_plant"], m["dim_date"], m["fact_outage"])
 
 
+def refreshed_outage_view(spark, data_dir, run_id: int = 12):
+    """Refresh, then read the outage view as every later query does: the new model's, or the old one's after a failure."""
+    if refresh(spark, data_dir, run_id).first()["status"] == "ok":
+        return refreshed_view(spark, data_dir)
+    return view(spark, data_dir)
+
+
+def raw_table_from_runs(spark, data_dir):
+    """The raw table that all logged runs, applied in order to nothing, leave: the latest row of each key."""
+    table = apply_runs(spark, feed(spark, data_dir)).table
+    if table is None:
+        raw = raw_table(spark, data_dir).withColumn("outageType", F.lit(None).cast("string"))
+        table = raw.select(*X.RAW_COLUMNS).where(F.lit(False))
+    return H.keep_latest(M.normalize_observations(table)).select(*X.RAW_COLUMNS)
+
+
+def extract_report(spark, data_dir):
+    """Per logged run: how it worked, the records it collected, dropped and kept, and the table's rows after it."""
+    return apply_runs(spark, feed(spark, data_dir)).report.drop("why")
+
+
+def outage_changes(spark, data_dir):
+    """Outage events that the logged runs added, removed or ended on another day."""
+    return R.outage_changes(observations(spark, data_dir), incremental_stream(spark, data_dir))
+
+
 def refreshed_preview(spark: SparkSession, data_dir: str, head: int = 5) -> DataFrame:
     """First rows of the current raw table and of each table of the refreshed model."""
     raw = _raw_store(spark, data_dir).read()
@@ -513,6 +540,11 @@ def longest_outages(spark, data_dir):
     return R.longest_outages(view(spark, data_dir))
 
 
+def lost_energy_by_month(spark, data_dir):
+    """Energy each facility lost to outages per month, by the latest value of each day."""
+    return R.lost_energy_by_month(dedup_keep_last(spark, data_dir))
+
+
 # ---------------------------------------------------------------- stores
 
 def history_scan(spark, data_dir):

@@ -165,13 +165,13 @@ def first_stop_offset(incoming: DataFrame, fresh: DataFrame, high_water) -> int
     return None if stop is None else int(stop)
 
 
-def incremental_additions(incoming: DataFrame, run: dict, history_keys: DataFrame, high_water) -> DataFrame:
-    """The rows one incremental run adds, before numbering the batch.
+def gathered_rows(incoming: DataFrame, run: dict, history_keys: DataFrame, high_water) -> DataFrame:
+    """The new rows one incremental run gathers, before the check for missing identifiers.
 
     ``incoming`` holds the run's kept records with parsed periods. New rows
     before the early-stop page (when the run stops early) are capped in arrival
-    order, then rows lacking an identifier are dropped. The candidates are
-    cached: the early-stop search and the caller's write both read them.
+    order. The candidates are cached: the early-stop search and the caller's
+    write both read them.
     """
     fresh = new_rows(incoming, history_keys).persist()
     if run["early_stop"]:
@@ -180,6 +180,12 @@ def incremental_additions(incoming: DataFrame, run: dict, history_keys: DataFram
             fresh = fresh.where(F.col("page_offset") < stop)
     if run["max_records"] and run["max_records"] > 0:
         fresh = rank_in_arrival(fresh).where(F.col("rank") <= run["max_records"]).drop("rank")
+    return fresh
+
+
+def incremental_additions(incoming: DataFrame, run: dict, history_keys: DataFrame, high_water) -> DataFrame:
+    """The rows one incremental run adds, before numbering the batch: gathered rows with both identifiers."""
+    fresh = gathered_rows(incoming, run, history_keys, high_water)
     return fresh.where(F.col("facility").isNotNull() & F.col("generator").isNotNull())
 
 

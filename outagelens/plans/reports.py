@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outagelens.operators.runs import mark_day_starts, runs_from_days
+from outagelens.plans.model import GEN
 from outagelens.plans.view import VIEW_COLUMNS, parse_day_bound
 
 
@@ -128,3 +130,43 @@ def table_preview(raw: DataFrame, model: dict[str, DataFrame], head: int = 5) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def lost_energy_by_month(latest: DataFrame) -> DataFrame:
+    """Megawatt hours out of service per facility and month, from one row per generator and day.
+
+    Days without a known outage are counted in ``unknown_days`` and add no energy.
+    """
+    return (
+        latest.where(F.col("period").isNotNull())
+        .groupBy("facility", F.year("period").cast("long").alias("Year"), F.month("period").cast("long").alias("Month"))
+        .agg(
+            F.count(F.lit(1)).alias("generator_days"),
+            F.count_if(F.col("outage").isNull()).alias("unknown_days"),
+            (F.sum("outage") * 24).alias("lost_mwh"),
+        )
+    )
+
+
+def outage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Outage events that differ between two states of the observations.
+
+    An event is a longest run of days on which a generator has a row. Events
+    match by generator and first day; the ends are the day after the last one.
+    """
+
+    def events(obs: DataFrame, side: str) -> DataFrame:
+        days = obs.where(F.col("period").isNotNull()).select(*GEN, "period").distinct()
+        marked = mark_day_starts(days.withColumn("rows", F.lit(1).cast("long")), GEN, "period")
+        return runs_from_days(marked, GEN, "period").select(*GEN, "first_day", F.lit(side).alias("side"), F.date_add("last_day", 1).alias("end"))
+
+    end = lambda side: F.max(F.when(F.col("side") == side, F.col("end")))
+    change = F.when(F.col("old_end").isNull(), "added").when(F.col("new_end").isNull(), "removed").otherwise("end_moved")
+    return (
+        events(before, "before")
+        .union(events(after, "after"))
+        .groupBy(*GEN, "first_day")
+        .agg(end("before").alias("old_end"), end("after").alias("new_end"))
+        .where(~F.col("old_end").eqNullSafe(F.col("new_end")))
+        .select(*GEN, "first_day", change.alias("change"), "old_end", "new_end")
+    )
