@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ MARKED = frozenset(
     "cookie cookies dialog disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices overlay pager "
     "pagination popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
-#: Texts that stay the same on so many different pages of a host are template text, where no element marks the article.
+#: Texts that stay the same on so many different pages of a host are template text, inside articles as well.
 TEMPLATE_PAGES = 5
 
 #: Wrappers of one host are merged in so many tasks before the last one.
@@ -46,7 +47,6 @@ DEEPEST = 150
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.S)
 _END = {tag: re.compile(rf"</{tag}\s*>|\Z", re.I) for tag in RAW}
-_NAMES = re.compile(r"<(/?[a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.I)
@@ -124,28 +124,47 @@ def _holds_article(label: str) -> bool:
     return tag in ("article", "main") or "articlebody" in marks or "main" in marks
 
 
-# A wrapper node is [label, quantifier, children, text, pages, size]: quantifier "", "?", "+" or "*"; text is a
-# constant, or None for a slot; pages counts different texts' pages; size is the characters of text below it.
+# A wrapper node is [label, quantifier, children, text, pages, size]: quantifier "", "?", "+" or "*"; text is the key of
+# a constant, or None for a slot; pages counts the constant's pages; size is the characters of text below it.
 
 
-def _fold(node: list, inside: bool = False) -> list | None:
-    """A page's tree as a wrapper: neighbours of one kind become one repeated element."""
-    if node[0] == "#":
-        text = " ".join(node[1].split())
-        return ["#", "", [], text if len(text) <= 200 else None, 1, len(text)] if text else None
-    if node[0] and _dropped(node[0], inside):
-        return None
-    inside = inside or bool(node[0]) and _holds_article(node[0])
+def _key(path: str, text: str) -> int:
+    """Stands for a text at a place in the page; equal in all processes."""
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest())
+
+
+def _fold(node: list, inside: bool = False, path: str = "") -> list:
+    """A page's tree as a wrapper of its blocks: neighbours of one kind become one repeated element."""
     kids: list = []
-    for kid in node[2]:
-        new = _fold(kid, inside)
-        if new is None:
-            continue
-        if kids and kids[-1][0] == new[0] != "#":
-            kids[-1] = _merge(kids[-1], new, 0)
-            kids[-1][1] = "*" if kids[-1][1] in "?*" and kids[-1][1] else "+"
-        else:
-            kids.append(new)
+    piece: list[str] = []
+
+    def close() -> None:
+        text = " ".join("".join(piece).split())
+        if text:
+            kids.append(["#", "", [], _key(path, text), 1, len(text)])
+        piece.clear()
+
+    def visit(node: list, inside: bool) -> None:
+        for kid in node[2]:
+            if kid[0] == "#":
+                piece.append(kid[1])
+            elif _dropped(kid[0], inside):
+                continue
+            elif kid[1] in INLINE:
+                if kid[1] == "br":
+                    piece.append(" ")
+                visit(kid, inside or _holds_article(kid[0]))
+            else:
+                close()
+                new = _fold(kid, inside or _holds_article(kid[0]), f"{path}/{kid[0]}")
+                if kids and kids[-1][0] == new[0]:
+                    kids[-1] = _merge(kids[-1], new, 0)
+                    kids[-1][1] = "*" if kids[-1][1] in "?*" and kids[-1][1] else "+"
+                else:
+                    kids.append(new)
+
+    visit(node, inside)
+    close()
     return [node[0], "", kids, None, 1, sum(k[5] for k in kids)]
 
 
@@ -184,32 +203,32 @@ def merge_wrappers(wrappers: Iterator[list]) -> list | None:
 
 
 def article_rule(wrapper: list) -> dict:
-    """Where the articles of a wrapper's pages are: a path of labels, and template texts to leave out.
+    """Where the articles of a wrapper's pages are: a path of labels, and keys of the template texts to leave out.
 
-    An element that says it holds the article wins. Else it is the innermost one that has most of the text.
+    The path is for pages without an element that says it holds the article. It leads to the innermost
+    element that has most of such pages' text.
     """
 
-    def marked(node: list, path: list) -> list | None:
-        if _holds_article(node[0]) and node[5]:
-            return path
-        found = [p for k in node[2] if (p := marked(k, [*path, k[0]]))]
-        return found[0] if found else None
+    def size(node: list) -> int:
+        if not node[2]:
+            return node[5]
+        return 0 if node[0] and _holds_article(node[0]) else sum(map(size, node[2]))
 
-    path = marked(wrapper, [""]) if wrapper[0] == "" else None
-    if path:
-        return {"path": None, "template": []}
     node, path = wrapper, [""]
-    while node[2] and (best := max(node[2], key=lambda k: k[5]))[5] >= 0.7 * node[5] and best[0] != "#" and best[0].split(".")[0] not in INLINE | {"p", "li"}:
+    while node[2] and (total := size(node)):
+        best = max(node[2], key=size)
+        if size(best) < 0.7 * total or best[0] == "#" or best[0].split(".")[0] in ("p", "li"):
+            break
         node, path = best, [*path, best[0]]
-    template: list[str] = []
+    template: list[int] = []
 
     def constant(n: list) -> None:
-        if n[0] == "#" and n[3] and n[4] >= TEMPLATE_PAGES:
+        if n[3] is not None and n[4] >= TEMPLATE_PAGES:
             template.append(n[3])
         for k in n[2]:
             constant(k)
 
-    constant(node)
+    constant(wrapper)
     return {"path": path, "template": template}
 
 
@@ -217,68 +236,62 @@ def main_text(page: str | None, rule: dict | None = None) -> str:
     """The article's text blocks, one a line; empty for a null page."""
     if not page:
         return ""
-    path, template = (rule or {}).get("path"), set((rule or {}).get("template", []))
+    labels, template = (rule or {}).get("path"), set((rule or {}).get("template", []))
     root = parse(page)
     blocks: list[str] = []
     piece: list[str] = []
 
-    def close() -> None:
+    def close(path: str) -> None:
         text = " ".join("".join(piece).split())
-        if text and text not in template:
+        if text and not (template and _key(path, text) in template):
             blocks.append(text)
         piece.clear()
 
-    def walk(node: list, inside: bool) -> None:
-        if node[0] == "#":
-            piece.append(node[1])
-            return
-        if node[0] and _dropped(node[0], inside):
-            return
-        block = node[1] not in INLINE
-        if block:
-            close()
-        elif node[1] == "br":
-            piece.append(" ")
-        inside = inside or bool(node[0]) and _holds_article(node[0])
+    def walk(node: list, inside: bool, path: str) -> None:
+        """Add the blocks below an element that is at ``path``."""
         for kid in node[2]:
-            walk(kid, inside)
-        if block:
-            close()
+            if kid[0] == "#":
+                piece.append(kid[1])
+            elif _dropped(kid[0], inside):
+                continue
+            elif kid[1] in INLINE:
+                if kid[1] == "br":
+                    piece.append(" ")
+                walk(kid, inside or _holds_article(kid[0]), path)
+            else:
+                close(path)
+                below = f"{path}/{kid[0]}"
+                walk(kid, inside or _holds_article(kid[0]), below)
+                close(below)
 
-    def articles(node: list) -> Iterator[list]:
+    def articles(node: list, path: str) -> Iterator[tuple[list, str]]:
         for kid in node[2] or ():
             if kid[0] == "#" or _dropped(kid[0], False):
                 continue
+            below = path if kid[1] in INLINE else f"{path}/{kid[0]}"
             if _holds_article(kid[0]):
-                inner = list(articles(kid)) if not kid[0].startswith("article") else []
-                yield from inner or [kid]
+                inner = list(articles(kid, below)) if not kid[0].startswith("article") else []
+                yield from inner or [(kid, below)]
             else:
-                yield from articles(kid)
-
-    found = list(articles(root))
-    if not found and path:
-        found = [root]
-        for label in path[1:]:
-            found = [k for n in found for k in n[2] or () if k[0] == label]
-    for node in found or [root]:
-        walk(node, bool(found))
-        close()
+                yield from articles(kid, below)
+
+    found = list(articles(root, ""))
+    if not found and labels:
+        found = [(root, "")]
+        for label in labels[1:]:
+            found = [(k, f"{path}/{label}") for n, path in found for k in n[2] or () if k[0] == label]
+    for node, path in found or [(root, "")]:
+        walk(node, bool(found), path)
+        close(path)
     return "\n".join(blocks)
 
 
 def _infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The wrapper of each host's pages in this partition."""
     found: dict[str, list] = {}
-    seen: set[tuple[str, int]] = set()
     for batch in batches:
         for host, page in zip(batch["host"], batch["html"], strict=True):
             if page:
-                # Where an element marks the article, texts don't matter: each sequence of tags is folded once.
-                if "<article" in page or "<main" in page:
-                    kind = (host, hash(tuple(_NAMES.findall(page))))
-                    if kind in seen:
-                        continue
-                    seen.add(kind)
                 new = _fold(parse(page))
                 found[host] = _merge(found[host], new) if host in found else new
     for host, wrapper in found.items():
@@ -321,7 +334,7 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     limit_batches(pages.sparkSession)
     read = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     found = "host string, found string"
-    parts = read.select("host", "html").mapInPandas(_infer, found).distinct()
+    parts = read.select("host", "html").mapInPandas(_infer, found)
     # A host on very many pages has a wrapper from every partition: shares of them are merged side by side first.
     shares = parts.repartition("host", F.pmod(F.xxhash64("found"), F.lit(SHARES))).sortWithinPartitions("host", "found").mapInPandas(_merge_sorted(False), found)
     merged = shares.repartition("host").sortWithinPartitions("host", "found").mapInPandas(_merge_sorted(True), found)

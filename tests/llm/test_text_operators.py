@@ -197,6 +197,15 @@ def test_article_text_without_template(spark):
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_template_texts_inside_marked_articles(spark):
+    # Made-up pages of one host that repeats a heading and a long notice inside its articles; one page doesn't mark its article.
+    notice = "Printed by leave of <a href=/>the Gazette</a>. " * 8
+    page = "<article><h2>Our report</h2><p>text {0} of</p><p>the day</p><div class=legal>" + notice + "</div><h3>Day {1}</h3></article>"
+    rows = [(k, f"http://c/{k}", page.format(k, k % 2)) for k in range(8)] + [(8, "http://c/8", "<div id=side>x</div><div id=story><p>" + "unmarked " * 99 + "</p></div>")]
+    out = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == {k: f"text {k} of\nthe day\nDay {k % 2}" for k in range(8)} | {8: " ".join(["unmarked"] * 99)}
+
+
 def test_article_text_of_a_host_in_many_partitions(spark):
     # Made-up pages of one host without an element that marks the article; their wrappers meet in several small batches.
     page = "<div class=menu>m</div><div id=text><h2>Head</h2><p>{}</p></div>"
