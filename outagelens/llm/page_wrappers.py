@@ -125,7 +125,7 @@ def _holds_article(label: str) -> bool:
 
 
 # A wrapper node is [label, quantifier, children, text, pages, size]: quantifier "", "?", "+" or "*"; text is the key of
-# a constant, or None for a slot; pages counts the constant's pages; size is the characters of text below it.
+# a constant, or None for a slot; pages identifies up to TEMPLATE_PAGES different pages with the constant; size is the characters of text below it.
 
 
 def _key(path: str, text: str) -> int:
@@ -133,15 +133,19 @@ def _key(path: str, text: str) -> int:
     return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest())
 
 
-def _fold(node: list, inside: bool = False, path: str = "") -> list:
-    """A page's tree as a wrapper of its blocks: neighbours of one kind become one repeated element."""
+def _fold(node: list, texts: list[int], inside: bool = False, path: str = "") -> list:
+    """A page's tree as a wrapper of its blocks: neighbours of one kind become one repeated element.
+
+    The keys of all blocks are added to ``texts``.
+    """
     kids: list = []
     piece: list[str] = []
 
     def close() -> None:
         text = " ".join("".join(piece).split())
         if text:
-            kids.append(["#", "", [], _key(path, text), 1, len(text)])
+            texts.append(_key(path, text))
+            kids.append(["#", "", [], texts[-1], [], len(text)])
         piece.clear()
 
     def visit(node: list, inside: bool) -> None:
@@ -156,26 +160,39 @@ def _fold(node: list, inside: bool = False, path: str = "") -> list:
                 visit(kid, inside or _holds_article(kid[0]))
             else:
                 close()
-                new = _fold(kid, inside or _holds_article(kid[0]), f"{path}/{kid[0]}")
+                new = _fold(kid, texts, inside or _holds_article(kid[0]), f"{path}/{kid[0]}")
                 if kids and kids[-1][0] == new[0]:
-                    kids[-1] = _merge(kids[-1], new, 0)
+                    kids[-1] = _merge(kids[-1], new)
                     kids[-1][1] = "*" if kids[-1][1] in "?*" and kids[-1][1] else "+"
                 else:
                     kids.append(new)
 
     visit(node, inside)
     close()
-    return [node[0], "", kids, None, 1, sum(k[5] for k in kids)]
+    return [node[0], "", kids, None, [], sum(k[5] for k in kids)]
+
+
+def page_wrapper(page: str) -> list:
+    """The wrapper of one page. Pages with the same texts count as one page."""
+    texts: list[int] = []
+    wrapper = _fold(parse(page), texts)
+    number, nodes = [_key("", str(texts))], [wrapper]
+    while nodes:
+        node = nodes.pop()
+        nodes += node[2]
+        if node[3] is not None:
+            node[4] = number
+    return wrapper
 
 
-def _merge(a: list, b: list, pages: int = 1) -> list:
+def _merge(a: list, b: list) -> list:
     """Generalise two wrappers of the same element: what only one has becomes optional, texts that differ a slot."""
     many = "+" in a[1] + b[1] or "*" in a[1] + b[1]
     some = "?" in a[1] + b[1] or "*" in a[1] + b[1]
     kids, j = [], 0
     left, right = a[2], b[2]
     if [k[0] for k in left] == [k[0] for k in right]:
-        kids = [_merge(x, y, pages) for x, y in zip(left, right, strict=True)]
+        kids = [_merge(x, y) for x, y in zip(left, right, strict=True)]
     else:
         for x in left:
             at = next((k for k in range(j, len(right)) if right[k][0] == x[0]), None)
@@ -183,11 +200,12 @@ def _merge(a: list, b: list, pages: int = 1) -> list:
                 kids.append(_optional(x))
             else:
                 kids += [_optional(y) for y in right[j:at]]
-                kids.append(_merge(x, right[at], pages))
+                kids.append(_merge(x, right[at]))
                 j = at + 1
         kids += [_optional(y) for y in right[j:]]
     text = a[3] if a[3] == b[3] else None
-    return [a[0], {(0, 0): "", (0, 1): "?", (1, 0): "+", (1, 1): "*"}[many, some], kids, text, a[4] + b[4] if pages else max(a[4], b[4]), a[5] + b[5]]
+    pages = [] if text is None else a[4] if a[4] == b[4] else sorted({*a[4], *b[4]})[:TEMPLATE_PAGES]
+    return [a[0], {(0, 0): "", (0, 1): "?", (1, 0): "+", (1, 1): "*"}[many, some], kids, text, pages, a[5] + b[5]]
 
 
 def _optional(x: list) -> list:
@@ -223,7 +241,7 @@ def article_rule(wrapper: list) -> dict:
     template: list[int] = []
 
     def constant(n: list) -> None:
-        if n[3] is not None and n[4] >= TEMPLATE_PAGES:
+        if len(n[4]) >= TEMPLATE_PAGES:
             template.append(n[3])
         for k in n[2]:
             constant(k)
@@ -292,7 +310,7 @@ def _infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for host, page in zip(batch["host"], batch["html"], strict=True):
             if page:
-                new = _fold(parse(page))
+                new = page_wrapper(page)
                 found[host] = _merge(found[host], new) if host in found else new
     for host, wrapper in found.items():
         yield pd.DataFrame({"host": [host], "found": [json.dumps(wrapper)]})

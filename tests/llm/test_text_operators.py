@@ -206,6 +206,17 @@ def test_template_texts_inside_marked_articles(spark):
     assert out == {k: f"text {k} of\nthe day\nDay {k % 2}" for k in range(8)} | {8: " ".join(["unmarked"] * 99)}
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    # Made-up hosts: one has copies of a single page, the other five different pages whose wrappers are alike.
+    copy = "<div id=text><h2>Head</h2><p>" + "only text " * 9 + "</p></div><script>{}</script>"
+    page = "<div id=text><h2>Head</h2><p>{0} text</p><p>more</p></div>"
+    rows = [(k, f"http://d/{k}", copy.format(k)) for k in range(12)] + [(k, f"http://e/{k}", page.format(k)) for k in range(20, 25)]
+    data = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = {k: "Head\n" + " ".join(["only text"] * 9) for k in range(12)} | {k: f"{k} text\nmore" for k in range(20, 25)}
+    for parts in (1, 6):
+        assert {r.page_id: r.text for r in extract_articles(data.repartition(parts)).collect()} == want
+
+
 def test_article_text_of_a_host_in_many_partitions(spark):
     # Made-up pages of one host without an element that marks the article; their wrappers meet in several small batches.
     page = "<div class=menu>m</div><div id=text><h2>Head</h2><p>{}</p></div>"
