@@ -42,7 +42,7 @@ TEMPLATE_PAGES = 5
 #: Wrappers of one host are merged in so many tasks before the last one.
 SHARES = 64
 
-#: Elements nested deeper than this count as siblings.
+#: The text of elements nested deeper than this belongs to the element at this depth.
 DEEPEST = 150
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.S)
@@ -72,6 +72,16 @@ def parse(page: str) -> list:
     """The page as a tree; missing end tags are supplied, stray ones ignored."""
     root: list = ["", None, []]
     stack, at = [root], 0
+    opened: dict[str, int] = {}
+
+    def close(k: int) -> None:
+        """Close the open elements from the k-th on."""
+        for node in stack[k:]:
+            opened[node[1]] -= 1
+        if k >= DEEPEST and stack[k][1] not in INLINE:
+            stack[k - 1][2].append(["div", "div", []])
+        del stack[k:]
+
     while True:
         m = _TAG.search(page, at)
         text = page[at : m.start() if m else len(page)]
@@ -86,27 +96,33 @@ def parse(page: str) -> list:
             continue
         tag = m[2].lower()
         if m[1]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][1] == tag:
-                    del stack[k:]
-                    break
+            if opened.get(tag):
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][1] == tag))
             continue
         if tag not in INLINE:
             # A block ends an open paragraph; an item or cell ends the one before it.
             for k in range(len(stack) - 1, 0, -1):
                 open_ = stack[k][1]
                 if open_ == "p" or open_ == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                    del stack[k:]
+                    close(k)
                     break
                 if open_ not in INLINE:
                     break
         node = [_label(tag, m[3]), tag, []]
-        stack[-1][2].append(node)
+        above = stack[-1][2]
+        if len(stack) >= DEEPEST and tag not in VOID and not _dropped(node[0], any(n[0] and _holds_article(n[0]) for n in stack[:DEEPEST])):
+            # Only a mark that a block begins goes into the tree; what the element holds goes to the one above.
+            if tag not in INLINE:
+                above.append(["div", "div", []])
+            node[2] = above
+        else:
+            above.append(node)
         if tag in RAW:
             end = _END[tag].search(page, at)
             at = end.end()
-        elif tag not in VOID and not m[3].endswith("/") and len(stack) < DEEPEST:
+        elif tag not in VOID and not m[3].endswith("/"):
             stack.append(node)
+            opened[tag] = opened.get(tag, 0) + 1
 
 
 @lru_cache(maxsize=10_000)

@@ -197,6 +197,13 @@ def test_article_text_without_template(spark):
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_deeply_nested_elements():
+    # Made-up page: the article goes on after more nested elements than the tree keeps, with a menu among them.
+    deep = "<div>" * 400 + "<p>deep</p>er<nav><div>menu</div></nav>" + "</div>" * 400
+    assert main_text(f"<div><article><p>first</p>{deep}<p>last</p></article></div><p>outside</p>") == "first\ndeep\ner\nlast"
+    assert main_text("<nav>" * 3000 + "menu" + "</nav>" * 3000 + "<p>text") == "text"
+
+
 def test_template_texts_inside_marked_articles(spark):
     # Made-up pages of one host that repeats a heading and a long notice inside its articles; one page doesn't mark its article.
     notice = "Printed by leave of <a href=/>the Gazette</a>. " * 8
