@@ -1,8 +1,8 @@
 """Remove passages that an earlier document, or an earlier part of the same one, already has.
 
-Lines are hashed, and long lines are first cut into phrases: a passage that was
-pasted into the middle of a line is found as well. Cuts depend only on the words
-around them, so a passage is cut alike wherever it stands.
+Whole lines are hashed, and so are the phrases they are cut into: a passage that
+was pasted into the middle of a line is found as well. Cuts depend only on the
+words around them, so a passage is cut alike wherever it stands.
 """
 
 from __future__ import annotations
@@ -20,9 +20,12 @@ from outagelens.llm.word_hashes import Words, hashed_words, mix
 
 #: Repeated units are removed where at least so many words of them stand in a row.
 MIN_WORDS = 25
+#: A whole line that is repeated is removed from so many words on; shorter ones are mostly list items and labels.
+LINE_WORDS = 3
 #: A phrase has at most so many words.
 PHRASE_WORDS = 12
 
+#: ``nth`` is -1 for a whole line.
 _UNIT = "id long, digest long, start int, end int, words int, nth int"
 
 
@@ -34,60 +37,82 @@ def _line_starts(words: Words) -> np.ndarray:
     return np.r_[True, line[1:] != line[:-1]]
 
 
-def units(words: Words, longest: int = PHRASE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each unit, and the units' digests.
+def _digests(h: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Digests of the stretches of words that begin at ``first``: sums of the words' hashes, each turned by its place."""
+    place = np.arange(len(h)) - np.repeat(first, np.diff(np.r_[first, len(h)]))
+    return mix(np.add.reduceat(mix(h + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first))
+
+
+def units(words: Words, lines: np.ndarray, longest: int = PHRASE_WORDS) -> np.ndarray:
+    """First word of each unit.
 
     A unit starts at each line and at the word whose hash is the smallest of some
     ``longest`` consecutive words.
     """
-    h = words.hash
-    if not len(h):
-        return np.zeros(0, np.int64), h
-    cut = _line_starts(words)
+    h, cut = words.hash, lines.copy()
     if len(h) >= longest:
         order = mix(h + np.uint64(1))
         view = np.lib.stride_tricks.sliding_window_view(order, longest)
         inside = np.flatnonzero(words.text[: len(view)] == words.text[longest - 1 :])
         cut[inside + view[inside].argmin(axis=1)] = True
-    first = np.flatnonzero(cut)
-    # A unit's digest is the sum of its words' hashes, each turned by its place in the unit.
-    place = np.arange(len(h)) - np.repeat(first, np.diff(np.r_[first, len(h)]))
-    return first, mix(np.add.reduceat(mix(h + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first))
-
-
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        ids = batch["id"].to_numpy()
-        for words in hashed_words(batch["text"].tolist()):
-            first, digest = units(words)
-            if not len(first):
-                continue
-            after = np.r_[first[1:], len(words.hash)]
-            text = words.text[first]
-            yield pd.DataFrame(
-                {
-                    "id": ids[words.first + text],
-                    "digest": digest.view(np.int64),
-                    "start": words.start[first],
-                    "end": words.end[after - 1],
-                    "words": after - first,
-                    "nth": np.arange(len(first)) - np.searchsorted(text, text),
-                }
-            )
+    return np.flatnonzero(cut)
+
+
+def _cut(least: int):
+    """Units of all texts, and lines that are too short to be removed as a run of units."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            for words in hashed_words(batch["text"].tolist()):
+                n = len(words.hash)
+                if not n:
+                    continue
+                starts = _line_starts(words)
+                first, line = units(words, starts), np.flatnonzero(starts)
+                after, line_after = np.r_[first[1:], n], np.r_[line[1:], n]
+                text = words.text[first]
+                nth = np.arange(len(first)) - np.searchsorted(text, text)
+                short = (line_after - line >= LINE_WORDS) & (line_after - line < least)
+                digest = np.r_[_digests(words.hash, first), mix(_digests(words.hash, line)[short] + np.uint64(1))]
+                first, after = np.r_[first, line[short]], np.r_[after, line_after[short]]
+                yield pd.DataFrame(
+                    {
+                        "id": ids[words.first + words.text[first]],
+                        "digest": digest.view(np.int64),
+                        "start": words.start[first],
+                        "end": words.end[after - 1],
+                        "words": after - first,
+                        "nth": np.r_[nth, np.full(short.sum(), -1)],
+                    }
+                )
+
+    return run
+
+
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, overlapping ones as one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
 
 
 def _removed_spans(repeats: list[tuple], least: int) -> list[tuple[int, int]]:
-    """Byte spans of runs of neighbouring repeated units with ``least`` words or more."""
-    spans: list[tuple[int, int]] = []
+    """Byte spans of repeated lines, and of runs of neighbouring repeated units with ``least`` words or more."""
+    spans = [(start, end) for nth, start, end, _ in repeats if nth < 0]
     run: list[tuple] = []
-    for unit in [*sorted(repeats), None]:
+    for unit in [*sorted(u for u in repeats if u[0] >= 0), None]:
         if run and (unit is None or unit[0] != run[-1][0] + 1):
             if sum(u[3] for u in run) >= least:
                 spans.append((run[0][1], run[-1][2]))
             run = []
         if unit is not None:
             run.append(unit)
-    return spans
+    return _joined(spans)
 
 
 def _clean(least: int):
@@ -120,7 +145,8 @@ def remove_repeated_passages(
     """``docs`` without the passages that occur earlier, plus the spans removed.
 
     The first occurrence, by ``id_col`` and then by place in the text, stays; later
-    ones go where at least ``min_words`` words in a row are repeated. Case, trailing
+    ones go where a whole line of ``LINE_WORDS`` words or more is repeated, or at least
+    ``min_words`` words in a row. Case, trailing
     punctuation and the kind of white space don't matter. Returns the columns of
     ``docs`` and ``removed``, a list of (start, end) character offsets into the
     original text. Null, empty and blank texts come back as they are. Of repeated
@@ -129,7 +155,7 @@ def remove_repeated_passages(
     """
     limit_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    cut = stored(source.mapInPandas(_cut, _UNIT), "units")
+    cut = stored(source.mapInPandas(_cut(min_words), _UNIT), "units")
     place = F.struct("id", "start")
     first = cut.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("digest", "first")
     repeats = (
@@ -137,7 +163,7 @@ def remove_repeated_passages(
         .where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
         .groupBy("id")
         .agg(F.collect_set(F.struct("nth", "start", "end", "words")).alias("repeats"))
-        .where(F.aggregate("repeats", F.lit(0), lambda n, u: n + u.words) >= min_words)
+        .where(F.exists("repeats", lambda u: u.nth < 0) | (F.aggregate("repeats", F.lit(0), lambda n, u: n + u.words) >= min_words))
     )
     repeats = stored(repeats.withColumnRenamed("id", "__id"), "repeats")
     rows = docs.drop("removed", "repeats").withColumnRenamed(text_col, "text")

@@ -85,6 +85,16 @@ def test_pasted_passage_stays_only_where_it_is_first(spark, docs, none):
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_repeated_lines_stay_only_where_they_are_first(spark):
+    # Made-up texts that share a line of three words and one of twenty.
+    short, long = "All rights reserved.", " ".join(prose(8, 20))
+    rows = [(k, "\n".join([" ".join(prose(k + 40, 30)), short, " ".join(prose(k + 50, 9)), long, f"end {k}"])) for k in range(4)]
+    out = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[0].text == rows[0][1]
+    for k in (1, 2, 3):
+        assert out[k].text == rows[k][1].replace(short, "").replace(long, "") and len(out[k].removed) == 2
+
+
 def test_text_statistics_and_host_verdicts(spark, docs, none):
     loop = "a b c d e f g h"
     extra = [(20, f"{loop} x {loop} y # {loop} b c", "bad", "", ""), (21, " ".join([loop] * 9), "bad", "", ""), (22, " ".join(prose(3, 50)), "good", "", "")]
