@@ -2,7 +2,9 @@
 
 Whole lines are hashed, and so are the phrases they are cut into: a passage that
 was pasted into the middle of a line is found as well. Cuts depend only on the
-words around them, so a passage is cut alike wherever it stands.
+words around them, so a passage is cut alike wherever it stands. Phrases are
+compared in pairs of neighbours, so that short ones from different places don't
+add up to a passage.
 """
 
 from __future__ import annotations
@@ -18,15 +20,14 @@ from outagelens.llm.bloom import BloomFilter
 from outagelens.llm.storage import limit_batches, stored
 from outagelens.llm.word_hashes import Words, hashed_words, mix
 
-#: Repeated units are removed where at least so many words of them stand in a row.
+#: Repeated pairs of units are removed where at least so many words of them stand in a row.
 MIN_WORDS = 25
 #: A whole line that is repeated is removed from so many words on; shorter ones are mostly list items and labels.
 LINE_WORDS = 3
 #: A phrase has at most so many words.
 PHRASE_WORDS = 12
 
-#: ``nth`` is -1 for a whole line.
-_UNIT = "id long, digest long, start int, end int, words int, nth int"
+_PART = "id long, digest long, start int, end int, words int, line boolean"
 
 
 def _line_starts(words: Words) -> np.ndarray:
@@ -59,7 +60,7 @@ def units(words: Words, lines: np.ndarray, longest: int = PHRASE_WORDS) -> np.nd
 
 
 def _cut(least: int):
-    """Units of all texts, and lines that are too short to be removed as a run of units."""
+    """Pairs of neighbouring units of all texts, and lines that are too short to be removed as a run of pairs."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -71,19 +72,20 @@ def _cut(least: int):
                 starts = _line_starts(words)
                 first, line = units(words, starts), np.flatnonzero(starts)
                 after, line_after = np.r_[first[1:], n], np.r_[line[1:], n]
-                text = words.text[first]
-                nth = np.arange(len(first)) - np.searchsorted(text, text)
-                short = (line_after - line >= LINE_WORDS) & (line_after - line < least)
-                digest = np.r_[_digests(words.hash, first), mix(_digests(words.hash, line)[short] + np.uint64(1))]
-                first, after = np.r_[first, line[short]], np.r_[after, line_after[short]]
+                size = line_after - line
+                short = (size >= LINE_WORDS) & (size < least)
+                pair = np.flatnonzero(words.text[first[:-1]] == words.text[first[1:]])
+                unit = _digests(words.hash, first)
+                digest = np.r_[mix(unit[pair] * np.uint64(3) + unit[pair + 1]), mix(_digests(words.hash, line)[short] + np.uint64(1))]
+                start, after = np.r_[first[pair], line[short]], np.r_[after[pair + 1], line_after[short]]
                 yield pd.DataFrame(
                     {
-                        "id": ids[words.first + words.text[first]],
+                        "id": ids[words.first + words.text[start]],
                         "digest": digest.view(np.int64),
-                        "start": words.start[first],
+                        "start": words.start[start],
                         "end": words.end[after - 1],
-                        "words": after - first,
-                        "nth": np.r_[nth, np.full(short.sum(), -1)],
+                        "words": after - start,
+                        "line": np.arange(len(start)) >= len(pair),
                     }
                 )
 
@@ -101,18 +103,10 @@ def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _removed_spans(repeats: list[tuple], least: int) -> list[tuple[int, int]]:
-    """Byte spans of repeated lines, and of runs of neighbouring repeated units with ``least`` words or more."""
-    spans = [(start, end) for nth, start, end, _ in repeats if nth < 0]
-    run: list[tuple] = []
-    for unit in [*sorted(u for u in repeats if u[0] >= 0), None]:
-        if run and (unit is None or unit[0] != run[-1][0] + 1):
-            if sum(u[3] for u in run) >= least:
-                spans.append((run[0][1], run[-1][2]))
-            run = []
-        if unit is not None:
-            run.append(unit)
-    return _joined(spans)
+def _removed_spans(raw: bytes, repeats: list[tuple], least: int) -> list[tuple[int, int]]:
+    """Byte spans of repeated lines, and of runs of repeated pairs with ``least`` words or more; pairs in a row overlap."""
+    runs = _joined([(start, end) for start, end, _, line in repeats if not line])
+    return _joined([(start, end) for start, end, _, line in repeats if line] + [(start, end) for start, end in runs if len(raw[start:end].split()) >= least])
 
 
 def _clean(least: int):
@@ -120,12 +114,13 @@ def _clean(least: int):
         for batch in batches:
             texts, removed = [], []
             for text, repeats in zip(batch["text"], batch["repeats"], strict=True):
-                spans = [] if repeats is None else _removed_spans([tuple(r.values()) if isinstance(r, dict) else tuple(r) for r in repeats], least)
+                raw = b"" if repeats is None else text.encode("utf-8", "replace")
+                spans = [] if repeats is None else _removed_spans(raw, [tuple(r.values()) if isinstance(r, dict) else tuple(r) for r in repeats], least)
                 if not spans:
                     texts.append(text)
                     removed.append([])
                     continue
-                raw, kept, at, chars, found = text.encode("utf-8", "replace"), [], 0, 0, []
+                kept, at, chars, found = [], 0, 0, []
                 for start, end in spans:
                     before, gone = raw[at:start].decode(), raw[start:end].decode()
                     kept.append(before)
@@ -155,15 +150,15 @@ def remove_repeated_passages(
     """
     limit_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    cut = stored(source.mapInPandas(_cut(min_words), _UNIT), "units")
+    cut = stored(source.mapInPandas(_cut(min_words), _PART), "parts")
     place = F.struct("id", "start")
     first = cut.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("digest", "first")
     repeats = (
         cut.join(first, "digest")
         .where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
         .groupBy("id")
-        .agg(F.collect_set(F.struct("nth", "start", "end", "words")).alias("repeats"))
-        .where(F.exists("repeats", lambda u: u.nth < 0) | (F.aggregate("repeats", F.lit(0), lambda n, u: n + u.words) >= min_words))
+        .agg(F.collect_set(F.struct("start", "end", "words", "line")).alias("repeats"))
+        .where(F.exists("repeats", lambda u: u.line) | (F.aggregate("repeats", F.lit(0), lambda n, u: n + u.words) >= min_words))
     )
     repeats = stored(repeats.withColumnRenamed("id", "__id"), "repeats")
     rows = docs.drop("removed", "repeats").withColumnRenamed(text_col, "text")

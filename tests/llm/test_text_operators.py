@@ -95,6 +95,14 @@ def test_repeated_lines_stay_only_where_they_are_first(spark):
         assert out[k].text == rows[k][1].replace(short, "").replace(long, "") and len(out[k].removed) == 2
 
 
+def test_phrases_from_different_places_are_no_passage(spark):
+    # Made-up texts: the last one chains short lines that stand apart in the others.
+    lines = [" ".join(prose(k + 70, 2)) for k in range(20)]
+    rows = [(k, f"{' '.join(prose(k + 100, 15))}\n{line}\n{' '.join(prose(k + 130, 15))}") for k, line in enumerate(lines)] + [(20, "\n".join(lines))]
+    out = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == dict(rows)
+
+
 def test_text_statistics_and_host_verdicts(spark, docs, none):
     loop = "a b c d e f g h"
     extra = [(20, f"{loop} x {loop} y # {loop} b c", "bad", "", ""), (21, " ".join([loop] * 9), "bad", "", ""), (22, " ".join(prose(3, 50)), "good", "", "")]
