@@ -74,6 +74,12 @@ def land_feed_pages(spark, data_dir):
     return feed(spark, data_dir).landed.select("run_id", "page_offset", "page_length", "status", "attempts", "body")
 
 
+def fetched_pages(spark, data_dir):
+    """The logged pages that each run fetches: all up to its first stopping page."""
+    logged = feed(spark, data_dir)
+    return FD.kept_records(logged.landed, logged.kept_pages).select("run_id", "page_offset", "page_length", "status", "attempts", "body")
+
+
 def page_unnest(spark, data_dir):
     """One row per record of every landed page, with its arrival position."""
     return feed(spark, data_dir).records.select(*FD.RECORD_COLUMNS)

@@ -53,12 +53,12 @@ def _replay_get(url: str, params: dict, timeout: float, attempt: int):
     """Replay a recorded feed: ``<folder>/page-<offset>.json`` lists the attempts.
 
     Each element is ``{"status": 200 | 500 | null, "body": ...}``; attempt n
-    uses element n (the last one once they run out).
+    uses element n (the last one once they run out). A page without a file isn't found.
     """
     folder = urllib.parse.urlparse(url).path
     path = os.path.join(folder, f"page-{params['offset']}.json")
     if not os.path.exists(path):
-        return 200, json.dumps({"response": {"data": []}}), None
+        return 404, None, "HTTP 404"
     with open(path) as fh:
         attempts = json.load(fh)
     step = attempts[min(attempt, len(attempts)) - 1]

@@ -27,6 +27,7 @@ def test_retry_rules(scratch):
     assert fetch_page(opts, 4, 2, sleeps.append)[2:4] == ("ok", 3) and sleeps == [5.0, 10.0]
     sleeps.clear()
     assert fetch_page(opts, 6, 2, sleeps.append)[2:4] == ("failed", 3) and sleeps == []
+    assert fetch_page(opts, 8, 2, sleeps.append)[2:] == ("failed", 3, None)  # not recorded
 
 
 def test_waves_until_a_short_page(spark, scratch):
