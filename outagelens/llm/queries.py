@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from outagelens.llm.boosted_trees import fit_quality, quality_score
 from outagelens.llm.dart_minhash import near_duplicate_groups
+from outagelens.llm.fill_in_middle import move_middles, restored_text
 from outagelens.llm.grid_order_join import near_duplicate_vectors
 from outagelens.llm.host_rules import judge_by_host
+from outagelens.llm.lexical_index import build_index, search
+from outagelens.llm.license_scan import scan_licenses
 from outagelens.llm.mixing import mix_sources, word_count
 from outagelens.llm.packing import pack_pieces, token_pieces
 from outagelens.llm.page_wrappers import extract_articles
@@ -116,3 +119,20 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text statistics and verdicts of the quality rules for each document."""
     return judge_by_host(table(spark, sf_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices found in each document."""
+    return scan_licenses(table(spark, sf_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(build_index(table(spark, sf_dir, "documents")), table(spark, sf_dir, "benchmark"), k=20)
+
+
+def middles_moved(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document became a fill-in-the-middle text, with digests of that text and of the one rebuilt from it."""
+    moved = move_middles(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    digest = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored_text(), 256)}
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *[c.alias(k) for k, c in digest.items()])
