@@ -29,6 +29,8 @@ BANDS = 18
 ROWS = 5
 #: Most documents whose shingles one task compares with each other at a time.
 BLOCK_DOCS = 512
+#: Most shingles of them in all, but for single documents that have more. They take about 50 bytes each.
+BLOCK_CELLS = 1 << 21
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -130,10 +132,11 @@ def _shingle(text_col: str):
 def similar(sets: list[np.ndarray], least: float) -> np.ndarray:
     """Boolean matrix of the pairs of sets whose Jaccard similarity is ``least`` or more."""
     size = np.array([len(s) for s in sets], float)
-    element, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size.astype(int))
+    element, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), size.astype(int))
     order = np.argsort(element, kind="stable")
     element, owner = element[order], owner[order]
-    column = np.cumsum(np.r_[True, element[1:] != element[:-1]]) - 1
+    del order
+    column = np.cumsum(np.r_[True, element[1:] != element[:-1]], dtype=np.int32) - 1
     shared = np.bincount(column)[column] > 1  # the rest meets no other set
     column, owner = column[shared], owner[shared]
     column = np.cumsum(np.r_[True, column[1:] != column[:-1]]) - 1 if len(column) else column
@@ -230,14 +233,14 @@ def _verified_links(source: DataFrame, candidates: DataFrame, similarity: float)
     # Lengths in steps of a tenth of the allowed ratio: similar texts are at most ten steps apart.
     steps = 10
     band = F.floor(F.log(F.col("size").cast("double")) / float(-np.log(similarity) / steps)).cast("int")
-    n = F.count(F.lit(1)).alias("n")
-    large = sets.groupBy("component").agg(n).where(F.col("n") > BLOCK_DOCS).select("component", F.lit(1).alias("large"))
+    # How many blocks the documents of a group fill, by their number or by their shingles.
+    filled = F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("size") / BLOCK_CELLS).alias("filled")
+    large = sets.groupBy("component").agg(filled).where("filled > 1").select("component", F.lit(1).alias("large"))
     sets = sets.join(large, "component", "left").withColumn("band", F.when(F.col("large") == 1, band).otherwise(-1))
-    counts = sets.where("large = 1").groupBy("component", "band").agg(n)
+    counts = sets.where("large = 1").groupBy("component", "band").agg(filled)
     # Small components are one block. Large ones are cut by length, then by hash, into
     # half blocks; all half blocks of matching lengths meet in pairs.
-    half = BLOCK_DOCS // 2
-    parts = counts.withColumn("parts", F.ceil(F.col("n") / half).cast("int")).drop("n")
+    parts = counts.withColumn("parts", F.ceil(F.col("filled") * 2).cast("int")).drop("filled")
     cut = sets.join(parts, ["component", "band"], "left").withColumn(
         "part", F.when(F.col("large") == 1, F.pmod(F.xxhash64("id"), F.col("parts"))).otherwise(0).cast("int")
     )

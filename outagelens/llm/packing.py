@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.llm.storage import limit_batches, stored
-from outagelens.llm.tokens import encoder
+from outagelens.llm.tokens import WordEncoder
 from outagelens.operators.sequencing import row_numbers
 
 SEQUENCE_TOKENS = 1024
@@ -23,7 +23,7 @@ _PLAN = "length int, first_rank long, last_rank long, copies long, sequence long
 
 def _pieces(definition, id_col: str, capacity: int, end_id: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(definition.value)
+        encode = WordEncoder(definition.value)  # goes with the task: workers live on
         for batch in batches:
             rows = []
             for doc, ids in zip(batch[id_col], encode(batch["text"].tolist()), strict=True):

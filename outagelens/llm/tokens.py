@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import tiktoken
@@ -15,8 +14,8 @@ from outagelens.llm.word_hashes import Words, hashed_words, mix
 
 #: How byte-level tokenizers of this family cut a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Slots of a worker's table of known words (a power of two). It starts afresh when half full.
-SLOTS = 1 << 21
+#: Slots of the table of known words (a power of two). It starts afresh when half full.
+SLOTS = 1 << 20
 
 _ODD_SPACE = re.compile(r"[^\S \n]")
 #: Bytes that begin white space outside ASCII, or are control characters that count as such.
@@ -155,9 +154,3 @@ class WordEncoder:
                 yield self._encode_whole(words.data[t].decode())
             else:
                 yield ids[bounds[t] : bounds[t + 1]]
-
-
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> WordEncoder:
-    """One encoder per worker process and tokenizer."""
-    return WordEncoder(definition)
