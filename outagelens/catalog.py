@@ -13,6 +13,8 @@ and reused while the raw files are unchanged.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from outagelens.plans import reports as R
 from outagelens.plans import requests as Q
 from outagelens.plans import view as V
 from outagelens.plans.refresh import refresh_job
-from outagelens.plans.replay import apply_runs
+from outagelens.plans.replay import apply_runs, requests_sent
 from outagelens.sources import feed as FD
 from outagelens.sources.snapshots import MODEL_TABLES, ModelStore, TableVersions
 from outagelens.sources.tables import read_history, read_table, table_path
@@ -261,11 +263,15 @@ def ignored_corrections(spark, data_dir):
     )
 
 
-def _raw_store(spark, data_dir) -> TableVersions:
-    import hashlib
-
+def _raw_store(spark, data_dir, kind: str = "raw") -> TableVersions:
     name = hashlib.sha1(table_path(data_dir, "outage_obs").encode()).hexdigest()[:16]
-    return TableVersions(spark, f"{work_root(spark)}/raw/{code_version()}/{name}")
+    return TableVersions(spark, f"{work_root(spark)}/{kind}/{code_version()}/{name}")
+
+
+def extract_counts(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """What the extract behind the current raw version counted: its run, pages and rows; nothing before the first one."""
+    version = _raw_store(spark, data_dir).current()
+    return version.counts if version else {}
 
 
 def full_extract(spark, data_dir, run_id: int = 1, allow_partial: bool = False):
@@ -287,10 +293,7 @@ def incremental_extract(spark, data_dir, run_id: int = 12, allow_partial: bool =
     result = X.run_incremental_extract(
         spark, feed(spark, data_dir), run_id, _raw_store(spark, data_dir), history, allow_partial
     )
-    table = result.table
-    if "outageType" not in table.columns:
-        table = table.withColumn("outageType", F.lit(None).cast("string"))
-    return table.withColumn("period", FN.parse_period("period")).select(*X.RAW_COLUMNS)
+    return M.normalize_observations(result.table).select(*X.RAW_COLUMNS)
 
 
 def incremental_stream(spark, data_dir):
@@ -348,7 +351,13 @@ def raw_table_from_runs(spark, data_dir):
 
 def extract_report(spark, data_dir):
     """Per logged run: how it worked, the records it collected, dropped and kept, and the table's rows after it."""
-    return apply_runs(spark, feed(spark, data_dir)).report.drop("why")
+    return apply_runs(spark, feed(spark, data_dir)).report.drop("why", "last_page")
+
+
+def extract_from_feed(spark, data_dir):
+    """Every request that the runs send when each stops paging as soon as its rows are settled, with the pause after it."""
+    logged = feed(spark, data_dir)
+    return requests_sent(logged, apply_runs(spark, logged, stop_paging=True).report)
 
 
 def outage_changes(spark, data_dir):
@@ -564,7 +573,7 @@ def history_scan(spark, data_dir):
 def raw_sink(spark, data_dir):
     """Write the raw table as a new stored version (nothing when empty); the version read back."""
     raw = M.checked_raw(raw_table(spark, data_dir))
-    store = _raw_store(spark, data_dir)
+    store = _raw_store(spark, data_dir, "raw-copies")
     if raw.isEmpty():
         current = store.read()
         return current if current is not None else raw

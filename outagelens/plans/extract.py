@@ -7,15 +7,17 @@ an earlier page of the run are added, and a stored key is never changed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from outagelens.config import code_version, fresh_path, work_root
 from outagelens.operators.checks import FeedFailedError
-from outagelens.operators.sequencing import running_total
 from outagelens.plans import history as H
 from outagelens.plans import model as M
+from outagelens.plans.build import fingerprint
 from outagelens.sources import feed as FD
 from outagelens.sources.snapshots import TableVersions
 
@@ -52,6 +54,12 @@ class Feed:
         """Frames over pages already landed (for example by the HTTP source)."""
         return cls(None, runs, landed=landed)
 
+    def stored(self, path: str) -> "Feed":
+        """The same feed over pages landed once under ``path``, a folder for each run."""
+        self.landed.write.partitionBy("run_id").parquet(path)
+        landed = self.landed.sparkSession.read.schema(self.landed.schema).parquet(path)
+        return Feed.from_landed(landed, self.runs)
+
     def for_run(self, run_id: int) -> "Feed":
         """The same frames restricted to one run (the filter reaches the scan)."""
         one = F.col("run_id") == run_id
@@ -113,24 +121,6 @@ def high_water_value(history: DataFrame):
     return H.high_water_mark(history).first()["max_period"]
 
 
-def rank_in_arrival(rows: DataFrame) -> DataFrame:
-    """``rank``: position among ``rows`` of the same run in (page, pos) order.
-
-    Within a page (at most one page of records) a window numbers the rows;
-    across pages a running total over per-page counts shifts them.
-    """
-    in_page = rows.withColumn(
-        "__in_page", F.row_number().over(Window.partitionBy("run_id", "page_offset").orderBy("pos"))
-    )
-    per_page = rows.groupBy("run_id", "page_offset").agg(F.count(F.lit(1)).alias("__n"))
-    before = running_total(per_page, "__n", ["page_offset"], ["run_id"], out="__before", inclusive=False)
-    return (
-        in_page.join(before.select("run_id", "page_offset", "__before"), ["run_id", "page_offset"])
-        .withColumn("rank", (F.col("__before") + F.col("__in_page")).cast("long"))
-        .drop("__in_page", "__before")
-    )
-
-
 def require_run_ok(feed: Feed, run_id: int, allow_partial: bool = False) -> None:
     """Fail an extract whose run kept a denied page or stopped on a failed page."""
     if allow_partial:
@@ -150,59 +140,76 @@ def full_extract_rows(feed: Feed, batch: int = 1) -> DataFrame:
     )
 
 
-def first_stop_offset(incoming: DataFrame, fresh: DataFrame, high_water) -> int | None:
-    """The early-stop page of one run's rows (see :func:`early_stop_pages`)."""
-    if high_water is None:
-        return None
-    pages = incoming.groupBy("page_offset").agg(F.max("period").alias("__newest"))
-    adds = fresh.select("page_offset").distinct()
-    stop = (
-        pages.join(adds, "page_offset", "left_anti")
-        .where(F.col("__newest") <= F.lit(high_water))
-        .agg(F.min("page_offset").alias("stop"))
-        .first()["stop"]
-    )
-    return None if stop is None else int(stop)
+def numbered_pages(pages: DataFrame, fresh: DataFrame | None, incoming: DataFrame | None = None) -> DataFrame:
+    """A run's kept pages with ``added``, the rows each gives, and ``so_far``, those up to and with it.
+
+    Without ``fresh`` every record counts; else only the new rows do, and ``newest`` is the
+    greatest parsed period on the page. There is one row per page, not per record.
+    """
+    if fresh is None:
+        counted = pages.withColumn("added", F.col("records"))
+    else:
+        newest = incoming.groupBy("page_offset").agg(F.max("period").alias("newest"))
+        added = fresh.groupBy("page_offset").agg(F.count("*").alias("added"))
+        counted = pages.join(newest, "page_offset", "left").join(added, "page_offset", "left").na.fill(0, ["added"])
+    upto = Window.partitionBy("run_id").orderBy("page_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counted.withColumn("so_far", F.sum("added").over(upto))
 
 
-def gathered_rows(incoming: DataFrame, run: dict, history_keys: DataFrame, high_water) -> DataFrame:
-    """The new rows one incremental run gathers, before the check for missing identifiers.
+@dataclass(frozen=True)
+class Gathered:
+    """What one run gathers, before the check for missing identifiers.
 
-    ``incoming`` holds the run's kept records with parsed periods. New rows
-    before the early-stop page (when the run stops early) are capped in arrival
-    order. The candidates are cached: the early-stop search and the caller's
-    write both read them.
+    ``last_page`` is the offset of the last page that the run has to request
+    (None if it has no page), ``last_status`` how that page was landed.
     """
-    fresh = new_rows(incoming, history_keys).persist()
-    if run["early_stop"]:
-        stop = first_stop_offset(incoming, fresh, high_water)
-        if stop is not None:
-            fresh = fresh.where(F.col("page_offset") < stop)
-    if run["max_records"] and run["max_records"] > 0:
-        fresh = rank_in_arrival(fresh).where(F.col("rank") <= run["max_records"]).drop("rank")
-    return fresh
-
-
-def incremental_additions(incoming: DataFrame, run: dict, history_keys: DataFrame, high_water) -> DataFrame:
-    """The rows one incremental run adds, before numbering the batch: gathered rows with both identifiers."""
-    fresh = gathered_rows(incoming, run, history_keys, high_water)
-    return fresh.where(F.col("facility").isNotNull() & F.col("generator").isNotNull())
-
-
-def incremental_new_rows(feed: Feed, run: dict, history: DataFrame) -> DataFrame:
-    """The rows one incremental run adds to ``history`` (normalized)."""
-    return incremental_additions(
-        feed.incoming(), run, H.history_key_set(history), high_water_value(history)
-    )
 
+    rows: DataFrame
+    last_page: int | None
+    last_status: str | None
 
-def merged_history(history: DataFrame, additions: DataFrame, batch: int) -> DataFrame:
-    """History followed by the new rows, one row per key (the latest arrival)."""
-    new = additions.select(
-        *[c for c in RAW_COLUMNS if c not in ("batch", "seq")], F.lit(batch).cast("long").alias("batch"), "seq"
-    )
-    stacked = history.unionByName(new, allowMissingColumns=True)
-    return H.keep_latest(stacked).select(*RAW_COLUMNS)
+
+def gather(feed: Feed, run: dict, history_keys: DataFrame | None, high_water, path: str) -> Gathered:
+    """The rows that one run takes from its feed, and the page at which its paging can end.
+
+    ``feed`` holds the run's pages alone. Without ``history_keys`` it is a full run: every record counts.
+    Otherwise only new rows do (:func:`new_rows`), and with ``early_stop`` paging ends at the
+    first page that is entirely old. ``max_records`` ends it where the rows reach that number, and
+    cuts the rest. New rows are stored once under ``path``, since counting and taking them both need them.
+    """
+    pages = feed.kept_pages
+    ends = F.col("is_stop")
+    if history_keys is None:
+        rows = feed.kept
+        numbered = numbered_pages(pages, None)
+    else:
+        incoming = feed.incoming()
+        new_rows(incoming, history_keys).write.parquet(path)
+        rows = incoming.sparkSession.read.parquet(path)
+        numbered = numbered_pages(pages, rows, incoming)
+        if run["early_stop"] and high_water is not None:
+            ends = ends | (F.coalesce(F.col("newest") <= F.lit(high_water), F.lit(False)) & (F.col("added") == 0))
+    most = run["max_records"] if run["max_records"] and run["max_records"] > 0 else None
+    if most:
+        ends = ends | (F.col("so_far") >= most)
+    # The first page that ends the paging, else the last of all.
+    rank = F.struct(~ends, F.when(ends, F.col("page_offset")).otherwise(-F.col("page_offset")))
+    last = numbered.agg(F.min_by(F.struct("page_offset", "status", "so_far", "added"), rank).alias("last")).first()["last"]
+    if last is None:
+        return Gathered(rows, None, None)
+    rows = rows.where(F.col("page_offset") <= last.page_offset)
+    if most and last.so_far > most:  # the last page holds more than the run may take
+        take = most - (last.so_far - last.added)
+        here = F.col("page_offset") == last.page_offset
+        cut = rows.where(here).orderBy("pos").limit(int(take))
+        rows = rows.where(~here).unionByName(cut)
+    return Gathered(rows, last.page_offset, last.status)
+
+
+def as_batch(rows: DataFrame, batch: int) -> DataFrame:
+    """Complete rows as one load of the raw table."""
+    loaded = FD.drop_incomplete(rows).withColumn("batch", F.lit(batch).cast("long"))
+    return loaded.select(*RAW_COLUMNS)
 
 
 def next_batch(history: DataFrame) -> int:
@@ -210,6 +217,21 @@ def next_batch(history: DataFrame) -> int:
     return int(top or 0) + 1
 
 
+def unique_history(spark: SparkSession, history: DataFrame) -> str:
+    """The folder that holds ``history`` normalized and with one row per key.
+
+    It is written once for each state of the history's files, so later runs only read it.
+    """
+    name = fingerprint(history) if history.inputFiles() else uuid.uuid4().hex
+    store = TableVersions(spark, f"{work_root(spark)}/unique-history/{code_version()}/{name}")
+    version = store.current()
+    if version:
+        return version.parts[0]
+    obs = M.normalize_observations(history)
+    missing = [F.lit(None).cast("string").alias("outageType")] if "outageType" not in obs.columns else []
+    return store.write(H.keep_latest(obs.select("*", *missing)).select(*RAW_COLUMNS))
+
+
 def ingest_counts(feed: Feed) -> DataFrame:
     """Per run: kept pages, records collected (after cutoff and cap), dropped, kept, failing."""
     pages = feed.kept_pages.groupBy("run_id").agg(F.count(F.lit(1)).cast("long").alias("pages"))
@@ -235,15 +257,21 @@ def ingest_counts(feed: Feed) -> DataFrame:
     )
 
 
-@dataclass
+@dataclass(frozen=True)
 class ExtractResult:
-    """Outcome of an extract job."""
+    """Outcome of an extract job: what it wrote (None if nothing), the table after it, and its counts."""
 
     run_id: int
     mode: str
     written: str | None
     table: DataFrame | None
-    counts: dict = field(default_factory=dict)
+    counts: dict[str, int]
+
+
+def _reported(feed: Feed) -> dict[str, int]:
+    """The counts that are kept with the version that a run writes."""
+    row = ingest_counts(feed).first().asDict()
+    return {k: int(row[k]) for k in ("run_id", "pages", "collected", "dropped", "kept")}
 
 
 def run_full_extract(
@@ -255,11 +283,10 @@ def run_full_extract(
     """
     one = feed.for_run(run_id)
     require_run_ok(one, run_id, allow_partial)
-    counts = ingest_counts(one).first().asDict()
-    rows = full_extract_rows(one)
-    if rows.isEmpty():
+    counts = _reported(one)
+    if not counts["kept"]:
         return ExtractResult(run_id, "full", None, raw.read(), counts)
-    path = raw.write(rows, note=f"full extract of run {run_id}")
+    path = raw.write(full_extract_rows(one), f"full extract of run {run_id}", counts)
     return ExtractResult(run_id, "full", path, spark.read.parquet(path), counts)
 
 
@@ -271,22 +298,26 @@ def run_incremental_extract(
     history: DataFrame | None,
     allow_partial: bool = False,
 ) -> ExtractResult:
-    """Merge one run's unseen keys into the history and write the result as a new version.
+    """Add one run's unseen keys to the history, as a new version that shares the old one's files.
 
-    Missing or key-less history turns the run into a full extract. Without new
-    rows nothing is written and the deduplicated history is the result.
+    Missing or key-less history turns the run into a full extract. Only the new rows are
+    written; their keys are new, so the version is the plain union of both. Without new
+    rows nothing is written and the history, one row per key, is the result.
     """
     if history is None or any(c not in history.columns for c in M.KEY):
         return run_full_extract(spark, feed, run_id, raw, allow_partial)
     one = feed.for_run(run_id)
     require_run_ok(one, run_id, allow_partial)
+    base = unique_history(spark, history)
+    stored = spark.read.parquet(base)
+    newest, batch = stored.agg(F.max("period"), F.max("batch")).first()
     run = one.runs.first().asDict()
-    hist = M.normalize_observations(history)
-    additions = incremental_new_rows(one, run, hist)
-    counts = ingest_counts(one).first().asDict()
-    counts["new"] = additions.select(*KEY).distinct().count()
-    if counts["new"] == 0:
-        return ExtractResult(run_id, "incremental", None, H.keep_latest(hist), counts)
-    merged = merged_history(hist, additions, next_batch(hist))
-    path = raw.write(merged, note=f"incremental extract of run {run_id}")
-    return ExtractResult(run_id, "incremental", path, spark.read.parquet(path), counts)
+    found = gather(one, run, stored.where("period is not null").select(*KEY), newest, fresh_path(spark, "new-rows"))
+    part, seen = raw.new_part(), Observation()
+    new = H.keep_latest(as_batch(found.rows, int(batch or 0) + 1))
+    new.observe(seen, F.count(F.lit(1)).alias("new")).write.parquet(part)
+    counts = _reported(one) | {"new": seen.get["new"]}
+    if not counts["new"]:
+        return ExtractResult(run_id, "incremental", None, stored, counts)
+    raw.publish([base, part], f"incremental extract of run {run_id}", counts)
+    return ExtractResult(run_id, "incremental", part, spark.read.parquet(base, part), counts)

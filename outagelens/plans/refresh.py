@@ -43,7 +43,7 @@ def refresh_job(
             result = run_incremental_extract(spark, feed, run_id, raw_store, current_raw, allow_partial)
     except FeedFailedError:
         return report("failed")
-    raw = spark.read.parquet(result.written) if result.written else current_raw
+    raw = result.table if result.written else current_raw
     raw_rows = raw.count()
     try:
         counts = build_snapshot(spark, raw, models, source=result.written or "")

@@ -1,15 +1,15 @@
-"""Rebuild the raw table from nothing by applying every logged run in order.
+"""Apply logged extract runs in order, each to the raw table that the runs before it left.
 
-Each run works in its own mode on the table that the runs before it left. The
-runs depend on each other, so they are applied one after another; each is a
-distributed job, and the table after it is stored as a version of its own.
+The runs depend on each other, so they are applied one after another; each is a
+distributed job that writes only the rows it adds. The table after a run is a
+version that shares the folders of the versions before it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from outagelens.config import fresh_path
@@ -20,7 +20,7 @@ from outagelens.sources import feed as FD
 from outagelens.sources.snapshots import TableVersions
 
 REPORT_SCHEMA = (
-    "run_id long, mode string, status string, collected long, dropped long, valid long, table_rows long, why string"
+    "run_id long, mode string, status string, collected long, dropped long, valid long, table_rows long, why string, last_page long"
 )
 
 
@@ -32,42 +32,86 @@ class Replay:
     report: DataFrame
 
 
-def apply_runs(spark: SparkSession, feed: X.Feed) -> Replay:
+@dataclass
+class _Table:
+    """The raw table between two runs: its folders, rows, and the newest day among them."""
+
+    parts: list[str]
+    rows: int
+    newest: object
+    unique: bool = False  # normalized, with one row per key
+    merged: _Table | None = None  # the same rows made unique, once an incremental run needed them
+
+
+def apply_runs(spark: SparkSession, feed: X.Feed, stop_paging: bool = False) -> Replay:
     """Apply the feed's runs in order of ``run_id``, starting without a table.
 
     A full run replaces the table; an incremental one adds unseen keys, or works
     as a full run while there is no table. A run that fails, or that has no
     complete row, leaves the table as it was; ``why`` keeps a failure's reason.
+
+    A run fails on a denied page or a failed last page. With ``stop_paging`` it requests no
+    page after the one that settles its rows (``last_page``), so what comes later can't fail it.
     """
     root = fresh_path(spark, "replayed-runs")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
-
     versions = TableVersions(spark, f"{root}/raw")
-    feed = X.Feed.from_landed(stored(feed.landed, "landed"), feed.runs)
+    feed = feed.stored(f"{root}/landed")
     failed = {r["run_id"]: r["why"] for r in feed.failures().where("failed").collect()}  # one row per run
-    table, rows, batch, report = None, 0, 0, []
+    table, batch, report = None, 0, []
+
+    def write(rows: DataFrame) -> tuple[str, int, object]:
+        part, seen = versions.new_part(), Observation()
+        rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("period").alias("newest")).write.parquet(part)
+        return part, seen.get["rows"], seen.get["newest"]
+
     for run in feed.runs.orderBy("run_id").collect():
         run_id, mode = run["run_id"], "full" if table is None else run["mode"]
-        if run_id in failed:
-            report.append((run_id, mode, "failed", None, None, None, rows, failed[run_id]))
+        if run_id in failed and not stop_paging:
+            report.append((run_id, mode, "failed", None, None, None, table.rows if table else 0, failed[run_id], None))
+            continue
+        merged = table if table is None or table.unique else table.merged
+        if mode == "incremental" and merged is None:  # a full run left the table as received
+            received = M.normalize_observations(spark.read.parquet(*table.parts))
+            part, rows, newest = write(H.keep_latest(received))
+            merged = table.merged = _Table([part], rows, newest, unique=True)
+        keys = None if mode == "full" else spark.read.parquet(*merged.parts).where("period is not null").select(*X.KEY)
+        found = X.gather(feed.for_run(run_id), run.asDict(), keys, merged.newest if keys else None, f"{root}/new-rows/{run_id}")
+        if found.last_status in ("denied", "failed"):
+            report.append((run_id, mode, "failed", None, None, None, table.rows if table else 0, failed[run_id], found.last_page))
             continue
-        one = feed.for_run(run_id)
-        if mode == "full":
-            gathered = one.capped()
-        else:
-            history = M.normalize_observations(table)
-            gathered = X.gathered_rows(one.incoming(), run.asDict(), H.history_key_set(history), X.high_water_value(history))
-        gathered = stored(gathered.select(*[c for c in X.RAW_COLUMNS if c != "batch"]), f"gathered/{run_id}")
-        collected, dropped = gathered.agg(F.count(F.lit(1)), F.count_if(~FD.complete(gathered))).first()
+        collected, valid = found.rows.agg(F.count("*"), F.count_if(FD.complete(found.rows))).first()
         status = "unchanged"
-        if collected > dropped:
+        if valid:
             status, batch = "written", batch + 1
-            valid = FD.drop_incomplete(gathered).withColumn("batch", F.lit(batch).cast("long"))
-            new = valid.select(*X.RAW_COLUMNS) if mode == "full" else X.merged_history(history, valid, batch)
-            table = spark.read.parquet(versions.write(new, note=f"{mode} extract of run {run_id}"))
-            rows = table.count()
-        report.append((run_id, mode, status, collected, dropped, collected - dropped, rows, None))
-    return Replay(table, stored(spark.createDataFrame(report, REPORT_SCHEMA), "report"))
+            new = X.as_batch(found.rows, batch)
+            part, rows, newest = write(new if mode == "full" else H.keep_latest(new))
+            if mode == "full":
+                table = _Table([part], rows, newest)
+            else:
+                newest = max((d for d in (newest, merged.newest) if d is not None), default=None)
+                table = _Table([*merged.parts, part], merged.rows + rows, newest, unique=True)
+            versions.publish(table.parts, f"{mode} extract of run {run_id}", {"collected": collected, "dropped": collected - valid, "kept": valid})
+        report.append((run_id, mode, status, collected, collected - valid, valid, table.rows if table else 0, None, found.last_page))
+    path = f"{root}/report"
+    spark.createDataFrame(report, REPORT_SCHEMA).write.parquet(path)
+    return Replay(versions.read(), spark.read.parquet(path))
+
+
+def requests_sent(feed: X.Feed, report: DataFrame) -> DataFrame:
+    """Every request of the runs in ``report``: its logged attempt, and the seconds paused after it.
+
+    Pages up to a run's last one are requested, each until an attempt decides its outcome. Only
+    a network error before the last allowed attempt is followed by a pause. Nothing but ids
+    and offsets is returned, so no credential can be.
+    """
+    runs = feed.runs.select("run_id", "max_retries", "retry_delay_s").join(report.select("run_id", "last_page"), "run_id")
+    decided = feed.landed.select("run_id", "page_offset", "status", "attempts")
+    sent = (
+        feed.responses.select("response_id", "run_id", "page_offset", "attempt", "http_status")
+        .join(runs, "run_id")
+        .where((F.col("page_offset") <= F.col("last_page")) & (F.col("attempt") <= F.col("max_retries")))
+        .join(decided, ["run_id", "page_offset"])
+        .where((F.col("status") == "failed") | (F.col("attempt") <= F.col("attempts")))
+    )
+    pause = F.when(F.col("http_status").isNull() & (F.col("attempt") < F.col("max_retries")), F.col("retry_delay_s") * F.pow(F.lit(2), F.col("attempt") - 1))
+    return sent.select("response_id", "run_id", "page_offset", "attempt", F.coalesce(pause, F.lit(0)).cast("long").alias("wait_s"))

@@ -11,11 +11,10 @@ or short; later pages are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outagelens.functions import parse_period
-from outagelens.operators.sequencing import running_total
 
 RECORD_FIELDS = (
     ("period", "string"),
@@ -27,9 +26,9 @@ RECORD_FIELDS = (
     ("percentOutage", "double"),
     ("outageType", "string"),
 )
-RECORD_SCHEMA = "struct<" + ", ".join(f"{n}: {t}" for n, t in RECORD_FIELDS) + ">"
-# Text fields read as strings keep a JSON number as its digits (8 -> '8').
-BODY_SCHEMA = f"array<struct<response: struct<data: array<{RECORD_SCHEMA}>>>>"
+# Fields read as strings keep a JSON number as its digits (8 -> '8'), and measures sent as text aren't lost.
+RECORD_SCHEMA = "struct<" + ", ".join(f"{n}: string" for n, _ in RECORD_FIELDS) + ">"
+BODY_SCHEMA = f"struct<page: struct<response: struct<data: array<{RECORD_SCHEMA}>>>, end: long>"
 RECORD_COLUMNS = ("run_id", "page_offset", "pos", "seq") + tuple(n for n, _ in RECORD_FIELDS)
 STOP_REASONS = ("denied", "failed", "unreadable", "empty", "short")
 
@@ -78,11 +77,13 @@ def land_pages(responses: DataFrame, runs: DataFrame) -> DataFrame:
 def parse_bodies(landed: DataFrame) -> DataFrame:
     """Landed pages with ``data``: the parsed ``response.data`` list, null when unreadable.
 
-    A body is read as the only element of a list, so that text after its end makes it unreadable.
+    A body is read as a field with its own hash in another one after it. Text after the body's end
+    breaks the whole, so the hash isn't found there, and the page is unreadable.
     """
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), BODY_SCHEMA)
-    one = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
-    return landed.withColumn("data", one.getField("response").getField("data"))
+    end = F.xxhash64("body")
+    parsed = F.from_json(F.concat(F.lit('{"page": '), "body", F.lit(', "end": '), end.cast("string"), F.lit("}")), BODY_SCHEMA)
+    data = parsed.getField("page").getField("response").getField("data")
+    return landed.withColumn("data", F.when(parsed.getField("end") == end, data))
 
 
 def unnest_records(parsed: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def unnest_records(parsed: DataFrame) -> DataFrame:
         "page_offset",
         F.col("pos").cast("long").alias("pos"),
         (F.col("page_offset") + F.col("pos")).cast("long").alias("seq"),
-        *[F.col(f"rec.{n}").alias(n) for n, _ in RECORD_FIELDS],
+        *[F.col(f"rec.{n}").try_cast(t).alias(n) for n, t in RECORD_FIELDS],
     )
 
 
@@ -137,17 +138,11 @@ def kept_records(records: DataFrame, kept_pages: DataFrame) -> DataFrame:
 def arrival_ranks(records: DataFrame, kept_pages: DataFrame) -> DataFrame:
     """Kept records with ``rank``: 1-based arrival position within the run.
 
-    The rank is the number of records on earlier kept pages (a running total
-    over the page table, not over records) plus the position in the page.
+    The rank is the number of records on earlier kept pages (summed over the page
+    table, one row per page) plus the position in the page.
     """
-    before = running_total(
-        kept_pages.select("run_id", "page_offset", "records"),
-        "records",
-        ["page_offset"],
-        partition_by=["run_id"],
-        out="__before",
-        inclusive=False,
-    ).select("run_id", "page_offset", "__before")
+    earlier = Window.partitionBy("run_id").orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
+    before = kept_pages.select("run_id", "page_offset", F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("__before"))
     return (
         records.join(before, ["run_id", "page_offset"])
         .withColumn("rank", (F.col("__before") + F.col("pos") + 1).cast("long"))

@@ -14,6 +14,8 @@ import os
 import shutil
 import time
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,27 +81,48 @@ def discard_folder(path: str) -> None:
         shutil.rmtree(local, ignore_errors=True)
 
 
+@dataclass(frozen=True)
+class Version:
+    """One version of a table: the folders that hold its rows, and what was noted when it was written."""
+
+    version: int
+    parts: tuple[str, ...]
+    note: str
+    counts: dict[str, int]
+
+
 class TableVersions:
     """A table kept as immutable versions plus a manifest naming the current one.
 
-    Writing never touches the version being read, so a job may read the
-    current version and write the next one in the same plan.
+    A version is a list of folders. It can share them with earlier versions, so
+    adding rows writes only those rows. Writing never touches what a reader
+    reads, so a job may read the current version and write the next one in the
+    same plan.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, note: str = "") -> str:
-        path = f"{self.root}/versions/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    def new_part(self) -> str:
+        """An unused folder; what is written there belongs to no version until it is published."""
+        return f"{self.root}/parts/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+    def publish(self, parts: Sequence[str], note: str = "", counts: dict[str, int] | None = None) -> None:
+        """Make the rows of these folders the current version (one appended manifest row)."""
+        row = [(time.time_ns(), list(parts), note, counts or {})]
+        schema = "version long, parts array<string>, note string, counts map<string, long>"
+        self.spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+
+    def write(self, df: DataFrame, note: str = "", counts: dict[str, int] | None = None) -> str:
+        """Write ``df`` as a version of its own; the folder that holds it."""
+        path = self.new_part()
         df.write.parquet(path)
-        row = [(time.time_ns(), path, note)]
-        self.spark.createDataFrame(row, "version long, path string, note string").coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.root}/manifest")
+        self.publish([path], note, counts)
         return path
 
-    def current_path(self) -> str | None:
+    def current(self) -> Version | None:
+        """The newest version, or None when nothing was written."""
         if not path_exists(self.spark, f"{self.root}/manifest"):
             return None
         try:
@@ -107,8 +130,8 @@ class TableVersions:
         except AnalysisException:
             return None
         rows = manifest.orderBy(F.desc("version")).limit(1).collect()
-        return rows[0]["path"] if rows else None
+        return Version(rows[0].version, tuple(rows[0].parts), rows[0].note, dict(rows[0].counts)) if rows else None
 
     def read(self) -> DataFrame | None:
-        path = self.current_path()
-        return self.spark.read.parquet(path) if path else None
+        version = self.current()
+        return self.spark.read.parquet(*version.parts) if version else None

@@ -1,18 +1,23 @@
 """Insert-only merging of extract runs as a restartable Structured Stream.
 
-Logged fetch attempts arrive as files partitioned by ``run_id``. Each
-micro-batch applies the runs it contains in ascending order, each as an
-incremental extract against the history left by the runs before it.
+Logged fetch attempts arrive as files partitioned by ``run_id``. Runs are
+applied in ascending order, each as an incremental extract against the history
+left by the runs before it.
 
 State lives in files, not in Spark's state store:
 
 * ``history/base`` - the starting history, one row per key;
-* ``history/parts/run_id=<r>`` - the rows run ``r`` added. They never share a
-  key with earlier history (only unseen keys are added), so the current
-  history is simply the union of the base and the parts;
-* ``ledger`` - one row per applied run: status, reason, rows added, history
-  size. A run already in the ledger is skipped, so a replayed micro-batch
-  after a restart changes nothing.
+* ``history/parts`` - the rows each run added. They never share a key with
+  earlier history (only unseen keys are added), so the current history is
+  simply the union of the base and the parts that the ledger names;
+* ``ledger`` - one row each time a run was applied: the attempts it was applied
+  from, its outcome and counts, and the history after it.
+
+A run can be logged bit by bit. When attempts of a run arrive after it was
+applied, that run and all later ones are applied again, because each of them
+builds on the history before it. So the history is the same however the log was
+cut into batches. A batch that brings nothing new, such as one replayed after a
+restart, changes nothing.
 
 There is no watermark: a late row of any age is accepted if its key is new.
 """
@@ -26,16 +31,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from outagelens.config import code_version, path_exists, work_root
+from outagelens.config import code_version, fresh_path, path_exists, work_root
 from outagelens.plans import history as H
 from outagelens.plans import model as M
 from outagelens.plans.build import fingerprint
-from outagelens.plans.extract import RAW_COLUMNS, Feed, incremental_additions
+from outagelens.plans.extract import RAW_COLUMNS, Feed, as_batch, gather, ingest_counts
 from outagelens.sources.tables import read_table, table_path
 
 LEDGER_SCHEMA = (
-    "run_id long, status string, reason string, new_rows long, history_rows long, part string, "
-    "top_batch long, newest date"
+    "step long, run_id long, seen long, status string, reason string, pages long, collected long, dropped long, kept long, "
+    "new_rows long, history_rows long, part string, top_batch long, newest date"
 )
 
 
@@ -59,23 +64,25 @@ class HistoryStream:
 
     # -- state ---------------------------------------------------------
     def ledger(self) -> DataFrame:
+        """The valid rows, one per applied run: those that no earlier run was applied after."""
         if not path_exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         try:
-            return self.spark.read.parquet(self.ledger_path)
+            every = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
         except AnalysisException:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        # One row per applied run: a small table.
+        upto = Window.orderBy("run_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return every.withColumn("__last", F.max("step").over(upto)).where("step = __last").drop("__last")
 
     def history(self) -> DataFrame:
         """Base history plus the parts of every applied run."""
-        hist = self.spark.read.parquet(self.base)
+        return self._stored([r["part"] for r in self.ledger().where("part is not null").select("part").collect()])
+
+    def _stored(self, parts: list[str]) -> DataFrame:
         # Only parts the ledger lists: a part written by a run that did not
-        # reach the ledger (a crash in between) is rewritten on replay.
-        applied = [r["run_id"] for r in self.ledger().where(F.col("part").isNotNull()).select("run_id").collect()]
-        if applied:
-            parts = self.spark.read.parquet(self.parts).where(F.col("run_id").isin(applied)).drop("run_id")
-            hist = hist.unionByName(parts, allowMissingColumns=True)
-        return hist.select(*RAW_COLUMNS)
+        # reach the ledger (a crash in between) is written anew on replay.
+        return self.spark.read.parquet(self.base, *parts).select(*RAW_COLUMNS)
 
     def start_from(self, raw: DataFrame) -> None:
         """Write the starting history (deduplicated) unless the stream already has one."""
@@ -103,70 +110,33 @@ class HistoryStream:
         self.stage(responses)
 
     # -- one run -------------------------------------------------------
-    def _state(self) -> dict:
-        """History size, top batch and newest day after the last applied run."""
-        # The history only grows, so the last applied run has the largest size.
-        last = self.ledger().orderBy(F.desc("history_rows"), F.desc("top_batch")).limit(1).collect()
-        if last:
-            row = last[0]
-            return {"rows": row["history_rows"], "batch": row["top_batch"], "newest": row["newest"]}
+    def _start(self) -> dict:
+        """Size, newest batch and newest day of the starting history."""
         base = self.spark.read.parquet(self.base)
-        agg = base.agg(F.count(F.lit(1)).alias("n"), F.max("batch").alias("b"), F.max("period").alias("p")).first()
-        return {"rows": agg["n"], "batch": agg["b"] or 0, "newest": agg["p"]}
+        n, batch, newest = base.agg(F.count(F.lit(1)), F.max("batch"), F.max("period")).first()
+        return {"history_rows": n, "top_batch": batch or 0, "newest": newest}
 
-    def _base_keys(self) -> DataFrame:
-        """Keys of the starting history, hash-partitioned on the key and cached.
+    def apply_run(self, feed: Feed, run: dict, entry: dict, before: dict, parts: list[str]) -> dict:
+        """Apply one run to the history that ``before`` and ``parts`` describe; its ledger row, now appended.
 
-        Every run anti-joins its incoming rows against them; keeping them
-        partitioned means only the (small) incoming side is shuffled per run.
+        ``feed`` holds all that is logged of the run so far, ``entry`` the fields already known.
         """
-        if getattr(self, "_keys", None) is None:
-            base = self.spark.read.parquet(self.base)
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-            self._keys = H.history_key_set(base).repartition(n, *M.KEY).persist()
-        return self._keys
-
-    def _history_keys(self, applied: list[int]) -> DataFrame:
-        keys = self._base_keys()
-        if applied:
-            added = self.spark.read.parquet(self.parts).where(F.col("run_id").isin(applied)).select(*M.KEY)
-            keys = keys.unionByName(added)
-        return keys
-
-    def apply_run(self, incoming: DataFrame, failed: bool, run: dict, state: dict) -> None:
-        """Apply one run to the history and append its ledger row; update ``state``."""
-        run_id = run["run_id"]
-        status, reason, added, part = "ok", None, 0, None
-        if failed:
-            status, reason = "failed", "denied page or failed stop page"
-        else:
-            additions = incremental_additions(
-                incoming, run, self._history_keys(state["applied"]), state["newest"]
-            )
-            new = H.keep_latest(
-                additions.select(
-                    *[c for c in RAW_COLUMNS if c not in ("batch", "seq")],
-                    F.lit(state["batch"] + 1).cast("long").alias("batch"),
-                    "seq",
-                )
-            ).select(*RAW_COLUMNS)
-            path = f"{self.parts}/run_id={run_id}"
+        entry = entry | {k: before[k] for k in ("history_rows", "top_batch", "newest")} | {"new_rows": 0, "part": None}
+        if entry["status"] == "ok":
+            keys = self._stored(parts).where("period is not null").select(*M.KEY)
+            found = gather(feed, run, keys, before["newest"], fresh_path(self.spark, "new-rows"))
+            part = f"{self.parts}/{run['run_id']}-{entry['step']}"
             # Size and newest day of the part, measured while it is written.
-            written = Observation(f"part_{run_id}")
-            new.observe(written, F.count(F.lit(1)).alias("n"), F.max("period").alias("p")).write.mode(
-                "overwrite"
-            ).parquet(path)
-            summary = written.get
-            added = summary["n"]
-            if added:
-                part = path
-                state["batch"] += 1
-                state["applied"].append(run_id)
-                if state["newest"] is None or (summary["p"] is not None and summary["p"] > state["newest"]):
-                    state["newest"] = summary["p"]
-        state["rows"] += added
-        row = [(run_id, status, reason, added, state["rows"], part, state["batch"], state["newest"])]
+            seen = Observation()
+            new = H.keep_latest(as_batch(found.rows, before["top_batch"] + 1))
+            new.observe(seen, F.count(F.lit(1)).alias("n"), F.max("period").alias("p")).write.mode("overwrite").parquet(part)
+            if seen.get["n"]:
+                days = [d for d in (before["newest"], seen.get["p"]) if d is not None]
+                entry |= {"part": part, "new_rows": seen.get["n"], "newest": max(days)}
+                entry |= {"history_rows": before["history_rows"] + seen.get["n"], "top_batch": before["top_batch"] + 1}
+        row = [tuple(entry[c.split()[0]] for c in LEDGER_SCHEMA.split(", "))]
         self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        return entry
 
     # -- the stream ----------------------------------------------------
     def run(self, runs: DataFrame, schema: str) -> None:
@@ -174,25 +144,29 @@ class HistoryStream:
         settings = {r["run_id"]: r.asDict() for r in runs.collect()}
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            ledger = self.ledger().select("run_id", "part").collect()
-            done = {r["run_id"] for r in ledger}
-            state = self._state()
-            state["applied"] = sorted(r["run_id"] for r in ledger if r["part"] is not None)
-            batch = batch.persist()
-            try:
-                feed = Feed(batch, runs)
-                # Land and parse this batch's pages once for all its runs.
-                incoming = feed.incoming().persist()
-                failures = {r["run_id"]: bool(r["failed"]) for r in feed.failures().collect()}
-                for run_id in sorted(failures):
-                    if run_id in settings and run_id not in done:
-                        self.apply_run(
-                            incoming.where(F.col("run_id") == run_id), failures[run_id], settings[run_id], state
-                        )
-                        done.add(run_id)
-                incoming.unpersist()
-            finally:
-                batch.unpersist()
+            logged = self.spark.read.schema(schema).parquet(self.input)
+            ledger = {r["run_id"]: r.asDict() for r in self.ledger().collect()}
+            # What is logged of each run by now, as one number. Attempts can be staged twice.
+            now = logged.select("run_id", "response_id").distinct().groupBy("run_id").agg(F.bit_xor(F.xxhash64("response_id")).alias("seen"))
+            seen = {r["run_id"]: r["seen"] for r in now.collect() if r["run_id"] in settings}
+            changed = [r for r in seen if r not in ledger or ledger[r]["seen"] != seen[r]]
+            if not changed:
+                return
+            first = min(changed)
+            again = sorted(r for r in seen if r >= first)
+            kept = [ledger[r] for r in sorted(ledger) if r < first]
+            before = kept[-1] if kept else self._start()
+            parts = [e["part"] for e in kept if e["part"]]
+            step = max([0, *(e["step"] for e in ledger.values())]) + 1
+            feed = Feed(logged.where(F.col("run_id").isin(again)), runs.where(F.col("run_id").isin(again))).stored(fresh_path(self.spark, "landed"))
+            why = {r["run_id"]: r["why"] for r in feed.failures().where("failed").collect()}
+            counts = {r["run_id"]: r.asDict() for r in ingest_counts(feed).collect()}
+            for run_id in again:
+                entry = {k: counts[run_id][k] for k in ("run_id", "pages", "collected", "dropped", "kept")}
+                entry |= {"step": step, "seen": seen[run_id]}
+                entry |= {"status": "failed" if run_id in why else "ok", "reason": why.get(run_id)}
+                before = self.apply_run(feed.for_run(run_id), settings[run_id], entry, before, parts)
+                parts += [before["part"]] if before["part"] else []
 
         query = (
             self.spark.readStream.schema(schema)
@@ -204,6 +178,10 @@ class HistoryStream:
         )
         query.awaitTermination()
 
+    def report(self) -> DataFrame:
+        """Per applied run: its outcome with the reason of a failure, and what it counted."""
+        return self.ledger().select("run_id", "status", "reason", "pages", "collected", "dropped", "kept", "new_rows", "history_rows")
+
     def batch_counts(self, runs: DataFrame) -> DataFrame:
         """One row per run: status, rows added, history size after it.
 

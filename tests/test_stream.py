@@ -63,3 +63,26 @@ def test_runs_logged_later_are_applied_by_the_next_call(spark, scratch):
     late = run_history_stream(spark, folder)
     assert late.history.where("facility = 'C'").count() == 1
     assert [r.history_rows for r in late.batches.orderBy("run_id").collect()] == [3, 3, 4]
+
+
+def test_a_run_logged_in_two_parts_gives_the_same_history(spark, scratch):
+    folder = _feed(spark, scratch)
+    once = run_history_stream(spark, folder, root=f"{scratch}/once")
+    stream = HistoryStream(spark, f"{scratch}/parts")
+    runs = spark.read.parquet(f"{folder}/extract_runs.parquet")
+    responses = spark.read.parquet(f"{folder}/feed_responses.parquet")
+    late = (F.col("run_id") == 1) & (F.col("page_offset") == 2)
+    stream.start_from(spark.read.parquet(f"{folder}/outage_obs.parquet"))
+    stream.stage(responses.where(~late))
+    stream.run(runs, RESPONSE_SCHEMA)
+    assert stream.history().where("facility = 'B'").count() == 1
+    stream.stage(responses.where(late))  # run 1 is opened again, and the later runs follow
+    stream.run(runs, RESPONSE_SCHEMA)
+    assert frame_rows(stream.history()) == frame_rows(once.history)
+    assert frame_rows(stream.batch_counts(runs)) == frame_rows(once.batches)
+    report = [tuple(r) for r in stream.report().orderBy("run_id").collect()]
+    assert report == [
+        (1, "ok", None, 2, 3, 0, 3, 2, 3),
+        (2, "failed", "denied page", 2, 2, 0, 2, 0, 3),
+        (3, "ok", None, 1, 1, 0, 1, 1, 4),
+    ]
