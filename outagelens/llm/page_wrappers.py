@@ -30,13 +30,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Words in a class, id or role that mark menus, adverts, notices, comments and the like.
+#: What a class, id or role names where it marks menus, adverts, notices, comments and the like.
 MARKED = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies dialog disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices overlay pager "
     "pagination popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
-#: Texts that stay the same on so many different pages of a host are template text, inside articles as well.
+#: Words after such a name that only say how the element looks or where it is.
+HOLDERS = frozenset("area bar block body bottom box button buttons container content group icons inner item items left link links list outer panel right section top wrap wrapper".split())
+#: Words before such a name that say what the element has or lacks, not what it is.
+DESCRIBED = frozenset("has hide no non not with without".split())
+#: Texts that stay the same on all pages of a host, and on so many different ones at least, are template text, inside articles as well.
 TEMPLATE_PAGES = 5
 
 #: Wrappers of one host are merged in so many tasks before the last one.
@@ -45,10 +49,10 @@ SHARES = 64
 #: The text of elements nested deeper than this belongs to the element at this depth.
 DEEPEST = 150
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.S)
 _END = {tag: re.compile(rf"</{tag}\s*>|\Z", re.I) for tag in RAW}
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
-_WORDS = re.compile(r"[a-z]+")
+_NOT_LETTERS = re.compile(r"[^a-z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.I)
 
 # A node is [label, text or None, children]; the label is the tag with its marks, or "#" for text.
@@ -64,7 +68,7 @@ def _label(tag: str, attributes: str) -> str:
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and _HIDDEN.search(value):
             off = "!"
         elif key in ("class", "id", "role", "itemprop"):
-            names += _WORDS.findall(value)
+            names += [n for n in (_NOT_LETTERS.sub("-", x).strip("-") for x in value.split()) if n]
     return off + ".".join([tag, *dict.fromkeys(names)])
 
 
@@ -125,13 +129,21 @@ def parse(page: str) -> list:
             opened[tag] = opened.get(tag, 0) + 1
 
 
+def _named(mark: str) -> str:
+    """What a class or id such as ``comment-list`` names, or nothing if it only describes, as ``no-sidebar`` does."""
+    words = mark.split("-")
+    while len(words) > 1 and words[-1] in HOLDERS:
+        words.pop()
+    return "" if DESCRIBED.intersection(words[:-1]) else words[-1]
+
+
 @lru_cache(maxsize=10_000)
 def _dropped(label: str, inside: bool) -> bool:
     """Whether an element is no article text by its name or marks; headers inside an article hold its title."""
     tag, *marks = label.split(".")
     if label[0] == "!" or tag in DROPPED or tag == "header" and not inside:
         return True
-    return tag not in ("html", "body", "article", "main") and any(w in MARKED or w == "header" and not inside for w in marks)
+    return tag not in ("html", "body", "article", "main") and any(w in MARKED or w == "header" and not inside for w in map(_named, marks))
 
 
 @lru_cache(maxsize=10_000)
@@ -256,13 +268,15 @@ def article_rule(wrapper: list) -> dict:
         node, path = best, [*path, best[0]]
     template: list[int] = []
 
-    def constant(n: list) -> None:
-        if len(n[4]) >= TEMPLATE_PAGES:
+    def constant(n: list, always: bool) -> None:
+        """Add texts that all pages have, or all that have an article. A heading that only some use is no template."""
+        always = always and n[1] not in ("?", "*") or bool(n[0]) and _holds_article(n[0])
+        if always and len(n[4]) >= TEMPLATE_PAGES:
             template.append(n[3])
         for k in n[2]:
-            constant(k)
+            constant(k, always)
 
-    constant(wrapper)
+    constant(wrapper, True)
     return {"path": path, "template": template}
 
 
@@ -298,16 +312,17 @@ def main_text(page: str | None, rule: dict | None = None) -> str:
                 walk(kid, inside or _holds_article(kid[0]), below)
                 close(below)
 
-    def articles(node: list, path: str) -> Iterator[tuple[list, str]]:
+    def articles(node: list, path: str, marked: bool = False) -> Iterator[tuple[list, str]]:
+        """Elements that hold an article; with ``marked`` also those inside elements that their class or id would drop."""
         for kid in node[2] or ():
-            if kid[0] == "#" or _dropped(kid[0], False):
+            if kid[0] == "#" or _dropped(kid[1] if marked else kid[0], False):
                 continue
             below = path if kid[1] in INLINE else f"{path}/{kid[0]}"
             if _holds_article(kid[0]):
-                inner = list(articles(kid, below)) if not kid[0].startswith("article") else []
+                inner = list(articles(kid, below, marked)) if not kid[0].startswith("article") else []
                 yield from inner or [(kid, below)]
             else:
-                yield from articles(kid, below)
+                yield from articles(kid, below, marked)
 
     found = list(articles(root, ""))
     if not found and labels:
@@ -317,6 +332,10 @@ def main_text(page: str | None, rule: dict | None = None) -> str:
     for node, path in found or [(root, "")]:
         walk(node, bool(found), path)
         close(path)
+    if not blocks:  # an element's class can be misread, but not so that the page has no text
+        for node, path in articles(root, "", marked=True):
+            walk(node, True, path)
+            close(path)
     return "\n".join(blocks)
 
 

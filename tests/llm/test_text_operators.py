@@ -231,6 +231,22 @@ def test_template_texts_inside_marked_articles(spark):
     assert out == {k: f"text {k} of\nthe day\nDay {k % 2}" for k in range(8)} | {8: " ".join(["unmarked"] * 99)}
 
 
+def test_classes_and_quotes_that_only_look_like_marks():
+    # Made-up pages: classes that name something else, an apostrophe in an unquoted value, and real marks.
+    page = "<body><div class='{}'><article><p title=it's>Hello, don't stop.</p><p class=share-price>12</p><div class=comment-list>no</div></article></div>"
+    for name in ("content no-sidebar", "with-sidebar", "sidebar", "related-work post-12"):
+        assert main_text(page.format(name)) == "Hello, don't stop.\n12"
+    assert main_text("<div class=site-nav>menu</div><div id=share-buttons>x</div><p>text</p>") == "text"
+
+
+def test_headings_that_some_pages_share_are_text(spark):
+    # Made-up pages of one host: six of forty end with the same heading, and all with the same notice.
+    page = "<article><p>text {} </p>{}<div class=legal>All pages say this</div></article>"
+    rows = [(k, f"http://f/{k}", page.format(k, "<h3>References</h3><ul><li>one</ul>" if k < 6 else "")) for k in range(40)]
+    out = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == {k: f"text {k}" + "\nReferences\none" * (k < 6) for k in range(40)}
+
+
 def test_copies_of_a_page_are_no_template(spark):
     # Made-up hosts: one has copies of a single page, the other five different pages whose wrappers are alike.
     copy = "<div id=text><h2>Head</h2><p>" + "only text " * 9 + "</p></div><script>{}</script>"
