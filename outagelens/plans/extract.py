@@ -19,6 +19,7 @@ from outagelens.plans import history as H
 from outagelens.plans import model as M
 from outagelens.plans.build import fingerprint
 from outagelens.sources import feed as FD
+from outagelens.sources.rest import OutageFeedSource, fetch_feed
 from outagelens.sources.snapshots import TableVersions
 
 RAW_COLUMNS = (
@@ -161,12 +162,14 @@ class Gathered:
     """What one run gathers, before the check for missing identifiers.
 
     ``last_page`` is the offset of the last page that the run has to request
-    (None if it has no page), ``last_status`` how that page was landed.
+    (None if it has no page), ``last_status`` how that page was landed. ``settled`` is
+    false where the pages given don't show yet where the run ends.
     """
 
     rows: DataFrame
     last_page: int | None
     last_status: str | None
+    settled: bool
 
 
 def gather(feed: Feed, run: dict, history_keys: DataFrame | None, high_water, path: str) -> Gathered:
@@ -194,16 +197,16 @@ def gather(feed: Feed, run: dict, history_keys: DataFrame | None, high_water, pa
         ends = ends | (F.col("so_far") >= most)
     # The first page that ends the paging, else the last of all.
     rank = F.struct(~ends, F.when(ends, F.col("page_offset")).otherwise(-F.col("page_offset")))
-    last = numbered.agg(F.min_by(F.struct("page_offset", "status", "so_far", "added"), rank).alias("last")).first()["last"]
+    last = numbered.agg(F.min_by(F.struct("page_offset", "status", "so_far", "added", ends.alias("ends")), rank).alias("last")).first()["last"]
     if last is None:
-        return Gathered(rows, None, None)
+        return Gathered(rows, None, None, False)
     rows = rows.where(F.col("page_offset") <= last.page_offset)
     if most and last.so_far > most:  # the last page holds more than the run may take
         take = most - (last.so_far - last.added)
         here = F.col("page_offset") == last.page_offset
         cut = rows.where(here).orderBy("pos").limit(int(take))
         rows = rows.where(~here).unionByName(cut)
-    return Gathered(rows, last.page_offset, last.status)
+    return Gathered(rows, last.page_offset, last.status, last.ends)
 
 
 def as_batch(rows: DataFrame, batch: int) -> DataFrame:
@@ -321,3 +324,39 @@ def run_incremental_extract(
         return ExtractResult(run_id, "incremental", None, stored, counts)
     raw.publish([base, part], f"incremental extract of run {run_id}", counts)
     return ExtractResult(run_id, "incremental", part, spark.read.parquet(base, part), counts)
+
+
+def extract_live(
+    spark: SparkSession,
+    options: dict,
+    run: dict,
+    raw: TableVersions,
+    landing_path: str,
+    history: DataFrame | None = None,
+    wave_pages: int = 16,
+    source: type = OutageFeedSource,
+) -> ExtractResult:
+    """Fetch one run from the live feed and add it to the raw table.
+
+    ``run`` has ``run_id``, ``mode``, ``max_records`` and ``early_stop``; ``options`` are those of the
+    feed source, retry rules included. Paging ends as soon as the run's rows are settled: at
+    the feed's end, at the record cap, or at the first page with nothing new. Pages that a
+    wave fetched beyond that point are ignored, and can't fail the run.
+    """
+    runs = spark.createDataFrame([(run["run_id"], run["mode"], run["max_records"], run["early_stop"])], "run_id long, mode string, max_records long, early_stop boolean")
+    full = history is None or run["mode"] == "full"
+    keys, newest = None, None
+    if not full:
+        stored = spark.read.parquet(unique_history(spark, history))
+        keys, newest = stored.where("period is not null").select(*KEY), high_water_value(stored)
+
+    def found(landed: DataFrame) -> Gathered:
+        return gather(Feed.from_landed(landed, runs), run, keys, newest, fresh_path(spark, "new-rows"))
+
+    # Each full page brings its whole length to a full run, so the cap tells the number of pages.
+    most = -(-run["max_records"] // int(options.get("page_length", 5000))) if full and run["max_records"] else None
+    landed = fetch_feed(spark, options, landing_path, run["run_id"], wave_pages, most, None if full else lambda pages: found(pages).settled, source)
+    feed = Feed.from_landed(landed.where(F.col("page_offset") <= found(landed).last_page), runs)
+    if full:
+        return run_full_extract(spark, feed, run["run_id"], raw)
+    return run_incremental_extract(spark, feed, run["run_id"], raw, history)

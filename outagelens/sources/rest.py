@@ -14,25 +14,27 @@ The API key is sent as a request parameter only: it is never part of a row
 or of an error text, and it can be read from an environment variable on the
 executors (``api_key_env``) instead of being passed as an option.
 
-Pages are fetched in waves of ``pages`` offsets; :func:`fetch_feed` keeps
-requesting waves until one contains a stopping page (failed, denied,
-unreadable, empty or short), lands every wave once, and returns the landed
-table, so a rerun reads the stored bodies instead of fetching again.
+Pages are fetched in waves; :func:`fetch_feed` keeps requesting waves until one
+contains a stopping page (failed, denied, unreadable, empty or short) or the
+caller has what it needs. A run is landed once: a rerun reads the stored bodies
+instead of fetching again.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from outagelens.sources.snapshots import TableVersions
+
 LANDED_SCHEMA = "page_offset long, page_length long, status string, attempts long, body string"
 SOURCE_NAME = "outage_feed"
 
@@ -49,27 +51,8 @@ def _http_get(url: str, params: dict, timeout: float):
         return None, None, type(exc).__name__
 
 
-def _replay_get(url: str, params: dict, timeout: float, attempt: int):
-    """Replay a recorded feed: ``<folder>/page-<offset>.json`` lists the attempts.
-
-    Each element is ``{"status": 200 | 500 | null, "body": ...}``; attempt n
-    uses element n (the last one once they run out). A page without a file isn't found.
-    """
-    folder = urllib.parse.urlparse(url).path
-    path = os.path.join(folder, f"page-{params['offset']}.json")
-    if not os.path.exists(path):
-        return 404, None, "HTTP 404"
-    with open(path) as fh:
-        attempts = json.load(fh)
-    step = attempts[min(attempt, len(attempts)) - 1]
-    status = step.get("status")
-    if status is None:
-        return None, None, "network error"
-    return status, step.get("body") if status == 200 else None, None if status == 200 else f"HTTP {status}"
-
-
-def fetch_page(options: dict, offset: int, length: int, sleep=time.sleep) -> tuple:
-    """Fetch one page with the retry rules; returns a landed-page row."""
+def fetch_page(options: dict, offset: int, length: int, sleep=time.sleep, get=_http_get) -> tuple:
+    """Fetch one page with the retry rules; returns a landed-page row. ``get`` sends one request."""
     url = options["url"]
     key = options.get("api_key") or os.environ.get(options.get("api_key_env", ""), "")
     retries = max(1, int(options.get("max_retries", 3)))
@@ -77,10 +60,7 @@ def fetch_page(options: dict, offset: int, length: int, sleep=time.sleep) -> tup
     timeout = float(options.get("timeout_s", 30))
     params = {"api_key": key, "offset": offset, "length": length}
     for attempt in range(1, retries + 1):
-        if url.startswith("file://"):
-            status, body, _ = _replay_get(url, params, timeout, attempt)
-        else:
-            status, body, _ = _http_get(url, params, timeout)
+        status, body, _ = get(url, params, timeout)
         if status in (401, 403):
             return (offset, length, "denied", attempt, None)
         if status == 200:
@@ -98,7 +78,11 @@ class _PagePartition(InputPartition):
         self.offsets = offsets
 
 
-class _FeedReader(DataSourceReader):
+class FeedReader(DataSourceReader):
+    """Splits a wave into blocks of pages and fetches them; a subclass can send requests another way."""
+
+    get = staticmethod(_http_get)
+
     def __init__(self, options: dict):
         self.options = dict(options)
 
@@ -114,7 +98,7 @@ class _FeedReader(DataSourceReader):
     def read(self, partition):
         length = int(self.options.get("page_length", 5000))
         for offset in partition.offsets:
-            yield fetch_page(self.options, offset, length)
+            yield fetch_page(self.options, offset, length, get=self.get)
 
 
 class OutageFeedSource(DataSource):
@@ -128,14 +112,10 @@ class OutageFeedSource(DataSource):
         return LANDED_SCHEMA
 
     def reader(self, schema):
-        return _FeedReader(self.options)
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(OutageFeedSource)
+        return FeedReader(self.options)
 
 
-def read_wave(spark: SparkSession, options: dict, start_offset: int, pages: int) -> DataFrame:
+def read_wave(spark: SparkSession, options: dict, start_offset: int, pages: int, source: type[DataSource] = OutageFeedSource) -> DataFrame:
     """One wave of ``pages`` pages starting at ``start_offset``.
 
     The pages are split into as many blocks as the cluster runs tasks at once
@@ -143,11 +123,11 @@ def read_wave(spark: SparkSession, options: dict, start_offset: int, pages: int)
     order, so the wave fetches that many pages concurrently and lands as
     that many files.
     """
-    register(spark)
+    spark.dataSource.register(source)
     opts = {k: str(v) for k, v in options.items()}
     opts.setdefault("partitions", str(spark.sparkContext.defaultParallelism))
     opts.update(start_offset=str(start_offset), pages=str(pages))
-    return spark.read.format(SOURCE_NAME).options(**opts).load()
+    return spark.read.format(source.name()).options(**opts).load()
 
 
 def fetch_feed(
@@ -157,26 +137,29 @@ def fetch_feed(
     run_id: int,
     wave_pages: int = 16,
     max_pages: int | None = None,
+    settled: Callable[[DataFrame], bool] | None = None,
+    source: type[DataSource] = OutageFeedSource,
 ) -> DataFrame:
-    """Fetch waves of pages until one holds a stopping page; land each wave once.
+    """The landed pages of a run: ``run_id`` plus the landed-page columns.
 
-    The landed table (``run_id`` plus the landed-page columns) is returned.
-    Pages after the stop that the last wave fetched are kept in the landed
-    table; the cutoff ignores them.
+    Waves are fetched until one holds a stopping page, ``max_pages`` are reached, or ``settled``
+    says of the pages so far that no more are needed. Each wave is as long as all before it, at
+    least ``wave_pages``, so ``settled`` reads few pages twice. A wave can hold pages after the
+    last one needed. A run that was fetched to its end is read from ``landing_path``, not fetched
+    again; one that was interrupted starts anew.
     """
     from outagelens.sources.feed import page_stops, parse_bodies
 
-    length = int(options.get("page_length", 5000))
-    start, fetched = 0, 0
-    while True:
-        wave = read_wave(spark, options, start, wave_pages).withColumn("run_id", F.lit(run_id).cast("long"))
-        wave.write.mode("append").parquet(landing_path)
-        landed = spark.read.parquet(landing_path).where(
-            (F.col("run_id") == run_id) & (F.col("page_offset") >= start)
-        )
-        stops = page_stops(parse_bodies(landed)).where(F.col("reason").isNotNull()).limit(1).count()
-        fetched += wave_pages
-        start += wave_pages * length
-        if stops or (max_pages is not None and fetched >= max_pages):
-            break
-    return spark.read.parquet(landing_path).where(F.col("run_id") == run_id)
+    store = TableVersions(spark, f"{landing_path.rstrip('/')}/run-{run_id}")
+    length, fetched, parts = int(options.get("page_length", 5000)), 0, []
+    while store.current() is None:
+        pages = max(wave_pages, fetched)
+        pages = pages if max_pages is None else min(pages, max_pages - fetched)
+        wave = read_wave(spark, options, fetched * length, pages, source).withColumn("run_id", F.lit(run_id).cast("long"))
+        parts.append(store.new_part())
+        wave.write.parquet(parts[-1])
+        fetched += pages
+        ended = not page_stops(parse_bodies(spark.read.parquet(parts[-1]))).where("reason is not null").isEmpty()
+        if ended or fetched == max_pages or settled is not None and settled(spark.read.parquet(*parts)):
+            store.publish(parts, f"{fetched} pages")
+    return store.read()
