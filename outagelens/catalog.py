@@ -28,6 +28,7 @@ from outagelens.plans import model as M
 from outagelens.plans import reports as R
 from outagelens.plans import requests as Q
 from outagelens.plans import view as V
+from outagelens.plans.landing import landed_feed
 from outagelens.plans.refresh import refresh_job
 from outagelens.plans.replay import apply_runs, requests_sent
 from outagelens.sources import feed as FD
@@ -66,7 +67,10 @@ def _filtered_view(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
 
 
 def feed(spark: SparkSession, data_dir: str) -> X.Feed:
-    return X.Feed(read_table(spark, data_dir, "feed_responses"), read_table(spark, data_dir, "extract_runs"))
+    """The logged feed; its pages are landed and parsed once for each state of the log."""
+    responses, runs = read_table(spark, data_dir, "feed_responses"), read_table(spark, data_dir, "extract_runs")
+    name = hashlib.sha1(table_path(data_dir, "feed_responses").encode()).hexdigest()[:16]
+    return X.Feed(responses, runs, landed=landed_feed(spark, responses, runs, f"{work_root(spark)}/landed/{code_version()}/{name}"))
 
 
 # ---------------------------------------------------------------- feed

@@ -56,17 +56,16 @@ class Feed:
         return cls(None, runs, landed=landed)
 
     def stored(self, path: str) -> "Feed":
-        """The same feed over pages landed once under ``path``, a folder for each run."""
-        self.landed.write.partitionBy("run_id").parquet(path)
-        landed = self.landed.sparkSession.read.schema(self.landed.schema).parquet(path)
-        return Feed.from_landed(landed, self.runs)
+        """The same feed over pages that are landed and parsed once, under ``path``, in a folder for each run."""
+        self.parsed.write.partitionBy("run_id").parquet(path)
+        parsed = self.parsed.sparkSession.read.schema(self.parsed.schema).parquet(path)
+        return Feed(self.responses, self.runs, landed=parsed)
 
     def for_run(self, run_id: int) -> "Feed":
         """The same frames restricted to one run (the filter reaches the scan)."""
         one = F.col("run_id") == run_id
-        if self.responses is None:
-            return Feed(None, self.runs.where(one), landed=self.landed.where(one))
-        return Feed(self.responses.where(one), self.runs.where(one))
+        responses = None if self.responses is None else self.responses.where(one)
+        return Feed(responses, self.runs.where(one), landed=self.landed.where(one))
 
     def capped(self) -> DataFrame:
         """Kept records within each run's record cap, with their arrival rank."""

@@ -78,8 +78,11 @@ def parse_bodies(landed: DataFrame) -> DataFrame:
     """Landed pages with ``data``: the parsed ``response.data`` list, null when unreadable.
 
     A body is read as a field with its own hash in another one after it. Text after the body's end
-    breaks the whole, so the hash isn't found there, and the page is unreadable.
+    breaks the whole, so the hash isn't found there, and the page is unreadable. Pages that
+    are parsed already stay as they are.
     """
+    if "data" in landed.columns:
+        return landed
     end = F.xxhash64("body")
     parsed = F.from_json(F.concat(F.lit('{"page": '), "body", F.lit(', "end": '), end.cast("string"), F.lit("}")), BODY_SCHEMA)
     data = parsed.getField("page").getField("response").getField("data")

@@ -112,6 +112,20 @@ def test_only_new_rows_are_written_and_counts_are_kept(spark, scratch):
     assert catalog.full_extract(spark, folder).count() == 29  # a run without rows leaves the table as it was
 
 
+def test_pages_are_parsed_once_and_the_store_grows_with_the_log(spark, scratch):
+    feed = FeedFolder().run(1).run(2).run(3)
+    assert catalog.page_unnest(spark, feed.page(3, 0, 1, status=403).write(spark, scratch)).count() == 0
+    feed.page(1, 0, 1, [rec("2024-02-01", "3", "G")]).page(2, 0, 1, [rec("2024-02-02", "3", "G")])
+    folder = feed.write(spark, scratch)
+    first = catalog.land_feed_pages(spark, folder)
+    again = catalog.page_unnest(spark, folder)
+    assert set(again.inputFiles()) == set(first.inputFiles()) and "from_json" not in again._jdf.queryExecution().toString()
+    feed.page(2, 1, 1, [rec("2024-02-03", "3", "G")]).write(spark, folder)
+    grown = catalog.page_unnest(spark, folder)
+    assert sorted(r.period for r in grown.collect()) == ["2024-02-01", "2024-02-02", "2024-02-03"]
+    assert len(set(grown.inputFiles()) & set(first.inputFiles())) == 2  # only the second run was landed anew
+
+
 def test_text_after_a_body_and_measures_sent_as_text(spark, scratch):
     good = '{"response": {"data": [{"period": "2024-02-01", "facility": 7, "generator": "G", "capacity": "12.5", "outage": 3, "percentOutage": "x"}]}}'
     feed = FeedFolder().run(1)
