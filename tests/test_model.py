@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from outagelens import catalog
 from outagelens.operators.checks import MissingColumnsError, ModelBuildError
@@ -38,11 +37,10 @@ def test_facilities_sort_as_text(spark, scratch):
 
 
 def test_date_dimension_attributes(spark, scratch):
-    write_raw(spark, scratch, [("2025-03-28", "1", "P", "1"), ("2025-03-29", "1", "P", "1")])
-    rows = {r.DateKey: r for r in catalog.dim_date(spark, scratch).collect()}
-    assert rows[20250328].DayOfWeek == "Friday" and rows[20250328].IsWeekend is False
-    assert rows[20250329].DayOfWeek == "Saturday" and rows[20250329].IsWeekend is True
-    assert rows[20250328].Year == 2025 and rows[20250328].Month == 3
+    days = [dt.date(2020, 2, 27) + dt.timedelta(k) for k in range(7)]
+    write_raw(spark, scratch, [(d.isoformat(), "58", "Heron Marsh", "B2") for d in days])
+    got = {r.Date: (r.DateKey, r.Year, r.Month, r.DayOfWeek, r.IsWeekend) for r in catalog.dim_date(spark, scratch).collect()}
+    assert got == {d: (int(f"{d:%Y%m%d}"), d.year, d.month, f"{d:%A}", d.weekday() > 4) for d in days}
 
 
 def test_event_collapse(spark, scratch):
@@ -122,31 +120,35 @@ def test_missing_columns_are_named_in_order(spark, scratch):
         catalog.raw_scan_checked(spark, scratch)
 
 
-def _two_event_model(spark, folder):
-    write_raw(spark, folder, [("2025-01-01", "100", "Plant A", "1"), ("2025-01-05", "200", "Plant B", "2")])
-    return folder
+def _marsh_and_weir(spark, folder):
+    """Two outages at Heron Marsh, the first of two days, and one at Copper Weir between them."""
+    marsh = [(d, "58", "Heron Marsh", "B2") for d in ("2019-07-30", "2019-07-31", "2020-12-31")]
+    return write_raw(spark, folder, [*marsh, ("2020-11-02", "612", "Copper Weir", "7")])
 
 
 def test_queries_filter_page_and_count(spark, scratch):
-    folder = _two_event_model(spark, scratch)
-    assert catalog.query_outages(spark, folder, page=1, limit=10, facility_id=None, start_date=None).count() == 2
-    one = catalog.query_outages(spark, folder, page=1, limit=10, facility_id="100", start_date=None).collect()
-    assert [(r.EIA_FacilityID, r.total) for r in one] == [("100", 1)]
-    day = catalog.query_outages(spark, folder, page=1, limit=10, facility_id=None, start_date="2025-01-05", end_date="2025-01-05").collect()
-    assert [(r.DateKey, r.total) for r in day] == [(20250105, 1)]
-    first = catalog.query_outages(spark, folder, page=1, limit=1, facility_id=None, start_date=None).collect()
-    assert [(r.position, r.total, r.EIA_FacilityID) for r in first] == [(1, 2, "200")]
-    assert catalog.query_outages(spark, folder, page=5, limit=10, facility_id=None, start_date=None).count() == 0
+    folder = _marsh_and_weir(spark, scratch)
+
+    def ask(**filters):
+        found = catalog.query_outages(spark, folder, **({"page": 1, "limit": 50, "facility_id": None, "start_date": None} | filters))
+        return [(r.position, r.total, r.EIA_OutageID) for r in found.orderBy("position").collect()]
+
+    newest_first = ["58-B2-20201231", "612-7-20201102", "58-B2-20190730"]
+    assert ask() == [(k, 3, i) for k, i in enumerate(newest_first, 1)]
+    assert ask(page=2, limit=2) == [(3, 3, newest_first[2])]
+    assert ask(facility_id="58") == [(1, 2, newest_first[0]), (2, 2, newest_first[2])]
+    assert ask(start_date="2020-11-02", end_date="2020-12-30") == [(1, 1, newest_first[1])]
+    assert ask(page=3, limit=2) == []
 
 
 def test_name_filter_is_a_case_insensitive_regex(spark, scratch):
-    folder = _two_event_model(spark, scratch)
-    assert catalog.filter_plant_name(spark, folder, plant_name="p.ant a").count() == 1
-    assert catalog.filter_plant_name(spark, folder, plant_name="p.ant a", regex=False).count() == 0
+    folder = _marsh_and_weir(spark, scratch)
+    assert catalog.filter_plant_name(spark, folder, plant_name="^h.*MARSH$").count() == 2
+    assert catalog.filter_plant_name(spark, folder, plant_name="^h.*MARSH$", regex=False).count() == 0
     from outagelens.operators.checks import InvalidQueryError
 
     with pytest.raises(InvalidQueryError):
-        catalog.filter_plant_name(spark, folder, plant_name="(unclosed")
+        catalog.filter_plant_name(spark, folder, plant_name="weir)")
 
 
 def test_start_range_uses_the_start_only(spark, scratch):
@@ -159,7 +161,7 @@ def test_start_range_uses_the_start_only(spark, scratch):
 def test_bad_parameters_fail(spark, scratch):
     from outagelens.operators.checks import InvalidQueryError
 
-    folder = _two_event_model(spark, scratch)
+    folder = _marsh_and_weir(spark, scratch)
     for kwargs in ({"page": 0}, {"limit": 1001}, {"start_date": "2025-02-30"}, {"plant_key": 0}):
         with pytest.raises(InvalidQueryError):
             args = {"page": 1, "limit": 10, "facility_id": None, "start_date": None}
@@ -168,9 +170,8 @@ def test_bad_parameters_fail(spark, scratch):
 
 
 def test_star_schema_build_reports_counts(spark, scratch):
-    write_raw(spark, scratch, [("2025-01-01", "100", "Plant A", "1"), ("2025-01-02", "100", "Plant A", "1")])
-    got = {r.table: r.rows for r in catalog.star_schema_build(spark, scratch).collect()}
-    assert got == {"dim_plant": 1, "dim_date": 2, "fact_outage": 1}
+    got = {r.table: r.rows for r in catalog.star_schema_build(spark, _marsh_and_weir(spark, scratch)).collect()}
+    assert got == {"dim_plant": 2, "dim_date": 4, "fact_outage": 3}
 
 
 def test_failed_build_keeps_the_published_model(spark, scratch):
@@ -192,16 +193,17 @@ def test_orphan_fact_stays_in_view_and_leaves_reports(spark, scratch):
     from outagelens.plans import reports as R
     from outagelens.plans.view import outage_view
 
-    plants = spark.createDataFrame([(1, "100", "Plant A", "Unit 1", "1")], "PlantKey long, EIA_FacilityID string, PlantName string, UnitName string, Generator string")
-    dates = spark.createDataFrame([(20250101, dt.date(2025, 1, 1), 2025, 1, "Wednesday", False)], "DateKey long, Date date, Year long, Month long, DayOfWeek string, IsWeekend boolean")
-    fact = spark.createDataFrame(
-        [(1, 1, 20250101, ts(2025, 1, 1), ts(2025, 1, 2), 24.0, "100-1-20250101"), (2, 9, 20250301, ts(2025, 3, 1), ts(2025, 3, 2), 24.0, "x")],
-        "OutageKey long, PlantKey long, DateKey long, OutageStartTimestamp timestamp_ntz, OutageEndTimestamp timestamp_ntz, OutageDurationHours double, EIA_OutageID string",
-    )
-    view = outage_view(plants, dates, fact)
-    assert view.count() == 2 and view.where(F.col("EIA_FacilityID").isNull()).count() == 1
-    assert R.hours_by_facility(fact, plants).count() == 1
-    assert [tuple(r) for r in R.events_by_month(fact, dates).collect()] == [(2025, 1, 1)]
+    m = {t: df.cache() for t, df in catalog.model(spark, _marsh_and_weir(spark, scratch)).items()}
+    # The weir's plant row and the marsh's first day go missing, as after a damaged load.
+    plants, dates = m["dim_plant"].where("EIA_FacilityID = '58'"), m["dim_date"].where("DateKey <> 20190730")
+    view = {r.EIA_OutageID: (r.PlantName, r.Date) for r in outage_view(plants, dates, m["fact_outage"]).collect()}
+    assert view == {
+        "58-B2-20190730": ("Heron Marsh", None),
+        "58-B2-20201231": ("Heron Marsh", dt.date(2020, 12, 31)),
+        "612-7-20201102": (None, dt.date(2020, 11, 2)),
+    }
+    assert R.hours_by_facility(m["fact_outage"], plants).count() == 1
+    assert sorted(tuple(r) for r in R.events_by_month(m["fact_outage"], dates).collect()) == [(2020, 11, 1), (2020, 12, 1)]
 
 
 def test_bounds_and_names_are_taken_as_given(spark, small_dir):
