@@ -15,8 +15,9 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 #: Percent of the words that repeated windows may cover.
 MOST_REPEATED = 30
-#: A host is dropped where its shrunk failure rate is above this.
-MOST_FAILING = 0.5
+#: A host is dropped where its shrunk failure rate is so many times that of all hosts, and at least the second figure.
+TIMES_WORSE = 3.0
+LEAST_FAILING = 0.2
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -67,15 +68,16 @@ def text_statistics(text: Column) -> Column:
 
 
 def judge_by_host(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", most_failing: float = MOST_FAILING
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+    times_worse: float = TIMES_WORSE, least_failing: float = LEAST_FAILING,
 ) -> DataFrame:
     """Text statistics, rule failures and a verdict for each document.
 
     A document fails with fewer than 20 words, or where repeated runs of eight words
     cover over 30% of them. Failures are counted per host. A host's rate is shrunk toward
     the rate of all hosts by a beta prior fitted to the hosts' rates, so that a few bad
-    documents don't condemn a small host. Documents of hosts whose shrunk rate is above
-    ``most_failing`` are dropped as well. Null texts are empty and fail; a null host is a
+    documents don't condemn a small host. Documents of hosts whose shrunk rate is ``times_worse`` times
+    the rate of all hosts, and ``least_failing`` at least, are dropped as well. Null texts are empty and fail; a null host is a
     host of its own. Returns one row per row of ``docs``: ``id_col``, the statistics,
     ``base_failed``, ``host_rate``, ``kept``.
     """
@@ -84,18 +86,18 @@ def judge_by_host(
     rows = stored(read.withColumn("base_failed", failed), "statistics")
     hosts = rows.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("f"))
     # Method of moments: the spread of rates beyond what counting alone gives sets the prior's weight.
-    total, bad, count, squares = hosts.agg(
-        F.sum("n"), F.sum("f"), F.count("*"), F.sum(F.col("f") * F.col("f") / F.col("n"))
+    total, bad, count, squares, sizes = hosts.agg(
+        F.sum("n"), F.sum("f"), F.count("*"), F.sum(F.col("f") * F.col("f") / F.col("n")), F.sum(F.col("n").cast("double") * F.col("n"))
     ).first()
     mean = (bad or 0) / total if total else 0.0
     noise = mean * (1 - mean)
     excess = ((squares or 0.0) - (total or 0) * mean * mean) - (count - 1) * noise
-    between = excess / max(total - total / max(count, 1), 1) if total else 0.0
+    between = excess / max(total - sizes / total, 1) if total else 0.0
     strength = min(max(noise / between - 1, 1.0), 1e6) if between > 0 else 1e6
     rate = (F.col("f") + mean * strength) / (F.col("n") + strength)
     verdicts = hosts.select(F.col("host").alias("__host"), rate.alias("host_rate"))
     joined = rows.join(verdicts, F.col("host").eqNullSafe(F.col("__host")))
     return joined.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "host_rate",
-        (~F.col("base_failed") & (F.col("host_rate") <= most_failing)).alias("kept"),
+        (~F.col("base_failed") & (F.col("host_rate") < max(times_worse * mean, least_failing))).alias("kept"),
     )

@@ -65,9 +65,10 @@ def mix_sources(
 
     A source's rate is its target over its size. Each document is taken
     floor(rate) times, and once more with the rate's fraction as probability. The
-    draw depends on hashes of ``id_col`` and ``seed`` alone, so reruns agree. Draws of a
+    draws follow from ids, sizes and ``seed``, so reruns agree. Draws of a
     stratum of similar documents share one random start and are spaced evenly by
-    size, which brings the words taken near the target even in small sources.
+    size, which brings the words taken near the target even in small sources. So a
+    new document can change the draws of others in its stratum.
     Documents without words keep their row; their copies carry no words. A null
     source is a source of its own; repeated rows are drawn one by one. Columns of
     ``docs`` with the names above are replaced; an empty table gives an empty one.

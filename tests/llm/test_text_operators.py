@@ -121,6 +121,17 @@ def test_text_statistics_and_host_verdicts(spark, docs, none):
     assert judge_by_host(none).count() == 0
 
 
+def test_a_host_far_worse_than_the_rest_is_dropped(spark):
+    # Made-up documents on hosts of very unequal size; "tiny" has one bad document, "spam" mostly bad ones.
+    good, bad = " ".join(prose(8, 40)), "too short"
+    hosts = {"large": (2000, 100), "small": (60, 3), "tiny": (1, 1), None: (20, 1), "spam": (80, 60)}
+    rows = [(h, bad if k < failing else good) for h, (n, failing) in hosts.items() for k in range(n)]
+    docs = spark.createDataFrame([(k, t, h) for k, (h, t) in enumerate(rows)], "doc_id long, text string, source string")
+    out = judge_by_host(docs).join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(F.count_if("kept").alias("kept"), F.max("host_rate").alias("rate")).collect()
+    assert {r.source: r.kept for r in out} == {"large": 1900, "small": 57, "tiny": 0, None: 19, "spam": 0}
+    assert {r.source: r.rate for r in out}["tiny"] < 0.6  # one document alone doesn't settle a host's rate
+
+
 def test_mix_reaches_targets(spark, docs, none):
     rows = [(k, " ".join(["w"] * (k % 50 + 1)), f"s{k % 4}" if k % 5 else None, "", "") for k in range(2000)]
     mixed = mix_sources(spark.createDataFrame(rows, DOCS), word_count(F.col("text"))).cache()
@@ -203,6 +214,14 @@ def test_longest_url_rule_wins(spark):
     assert (out[0].host, out[0].path, out[6].host, out[7].path) == ("x.a.net", "/en/1", "", "")
 
 
+def test_listed_urls_are_blocked_in_any_spelling(spark):
+    rules = spark.createDataFrame([("a.net", "/ok", "allow")], "host string, path string, verdict string")
+    urls = ["http://www.B.org/x/", "https://b.org/x#top", "http://b.org/x?q=1", "http://b.org/xy", "http://a.net/ok", None, "http://c.org"]
+    bad = spark.createDataFrame([(u,) for u in ("https://b.org/x", "http://a.net/ok", None, "http://unseen.org/")], "url string")
+    out = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules, blocked=bad).orderBy("page_id").collect()
+    assert [r.verdict for r in out] == ["block", "block", "allow", "allow", "allow", "allow", "allow"]
+
+
 def test_article_text_without_template(spark):
     # Made-up pages; the second has no element that marks the article.
     marked = "<nav><p>Menu</nav><article><h1>T &amp; U</h1><p><b>one\n two<br><p>three</p><div class='comments'>no</div></article><footer>f</footer>"
