@@ -30,7 +30,7 @@ from outagelens.plans import requests as Q
 from outagelens.plans import view as V
 from outagelens.plans.landing import landed_feed
 from outagelens.plans.refresh import refresh_job
-from outagelens.plans.replay import apply_runs, requests_sent
+from outagelens.plans.replay import Replay, apply_runs, requests_sent, stored_replay
 from outagelens.sources import feed as FD
 from outagelens.sources.snapshots import MODEL_TABLES, ModelStore, TableVersions
 from outagelens.sources.tables import read_history, read_table, table_path
@@ -344,9 +344,14 @@ def refreshed_outage_view(spark, data_dir, run_id: int = 12):
     return view(spark, data_dir)
 
 
+def replayed_runs(spark: SparkSession, data_dir: str) -> Replay:
+    """All logged runs applied in order to nothing, once for each state of the log."""
+    return stored_replay(spark, feed(spark, data_dir), _raw_store(spark, data_dir, "replays").root)
+
+
 def raw_table_from_runs(spark, data_dir):
     """The raw table that all logged runs, applied in order to nothing, leave: the latest row of each key."""
-    table = apply_runs(spark, feed(spark, data_dir)).table
+    table = replayed_runs(spark, data_dir).table
     if table is None:
         raw = raw_table(spark, data_dir).withColumn("outageType", F.lit(None).cast("string"))
         table = raw.select(*X.RAW_COLUMNS).where(F.lit(False))
@@ -355,7 +360,7 @@ def raw_table_from_runs(spark, data_dir):
 
 def extract_report(spark, data_dir):
     """Per logged run: how it worked, the records it collected, dropped and kept, and the table's rows after it."""
-    return apply_runs(spark, feed(spark, data_dir)).report.drop("why", "last_page")
+    return replayed_runs(spark, data_dir).report.drop("why", "last_page")
 
 
 def extract_from_feed(spark, data_dir):

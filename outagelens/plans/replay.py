@@ -16,6 +16,7 @@ from outagelens.config import fresh_path
 from outagelens.plans import extract as X
 from outagelens.plans import history as H
 from outagelens.plans import model as M
+from outagelens.plans.build import fingerprint
 from outagelens.sources import feed as FD
 from outagelens.sources.snapshots import TableVersions
 
@@ -26,10 +27,19 @@ REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class Replay:
-    """The table after the last run (None if nothing was ever written), and one report row per run."""
+    """The folders of the table after the last run (none if nothing was ever written), and of the report: a row per run."""
 
-    table: DataFrame | None
-    report: DataFrame
+    spark: SparkSession
+    parts: tuple[str, ...]
+    report_path: str
+
+    @property
+    def table(self) -> DataFrame | None:
+        return self.spark.read.parquet(*self.parts) if self.parts else None
+
+    @property
+    def report(self) -> DataFrame:
+        return self.spark.read.parquet(self.report_path)
 
 
 @dataclass
@@ -94,7 +104,18 @@ def apply_runs(spark: SparkSession, feed: X.Feed, stop_paging: bool = False) ->
         report.append((run_id, mode, status, collected, collected - valid, valid, table.rows if table else 0, None, found.last_page))
     path = f"{root}/report"
     spark.createDataFrame(report, REPORT_SCHEMA).write.parquet(path)
-    return Replay(versions.read(), spark.read.parquet(path))
+    return Replay(spark, tuple(table.parts) if table else (), path)
+
+
+def stored_replay(spark: SparkSession, feed: X.Feed, root: str) -> Replay:
+    """:func:`apply_runs`, done once for each state of the log and kept under ``root``."""
+    store = TableVersions(spark, root)
+    files, version = f"{fingerprint(feed.responses)} {fingerprint(feed.runs)}", store.current()
+    if version is None or version.note != files:
+        done = apply_runs(spark, feed)
+        store.publish([done.report_path, *done.parts], files)
+        return done
+    return Replay(spark, version.parts[1:], version.parts[0])
 
 
 def requests_sent(feed: X.Feed, report: DataFrame) -> DataFrame:
