@@ -21,6 +21,12 @@ from outagelens.llm.queries import GOOD_SCORE, tokenizer_definition
 from outagelens.llm.storage import stored, table
 
 
+def _with_own_columns(docs: DataFrame, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``use`` applied to ``docs``, whose further columns can't meet those that ``use`` adds, and come back as they were."""
+    aside = docs.toDF(*[c if c in ("doc_id", "text", "source") else f"__own{k}" for k, c in enumerate(docs.columns)])
+    return use(aside).select(aside.columns).toDF(*docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the folder's labels, doesn't reject."""
     trees = fit_quality(docs.select("doc_id", "text"), table(spark, sf_dir, "labels"))
@@ -36,13 +42,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; their length is counted anew."""
-    cleaned = remove_repeated_passages(docs)
+    cleaned = _with_own_columns(docs, remove_repeated_passages)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources get their shares."""
-    return repeated(mix_sources(docs, word_count(F.col("text")))).select(docs.columns)
+    return _with_own_columns(docs, lambda own: repeated(mix_sources(own, word_count(F.col("text")))))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
