@@ -113,7 +113,7 @@ def _clean(least: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, removed = [], []
-            for text, repeats in zip(batch["text"], batch["repeats"], strict=True):
+            for text, repeats in zip(batch["text"], batch["__repeats"], strict=True):
                 raw = b"" if repeats is None else text.encode("utf-8", "replace")
                 spans = [] if repeats is None else _removed_spans(raw, [tuple(r.values()) if isinstance(r, dict) else tuple(r) for r in repeats], least)
                 if not spans:
@@ -129,7 +129,7 @@ def _clean(least: int):
                     at = end
                 texts.append("".join([*kept, raw[at:].decode()]))
                 removed.append(found)
-            yield batch.drop(columns=["repeats"]).assign(text=texts, removed=removed)
+            yield batch.drop(columns=["__repeats"]).assign(text=texts, removed=removed)
 
     return run
 
@@ -160,8 +160,8 @@ def remove_repeated_passages(
         .agg(F.collect_set(F.struct("start", "end", "words", "line")).alias("repeats"))
         .where(F.exists("repeats", lambda u: u.line) | (F.aggregate("repeats", F.lit(0), lambda n, u: n + u.words) >= min_words))
     )
-    repeats = stored(repeats.withColumnRenamed("id", "__id"), "repeats")
-    rows = docs.drop("removed", "repeats").withColumnRenamed(text_col, "text")
+    repeats = stored(repeats.withColumnsRenamed({"id": "__id", "repeats": "__repeats"}), "repeats")
+    rows = docs.drop("removed").withColumnRenamed(text_col, "text")
     touched, clean = BloomFilter(repeats, "__id").split(rows.withColumn("__key", F.col(id_col).cast("long")), "__key")
     joined = touched.join(repeats, F.col("__key") == F.col("__id"), "left").drop("__id", "__key")
     spans = "array<struct<start:int,end:int>>"
