@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from outagelens import functions as FN
 from outagelens.config import code_version, work_root
 from outagelens.operators.runs import mark_day_starts, runs_from_days
+from outagelens.plans import availability as A
 from outagelens.plans import build as B
 from outagelens.plans import extract as X
 from outagelens.plans import history as H
@@ -31,6 +32,7 @@ from outagelens.plans import view as V
 from outagelens.plans.landing import landed_feed
 from outagelens.plans.refresh import refresh_job
 from outagelens.plans.replay import Replay, apply_runs, requests_sent, stored_replay
+from outagelens.plans.revisions import RevisionStore, bring_up_to_date
 from outagelens.sources import feed as FD
 from outagelens.sources.snapshots import MODEL_TABLES, ModelStore, TableVersions
 from outagelens.sources.tables import read_history, read_table, table_path
@@ -369,6 +371,13 @@ def extract_from_feed(spark, data_dir):
     return requests_sent(logged, apply_runs(spark, logged, stop_paging=True).report)
 
 
+def observation_revisions(spark, data_dir):
+    """Every value ever reported for an outage day, with the loads that started and ended it."""
+    source = B.fingerprint(raw_table(spark, data_dir))
+    store = RevisionStore(spark, _raw_store(spark, data_dir, "revisions").root)
+    return bring_up_to_date(store, observations(spark, data_dir), feed(spark, data_dir), source)
+
+
 def outage_changes(spark, data_dir):
     """Outage events that the logged runs added, removed or ended on another day."""
     return R.outage_changes(observations(spark, data_dir), incremental_stream(spark, data_dir))
@@ -569,6 +578,16 @@ def lost_energy_by_month(spark, data_dir):
     return R.lost_energy_by_month(dedup_keep_last(spark, data_dir))
 
 
+def unavailability_by_year(spark, data_dir):
+    """Share of each generator's possible energy that outages cost per year, also in years without one."""
+    return A.unavailability_by_year(observations(spark, data_dir))
+
+
+def whole_plant_outages(spark, data_dir):
+    """Periods in which all generators of a facility were out at once, and the energy lost in them."""
+    return A.whole_plant_outages(observations(spark, data_dir))
+
+
 # ---------------------------------------------------------------- stores
 
 def history_scan(spark, data_dir):

@@ -63,9 +63,13 @@ class Feed:
 
     def for_run(self, run_id: int) -> "Feed":
         """The same frames restricted to one run (the filter reaches the scan)."""
-        one = F.col("run_id") == run_id
-        responses = None if self.responses is None else self.responses.where(one)
-        return Feed(responses, self.runs.where(one), landed=self.landed.where(one))
+        return self.only_runs([run_id])
+
+    def only_runs(self, run_ids: list[int]) -> "Feed":
+        """The same frames restricted to these runs."""
+        chosen = F.col("run_id").isin(run_ids)
+        responses = None if self.responses is None else self.responses.where(chosen)
+        return Feed(responses, self.runs.where(chosen), landed=self.landed.where(chosen))
 
     def capped(self) -> DataFrame:
         """Kept records within each run's record cap, with their arrival rank."""
