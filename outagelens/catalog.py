@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagelens import functions as FN
-from outagelens.config import code_version, work_root
+from outagelens.config import code_version, fresh_path, work_root
 from outagelens.operators.runs import mark_day_starts, runs_from_days
 from outagelens.plans import availability as A
 from outagelens.plans import build as B
@@ -29,10 +29,13 @@ from outagelens.plans import model as M
 from outagelens.plans import reports as R
 from outagelens.plans import requests as Q
 from outagelens.plans import view as V
+from outagelens.plans.audit import record_outcomes
 from outagelens.plans.landing import landed_feed
+from outagelens.plans.plant_keys import PlantKeyStore, keys_after_runs
 from outagelens.plans.refresh import refresh_job
 from outagelens.plans.replay import Replay, apply_runs, requests_sent, stored_replay
 from outagelens.plans.revisions import RevisionStore, bring_up_to_date
+from outagelens.plans.schedule import Schedule
 from outagelens.sources import feed as FD
 from outagelens.sources.snapshots import MODEL_TABLES, ModelStore, TableVersions
 from outagelens.sources.tables import read_history, read_table, table_path
@@ -307,6 +310,19 @@ def incremental_stream(spark, data_dir):
     return S.run_history_stream(spark, data_dir).history
 
 
+def audited_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fields of every record the feed delivered, with its ``outcome`` in the stream; stored in a folder per outcome."""
+    merged = S.run_history_stream(spark, data_dir)
+    path = fresh_path(spark, "record-audit")
+    record_outcomes(feed(spark, data_dir), merged.history, merged.met, f"{path}/judged").write.partitionBy("outcome").parquet(f"{path}/records")
+    return spark.read.parquet(f"{path}/records")
+
+
+def feed_record_audit(spark, data_dir):
+    """Per record of the feed: stored in the history, or why not."""
+    return audited_records(spark, data_dir).select("run_id", "seq", "outcome")
+
+
 def stream_batch_counts(spark, data_dir):
     """Per stream batch: status, rows added, history size after it."""
     return S.run_history_stream(spark, data_dir).batches
@@ -362,7 +378,7 @@ def raw_table_from_runs(spark, data_dir):
 
 def extract_report(spark, data_dir):
     """Per logged run: how it worked, the records it collected, dropped and kept, and the table's rows after it."""
-    return replayed_runs(spark, data_dir).report.drop("why", "last_page")
+    return replayed_runs(spark, data_dir).report.drop("why", "last_page", "parts")
 
 
 def extract_from_feed(spark, data_dir):
@@ -371,6 +387,26 @@ def extract_from_feed(spark, data_dir):
     return requests_sent(logged, apply_runs(spark, logged, stop_paging=True).report)
 
 
+def stable_plant_keys(spark, data_dir):
+    """Every generator that the logged runs ever stored, with a key that no later run changes."""
+    replay = replayed_runs(spark, data_dir)
+    return keys_after_runs(PlantKeyStore(spark, f"{replay.report_path}-plant-keys"), replay)
+
+
+def schedule(spark: SparkSession, data_dir: str) -> Schedule:
+    """The logged schedule with a repaired model published after each run, worked through once for each state of the log."""
+    replay = replayed_runs(spark, data_dir)
+    done = Schedule(spark, f"{replay.report_path}-schedule")
+    if done.logs.current() is None:
+        done.work_through(replay)
+    return done
+
+
+def scheduled_refreshes(spark, data_dir):
+    """The outage view after the whole schedule: that of the model published last."""
+    return schedule(spark, data_dir).view()
+
+
 def observation_revisions(spark, data_dir):
     """Every value ever reported for an outage day, with the loads that started and ended it."""
     source = B.fingerprint(raw_table(spark, data_dir))

@@ -11,10 +11,10 @@ from outagelens.config import code_version, work_root
 from outagelens.operators.checks import MissingColumnsError, ModelBuildError
 from outagelens.plans import model as M
 from outagelens.plans.view import VIEW_TABLE, VIEW_YEAR, outage_view
-from outagelens.sources.snapshots import MODEL_TABLES, ModelStore, discard_folder
+from outagelens.sources.snapshots import MODEL_TABLES, ModelStore
 
 
-def build_snapshot(spark: SparkSession, raw: DataFrame, store: ModelStore, source: str = "") -> dict[str, int]:
+def build_snapshot(spark: SparkSession, raw: DataFrame, store: ModelStore, source: str = "", with_view: bool = True) -> dict[str, int]:
     """Write, audit and publish a new model snapshot; return the table row counts.
 
     Two passes over the raw table, each reading only the columns it needs:
@@ -25,7 +25,8 @@ def build_snapshot(spark: SparkSession, raw: DataFrame, store: ModelStore, sourc
        once as ``_days``; the date dimension and the fact are derived from it.
 
     The audit fails the build, publishing nothing, on unparsed periods or a
-    generator with two names; the previous snapshot then stays current.
+    generator with two names; the previous snapshot then stays current. Without
+    ``with_view`` the joined view isn't stored beside the tables.
     """
     obs = M.normalize_observations(M.checked_raw(raw))
     snapshot = store.new_snapshot_path()
@@ -41,10 +42,11 @@ def build_snapshot(spark: SparkSession, raw: DataFrame, store: ModelStore, sourc
         days = spark.read.parquet(f"{snapshot}/_days")
         M.dim_date(days).write.parquet(f"{snapshot}/dim_date")
         M.fact_from_days(days, plants).write.parquet(f"{snapshot}/fact_outage")
-        write_view(spark, snapshot)
+        if with_view:
+            write_view(spark, snapshot)
         counts = {t: spark.read.parquet(f"{snapshot}/{t}").count() for t in MODEL_TABLES}
     except Exception:
-        discard_folder(snapshot)
+        store.discard(snapshot)
         raise
     store.publish(snapshot, counts, source)
     return counts

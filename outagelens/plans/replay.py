@@ -21,7 +21,8 @@ from outagelens.sources import feed as FD
 from outagelens.sources.snapshots import TableVersions
 
 REPORT_SCHEMA = (
-    "run_id long, mode string, status string, collected long, dropped long, valid long, table_rows long, why string, last_page long"
+    "run_id long, mode string, status string, collected long, dropped long, valid long, table_rows long, why string, last_page long, "
+    "parts array<string>"
 )
 
 
@@ -41,6 +42,10 @@ class Replay:
     def report(self) -> DataFrame:
         return self.spark.read.parquet(self.report_path)
 
+    def written_runs(self) -> list:
+        """The runs that wrote the table, in order, each with the folders (``parts``) of the table after it."""
+        return self.report.where("status = 'written'").orderBy("run_id").collect()
+
 
 @dataclass
 class _Table:
@@ -77,7 +82,7 @@ def apply_runs(spark: SparkSession, feed: X.Feed, stop_paging: bool = False) ->
     for run in feed.runs.orderBy("run_id").collect():
         run_id, mode = run["run_id"], "full" if table is None else run["mode"]
         if run_id in failed and not stop_paging:
-            report.append((run_id, mode, "failed", None, None, None, table.rows if table else 0, failed[run_id], None))
+            report.append((run_id, mode, "failed", None, None, None, table.rows if table else 0, failed[run_id], None, None))
             continue
         merged = table if table is None or table.unique else table.merged
         if mode == "incremental" and merged is None:  # a full run left the table as received
@@ -87,7 +92,7 @@ def apply_runs(spark: SparkSession, feed: X.Feed, stop_paging: bool = False) ->
         keys = None if mode == "full" else spark.read.parquet(*merged.parts).where("period is not null").select(*X.KEY)
         found = X.gather(feed.for_run(run_id), run.asDict(), keys, merged.newest if keys else None, f"{root}/new-rows/{run_id}")
         if found.last_status in ("denied", "failed"):
-            report.append((run_id, mode, "failed", None, None, None, table.rows if table else 0, failed[run_id], found.last_page))
+            report.append((run_id, mode, "failed", None, None, None, table.rows if table else 0, failed[run_id], found.last_page, None))
             continue
         collected, valid = found.rows.agg(F.count("*"), F.count_if(FD.complete(found.rows))).first()
         status = "unchanged"
@@ -101,7 +106,8 @@ def apply_runs(spark: SparkSession, feed: X.Feed, stop_paging: bool = False) ->
                 newest = max((d for d in (newest, merged.newest) if d is not None), default=None)
                 table = _Table([*merged.parts, part], merged.rows + rows, newest, unique=True)
             versions.publish(table.parts, f"{mode} extract of run {run_id}", {"collected": collected, "dropped": collected - valid, "kept": valid})
-        report.append((run_id, mode, status, collected, collected - valid, valid, table.rows if table else 0, None, found.last_page))
+        parts = table.parts if status == "written" else None
+        report.append((run_id, mode, status, collected, collected - valid, valid, table.rows if table else 0, None, found.last_page, parts))
     path = f"{root}/report"
     spark.createDataFrame(report, REPORT_SCHEMA).write.parquet(path)
     return Replay(spark, tuple(table.parts) if table else (), path)

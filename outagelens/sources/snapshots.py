@@ -4,14 +4,12 @@ A build writes its three tables into a fresh snapshot folder, audits them, and
 only then appends one row to the store's manifest. Readers resolve the
 manifest once and read all three tables from the snapshot it names, so they
 never see a half-written model and a failed build changes nothing they read.
-Old snapshots stay readable. All I/O goes through Spark, so the store works
+Old snapshots stay readable until their writer removes them. All I/O goes through Spark, so the store works
 on any file system the cluster can write.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
 import time
 import uuid
 from collections.abc import Sequence
@@ -32,19 +30,38 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: list[str] = []  # snapshots begun by this object that still exist
+        self._published: list[str] = []
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/manifest"
 
     def new_snapshot_path(self) -> str:
-        return f"{self.root}/snapshots/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        self._made.append(f"{self.root}/snapshots/{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+        return self._made[-1]
+
+    def discard(self, snapshot: str) -> None:
+        """Remove a snapshot that this object began; any other stays."""
+        for made in [m for m in self._made if m == snapshot]:
+            target = self.spark._jvm.org.apache.hadoop.fs.Path(made)
+            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+            self._made.remove(made)
+
+    def remove_replaced(self) -> None:
+        """Remove the models that this object published, up to the one that the current model replaced.
+
+        That one stays until the next is published, so readers that opened it can finish.
+        """
+        while len(self._published) > 2:
+            self.discard(self._published.pop(0))
 
     def publish(self, snapshot: str, counts: dict[str, int], source: str = "") -> None:
         """Make ``snapshot`` the current model (one appended manifest row)."""
         row = [(time.time_ns(), snapshot, source, *[int(counts[t]) for t in MODEL_TABLES])]
         schema = "version long, snapshot string, source string, dim_plant long, dim_date long, fact_outage long"
         self.spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self._published.append(snapshot)
 
     def current(self) -> dict | None:
         """The newest manifest row, or None when nothing was published."""
@@ -70,17 +87,6 @@ class ModelStore:
         return {t: self.spark.read.parquet(f"{snapshot}/{t}") for t in (*MODEL_TABLES, *extra)}
 
 
-def discard_folder(path: str) -> None:
-    """Remove a folder this process created in the same run (local paths only).
-
-    Used to drop an unpublished snapshot after a failed audit; elsewhere the
-    folder simply stays unreferenced.
-    """
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if local.startswith("/") and os.path.isdir(local):
-        shutil.rmtree(local, ignore_errors=True)
-
-
 @dataclass(frozen=True)
 class Version:
     """One version of a table: the folders that hold its rows, and what was noted when it was written."""

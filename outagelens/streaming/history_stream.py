@@ -48,6 +48,7 @@ LEDGER_SCHEMA = (
 class StreamResult:
     history: DataFrame
     batches: DataFrame
+    met: DataFrame  # see HistoryStream.met
 
 
 class HistoryStream:
@@ -109,6 +110,16 @@ class HistoryStream:
                 return
         self.stage(responses)
 
+    def met(self) -> DataFrame:
+        """Per applied run, the history that it met: the number of its last batch, and its newest day."""
+        start, in_order = self._start(), Window.orderBy("run_id")
+        # One row per applied run: a small table.
+        return self.ledger().select(
+            "run_id",
+            (F.col("top_batch") - F.col("part").isNotNull().cast("long")).alias("last_batch"),
+            F.coalesce(F.lag("newest").over(in_order), F.lit(start["newest"]).cast("date")).alias("newest"),
+        )
+
     # -- one run -------------------------------------------------------
     def _start(self) -> dict:
         """Size, newest batch and newest day of the starting history."""
@@ -226,4 +237,4 @@ def run_history_stream(spark: SparkSession, data_dir: str, root: str | None = No
     stream.start_from(read_table(spark, data_dir, "outage_obs"))
     stream.stage_new(read_table(spark, data_dir, "feed_responses"))
     stream.run(runs, RESPONSE_SCHEMA)
-    return StreamResult(stream.history(), stream.batch_counts(runs))
+    return StreamResult(stream.history(), stream.batch_counts(runs), stream.met())
