@@ -541,13 +541,13 @@ def match_total(spark, data_dir, **filters):
 
 def sorted_page(spark, data_dir, page: int = 1, limit: int = 100):
     """One page of the view, newest start first."""
-    return V.sorted_page(view(spark, data_dir), page, limit)
+    return V.sorted_page(stored_view(spark, data_dir), page, limit)
 
 
 def query_outages(spark, data_dir, page=1, limit=100, **filters):
     """One filtered, sorted page of the view with the match total."""
     V.check_paging(page, limit)
-    matches = _filtered_view(spark, data_dir, **filters)
+    matches = stored_view(spark, data_dir).where(V.view_filter(year_column=V.VIEW_YEAR, **filters))
     return V.query_outages(matches, page, limit)
 
 

@@ -131,20 +131,42 @@ def sorted_page(view: DataFrame, page: int = 1, limit: int = 100, topk_rows: int
     """Rows at positions ((page-1)*limit, page*limit] of the newest-first order.
 
     Early pages are a top-k: each task keeps its best ``page*limit`` rows and
-    only those are merged. Deep pages, where that prefix would be large, use
-    the distributed numbering of :func:`positions` and a range filter instead.
+    only those are merged. For deep pages, where that prefix would be large, the events are
+    counted per start day first, and only the days that hold the page are read and sorted.
+    A stored view's start-year column lets them skip the other years; it isn't returned.
     """
     page, limit = check_paging(page, limit)
-    top = page * limit
-    if top > topk_rows:
-        numbered = positions(view)
-        return numbered.where(
-            (F.col("position") > (page - 1) * limit) & (F.col("position") <= top)
-        )
-    # At most ``top`` rows reach this window.
-    ranked = view.orderBy(*view_order()).limit(top)
-    ranked = ranked.withColumn("position", F.row_number().over(Window.orderBy(*view_order())).cast("long"))
-    return ranked.where(F.col("position") > (page - 1) * limit)
+    skip, before = min((page - 1) * limit, 2**62), 0  # more rows than any table has
+    if skip + limit > topk_rows:
+        view, before = _days_of_page(view, skip, limit)
+    view = view.drop(VIEW_YEAR)
+    top = skip - before + limit
+    if top > topk_rows:  # very many events start on one day
+        ranked = positions(view)
+    else:
+        # At most ``top`` rows reach this window.
+        ranked = view.orderBy(*view_order()).limit(top)
+        ranked = ranked.withColumn("position", F.row_number().over(Window.orderBy(*view_order())).cast("long"))
+    here = ranked.where((F.col("position") > skip - before) & (F.col("position") <= top))
+    return here.withColumn("position", F.col("position") + F.lit(before).cast("long"))
+
+
+def _days_of_page(view: DataFrame, skip: int, limit: int) -> tuple[DataFrame, int]:
+    """The events of the start days that hold the ``limit`` positions after ``skip``, and how many events are newer than those days."""
+    start = F.col("OutageStartTimestamp")
+    per_day = view.groupBy(F.to_date(start).alias("day")).agg(F.count("*").alias("events"))
+    # One row per calendar day.
+    newest_first = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = per_day.withColumn("upto", F.sum("events").over(newest_first)).withColumn("newer", F.col("upto") - F.col("events"))
+    held = held.where((F.col("upto") > skip) & (F.col("newer") < skip + limit))
+    first, last, newer = held.agg(F.min("day"), F.max("day"), F.min("newer")).first()
+    if first is None:  # after the last page
+        return view.limit(0), skip
+    midnight = lambda day: F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    days = (start >= midnight(first)) & (start < midnight(last + dt.timedelta(days=1)))
+    if VIEW_YEAR in view.columns:
+        days = days & F.col(VIEW_YEAR).between(first.year, last.year)
+    return view.where(days), newer
 
 
 def positions(view: DataFrame) -> DataFrame:

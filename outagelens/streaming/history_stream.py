@@ -87,15 +87,12 @@ class HistoryStream:
 
     def start_from(self, raw: DataFrame) -> None:
         """Write the starting history (deduplicated) unless the stream already has one."""
-        try:
-            self.spark.read.parquet(self.base)
+        if path_exists(self.spark, f"{self.base}/_SUCCESS"):
             return
-        except AnalysisException:
-            pass
         obs = M.normalize_observations(raw)
         if "outageType" not in obs.columns:
             obs = obs.withColumn("outageType", F.lit(None).cast("string"))
-        H.keep_latest(obs).select(*RAW_COLUMNS).write.parquet(self.base)
+        H.keep_latest(obs).select(*RAW_COLUMNS).write.mode("overwrite").parquet(self.base)
 
     def stage(self, responses: DataFrame) -> None:
         """Land fetch attempts as stream input, one folder per run."""
