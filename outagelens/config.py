@@ -8,6 +8,7 @@ temporary folder, so tests and laptops work unchanged.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -103,5 +104,18 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
+# What a task reads of files. Observations take some 10 bytes each there but over 100 in
+# memory, so tasks of Spark's default size would need gigabytes to group them.
+TASK_BYTES = {"spark.sql.files.maxPartitionBytes": 16 << 20}
+
+
+def limit_tasks(spark: SparkSession) -> None:
+    """Make the session cut its input into small tasks, whatever the size of the tables; smaller settings stay."""
+    for name, most in TASK_BYTES.items():
+        size = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(name).lower())
+        if not size or int(size[1]) << 10 * " kmgtp".index(size[2] or " ") > most:
+            spark.conf.set(name, f"{most}b")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

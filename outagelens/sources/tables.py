@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outagelens.config import limit_tasks
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -11,6 +13,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, ``<data_dir>/<name>.parquet``."""
+    limit_tasks(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -23,6 +26,7 @@ def read_history(spark: SparkSession, path: str, key: tuple[str, ...]) -> DataFr
     from py4j.protocol import Py4JJavaError
     from pyspark.errors import PySparkException
 
+    limit_tasks(spark)
     try:
         df = spark.read.parquet(path)
         columns = df.columns

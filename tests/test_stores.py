@@ -68,3 +68,16 @@ def test_snapshot_publish_lists_the_current_snapshot_first(spark, scratch):
     assert (history[0].fact_outage, history[1].fact_outage) == (5, 1)
     current = catalog.model(spark, scratch)["fact_outage"].inputFiles()[0]
     assert history[0].snapshot.rstrip("/").split("/")[-1] in current
+
+
+def test_tables_are_read_in_small_tasks(spark, scratch):
+    write_raw(spark, scratch, ROWS)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        for given, used in (("128MB", "16777216b"), ("1g", "16777216b"), ("4m", "4m")):
+            spark.conf.set(size, given)
+            catalog.raw_table(spark, scratch)
+            assert spark.conf.get(size) == used
+    finally:
+        spark.conf.set(size, before)
