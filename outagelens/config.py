@@ -104,9 +104,9 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
-# What a task reads of files. Observations take some 10 bytes each there but over 100 in
+# What a task reads of files and of shuffled data. Observations take some 10 bytes each there but over 100 in
 # memory, so tasks of Spark's default size would need gigabytes to group them.
-TASK_BYTES = {"spark.sql.files.maxPartitionBytes": 16 << 20}
+TASK_BYTES = {"spark.sql.files.maxPartitionBytes": 16 << 20, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20}
 
 
 def limit_tasks(spark: SparkSession) -> None:

@@ -81,3 +81,15 @@ def test_tables_are_read_in_small_tasks(spark, scratch):
             assert spark.conf.get(size) == used
     finally:
         spark.conf.set(size, before)
+
+
+def test_shuffled_rows_are_read_in_small_tasks(spark, scratch):
+    write_raw(spark, scratch, ROWS)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "64MB")
+        catalog.raw_table(spark, scratch)
+        assert spark.conf.get(size) == "8388608b"
+    finally:
+        spark.conf.set(size, before)
