@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from outagelens.config import code_version, work_root
+from outagelens.config import code_version, limit_tasks, work_root
 from outagelens.operators.checks import MissingColumnsError, ModelBuildError
 from outagelens.plans import model as M
 from outagelens.plans.view import VIEW_TABLE, VIEW_YEAR, outage_view
@@ -104,6 +104,7 @@ def published_model(spark: SparkSession, raw_path: str) -> dict[str, DataFrame]:
     unchanged; otherwise a new one is built first. Readers get all three
     tables of one snapshot.
     """
+    limit_tasks(spark)
     raw = spark.read.parquet(raw_path)
     source = fingerprint(raw)
     store = store_for(spark, raw_path)

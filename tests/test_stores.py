@@ -93,3 +93,15 @@ def test_shuffled_rows_are_read_in_small_tasks(spark, scratch):
         assert spark.conf.get(size) == "8388608b"
     finally:
         spark.conf.set(size, before)
+
+
+def test_the_model_is_built_in_small_tasks(spark, scratch):
+    write_raw(spark, scratch, ROWS[:3])
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "128MB")
+        catalog.model(spark, scratch)
+        assert spark.conf.get(size) == "16777216b"
+    finally:
+        spark.conf.set(size, before)
