@@ -35,16 +35,21 @@ def keep_latest(obs: DataFrame, key=KEY, order=("batch", "seq")) -> DataFrame:
 
 
 def key_conflicts(obs: DataFrame) -> DataFrame:
-    """Keys stored more than once, with how many distinct versions and batches they have."""
-    dated = obs.where(F.col("period").isNotNull())
+    """Keys stored more than once, with how many distinct versions and batches they have.
+
+    Keys are counted first, because few are stored twice: only their rows are compared.
+    """
+    dated = obs.where(F.col("period").isNotNull()).select(*KEY, *MEASURES, "batch")
+    twice = dated.groupBy(*KEY).count().where("count > 1").select(*[F.col(c).alias(f"__{c}") for c in KEY])
+    same_key = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in KEY]
     return (
-        dated.groupBy(*KEY)
+        dated.join(twice, same_key, "left_semi")
+        .groupBy(*KEY)
         .agg(
             F.count(F.lit(1)).cast("long").alias("rows"),
             F.count_distinct(F.struct(*MEASURES)).cast("long").alias("versions"),
             F.count_distinct("batch").cast("long").alias("batches"),
         )
-        .where(F.col("rows") > 1)
     )
 
 
