@@ -124,14 +124,25 @@ class HistoryStream:
         n, batch, newest = base.agg(F.count(F.lit(1)), F.max("batch"), F.max("period")).first()
         return {"history_rows": n, "top_batch": batch or 0, "newest": newest}
 
-    def apply_run(self, feed: Feed, run: dict, entry: dict, before: dict, parts: list[str]) -> dict:
-        """Apply one run to the history that ``before`` and ``parts`` describe; its ledger row, now appended.
+    def met_keys(self, feed: Feed, parts: list[str]) -> str:
+        """The folder with those keys of the history in base and ``parts`` that the feed brings again.
 
-        ``feed`` holds all that is logged of the run so far, ``entry`` the fields already known.
+        No other key can matter to the feed's runs, so the whole history is read once for all of them.
+        """
+        path = fresh_path(self.spark, "met-keys")
+        brought = feed.incoming().select(*M.KEY).distinct()
+        self._stored(parts).select(*M.KEY).join(brought, list(M.KEY), "left_semi").write.parquet(path)
+        return path
+
+    def apply_run(self, feed: Feed, run: dict, entry: dict, before: dict, stored: list[str]) -> dict:
+        """Apply one run to the history that ``before`` describes; its ledger row, now appended.
+
+        ``feed`` holds all that is logged of the run so far, ``entry`` the fields already known. The folders
+        ``stored`` have every key of the history that the run may bring again.
         """
         entry = entry | {k: before[k] for k in ("history_rows", "top_batch", "newest")} | {"new_rows": 0, "part": None}
         if entry["status"] == "ok":
-            keys = self._stored(parts).where("period is not null").select(*M.KEY)
+            keys = self.spark.read.parquet(*stored).where("period is not null").select(*M.KEY)
             found = gather(feed, run, keys, before["newest"], fresh_path(self.spark, "new-rows"))
             part = f"{self.parts}/{run['run_id']}-{entry['step']}"
             # Size and newest day of the part, measured while it is written.
@@ -169,12 +180,13 @@ class HistoryStream:
             feed = Feed(logged.where(F.col("run_id").isin(again)), runs.where(F.col("run_id").isin(again))).stored(fresh_path(self.spark, "landed"))
             why = {r["run_id"]: r["why"] for r in feed.failures().where("failed").collect()}
             counts = {r["run_id"]: r.asDict() for r in ingest_counts(feed).collect()}
+            stored = [self.met_keys(feed, parts)]
             for run_id in again:
                 entry = {k: counts[run_id][k] for k in ("run_id", "pages", "collected", "dropped", "kept")}
                 entry |= {"step": step, "seen": seen[run_id]}
                 entry |= {"status": "failed" if run_id in why else "ok", "reason": why.get(run_id)}
-                before = self.apply_run(feed.for_run(run_id), settings[run_id], entry, before, parts)
-                parts += [before["part"]] if before["part"] else []
+                before = self.apply_run(feed.for_run(run_id), settings[run_id], entry, before, stored)
+                stored += [before["part"]] if before["part"] else []
 
         query = (
             self.spark.readStream.schema(schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from outagelens.plans.extract import Feed
 from outagelens.streaming.history_stream import RESPONSE_SCHEMA, HistoryStream, run_history_stream
 from tests.feedkit import FeedFolder, rec
 from tests.helpers import frame_rows
@@ -86,3 +87,13 @@ def test_a_run_logged_in_two_parts_gives_the_same_history(spark, scratch):
         (2, "failed", "denied page", 2, 2, 0, 2, 0, 3),
         (3, "ok", None, 1, 1, 0, 1, 1, 4),
     ]
+
+
+def test_runs_are_compared_with_the_keys_that_they_bring_again(spark, scratch):
+    folder = _feed(spark, scratch)
+    runs = spark.read.parquet(f"{folder}/extract_runs.parquet")
+    stream = HistoryStream(spark, f"{scratch}/met")
+    history = [("2022-07-30", "A", "Plant", "11", 5.0, 1.0, 100.0, 1, 0), ("2020-01-01", "Z", "Plant", "9", 5.0, 1.0, 100.0, 1, 1)]
+    stream.start_from(spark.createDataFrame(history, spark.read.parquet(f"{folder}/outage_obs.parquet").schema))
+    met = spark.read.parquet(stream.met_keys(Feed(spark.read.parquet(f"{folder}/feed_responses.parquet"), runs), []))
+    assert frame_rows(met) == [("2022-07-30", "A", "11")]
