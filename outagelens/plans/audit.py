@@ -17,20 +17,25 @@ PAGE = ("run_id", "page_offset")
 
 
 def _judged(feed: Feed, history: DataFrame, met: DataFrame) -> DataFrame:
-    """Records with ``day``, ``kept`` (the run's feed reaches their page) and ``fresh`` (a new key to the run)."""
-    kept_pages = feed.kept_pages.select(*PAGE, F.lit(True).alias("kept"))
-    records = feed.records.withColumn("day", parse_period("period")).join(kept_pages, list(PAGE), "left")
-    records = records.withColumn("kept", F.coalesce("kept", F.lit(False)))
+    """Records with ``day``, ``kept`` (the run's feed reaches their page) and ``fresh`` (a new key to the run).
+
+    What holds for a whole run is broadcast, one row per run, so records are shuffled only once: by their key.
+    """
+    ends = feed.kept_pages.where("is_stop").select("run_id", F.col("page_offset").alias("end"))
+    records = feed.records.withColumn("day", parse_period("period")).join(F.broadcast(ends), "run_id", "left")
+    records = records.withColumn("kept", F.col("end").isNull() | (F.col("page_offset") <= F.col("end")))
     key = ["day", *GEN]
     stored = history.where(F.col("period").isNotNull()).select(F.col("period").alias("day"), *GEN, F.col("batch").alias("stored_by"))
-    first = records.where("kept").groupBy("run_id", *key).agg(F.min("page_offset").alias("first_page"))
-    known = (F.col("stored_by") <= F.col("last_batch")) | (F.col("first_page") < F.col("page_offset"))
+    first_page = F.min(F.when(F.col("kept"), F.col("page_offset"))).over(Window.partitionBy("run_id", *key))
+    # A record without an identifier equals no other.
+    identified = F.col("facility").isNotNull() & F.col("generator").isNotNull()
+    known = identified & ((F.col("stored_by") <= F.col("last_batch")) | (F.col("first_page") < F.col("page_offset")))
     return (
-        records.join(met.select("run_id", "last_batch"), "run_id", "left")
+        records.join(F.broadcast(met.select("run_id", "last_batch")), "run_id", "left")
         .join(stored, key, "left")
-        .join(first, ["run_id", *key], "left")
+        .withColumn("first_page", first_page)
         .withColumn("fresh", F.col("kept") & F.col("day").isNotNull() & ~F.coalesce(known, F.lit(False)))
-        .drop("last_batch", "stored_by", "first_page")
+        .drop("end", "last_batch", "stored_by", "first_page")
     )
 
 
@@ -59,26 +64,25 @@ def record_outcomes(feed: Feed, history: DataFrame, met: DataFrame, path: str) -
         .agg(F.min("page_offset").alias("stop"))
     )
     rules = feed.runs.select("run_id", "max_records").join(stops, "run_id", "left").join(feed.failures().select("run_id", "failed"), "run_id", "left")
-    # A page holds a bounded number of records.
-    position = F.col("before") + F.count_if("fresh").over(Window.partitionBy(*PAGE).orderBy("pos"))
-    over_cap = F.col("fresh") & (F.col("max_records") > 0) & (position > F.col("max_records"))
-    taken = F.col("fresh") & ~F.col("over_cap")
-    last = F.max(F.when(taken, F.col("pos"))).over(Window.partitionBy(*PAGE, "day", *GEN))
     outcome = (
         F.when(~F.col("kept"), "after_end")
         .when(F.col("failed"), "run_failed")
         .when(F.col("page_offset") >= F.col("stop"), "after_stop")
         .when(F.col("day").isNull(), "bad_period")
         .when(~F.col("fresh"), "known")
-        .when(F.col("over_cap"), "over_cap")
+    )
+    judged = judged.join(F.broadcast(rules), "run_id", "left").withColumn("outcome", outcome)
+    columns = [*feed.records.columns, "outcome"]
+    # Only new records have to be compared with others of their page, which holds a bounded number of them.
+    new = judged.where("outcome is null").join(pages.select(*PAGE, "before"), list(PAGE))
+    position = F.col("before") + F.count("*").over(Window.partitionBy(*PAGE).orderBy("pos"))
+    over_cap = (F.col("max_records") > 0) & (position > F.col("max_records"))
+    last = F.max(F.when(~F.col("over_cap"), F.col("pos"))).over(Window.partitionBy(*PAGE, "day", *GEN))
+    outcome = (
+        F.when(F.col("over_cap"), "over_cap")
         .when(F.col("facility").isNull() | F.col("generator").isNull(), "incomplete")
         .when(F.col("pos") < F.col("last"), "repeated")
         .otherwise("stored")
     )
-    return (
-        judged.join(pages.select(*PAGE, "before"), list(PAGE), "left")
-        .join(rules, "run_id", "left")
-        .withColumn("over_cap", F.coalesce(over_cap, F.lit(False)))
-        .withColumn("last", last)
-        .select(*feed.records.columns, outcome.alias("outcome"))
-    )
+    new = new.withColumn("over_cap", F.coalesce(over_cap, F.lit(False))).withColumn("last", last).withColumn("outcome", outcome)
+    return judged.where("outcome is not null").select(columns).unionByName(new.select(columns))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 
 def norm(v):
@@ -31,3 +32,15 @@ def rows(records) -> list[tuple]:
 
 def frame_rows(df) -> list[tuple]:
     return rows(df.collect())
+
+
+def shuffles(df) -> list[str]:
+    """What each hash shuffle of the plan distributes rows by. Joins aren't turned into broadcasts because test tables are small."""
+    conf, name = df.sparkSession.conf, "spark.sql.autoBroadcastJoinThreshold"
+    before = conf.get(name)
+    conf.set(name, "-1")
+    try:
+        plan = df.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        conf.set(name, before)
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from outagelens import catalog
+from outagelens.plans.audit import _judged
 from tests.feedkit import FeedFolder, rec
+from tests.helpers import shuffles
 
 
 def test_every_record_has_its_outcome(spark, scratch):
@@ -28,3 +30,11 @@ def test_every_record_has_its_outcome(spark, scratch):
     }
     counts = {r.run_id: r.new_rows for r in catalog.stream_batch_counts(spark, folder).collect()}
     assert counts == {run: outcomes.count("stored") for run, outcomes in found.items()}
+
+
+def test_records_are_shuffled_by_their_key_alone(spark, scratch):
+    folder = FeedFolder().run(1).page(1, 0, 2, [rec("2020-01-05", "3", "X")]).write(spark, scratch)
+    history = spark.createDataFrame([], "period date, facility string, generator string, batch long")
+    met = spark.createDataFrame([], "run_id long, last_batch long, newest date")
+    by = shuffles(_judged(catalog.feed(spark, folder), history, met))
+    assert [keys for keys in by if keys != "run_id"] == ["day, facility, generator"] * 2  # the records and the history
