@@ -20,8 +20,11 @@ START_COLUMNS = (*KEY, "version", *VALUES, "load")
 
 
 def reports(rows: DataFrame) -> DataFrame:
-    """What each load says of each key: the row with its greatest ``seq``. Rows without a day are left out."""
-    dated = rows.where(F.col("period").isNotNull()).select(*KEY, *VALUES, "load", "seq")
+    """What each load says of each key: the row with its greatest ``seq``. Rows without a day are left out.
+
+    Rows are brought together by key, so comparing a key's loads afterwards needs no second shuffle.
+    """
+    dated = rows.where(F.col("period").isNotNull()).select(*KEY, *VALUES, "load", "seq").repartition(*KEY)
     return keep_latest(dated, (*KEY, "load"), ("seq",)).drop("seq")
 
 

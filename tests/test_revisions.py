@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from outagelens import catalog
-from outagelens.plans.revisions import RevisionStore, reports
+from outagelens.plans.revisions import RevisionStore, reports, version_starts
 from tests.feedkit import FeedFolder, rec
-from tests.helpers import frame_rows
+from tests.helpers import frame_rows, shuffles
 
 REPORTS = "period date, facility string, generator string, capacity double, outage double, percentOutage double, load long, seq long"
 DAY = dt.date(2024, 2, 29)
@@ -48,3 +48,7 @@ def test_later_runs_extend_and_changed_runs_restart(spark, scratch):
     assert len(RevisionStore(spark, catalog._raw_store(spark, scratch, "revisions").root).versions.current().parts) == 3
     _feed(4.0, 4.0, 3.0).write(spark, scratch)
     assert seen() == [(1.0, 3, 4), (4.0, 4, 6), (3.0, 6, None)]
+
+
+def test_reports_are_shuffled_once(spark):
+    assert shuffles(version_starts(reports(_loads(spark)))) == ["period, facility, generator"]
