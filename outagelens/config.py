@@ -107,14 +107,29 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
 # What a task reads of files and of shuffled data. Observations take some 10 bytes each there but over 100 in
 # memory, so tasks of Spark's default size would need gigabytes to group them.
 TASK_BYTES = {"spark.sql.files.maxPartitionBytes": 16 << 20, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20}
+SHUFFLE_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
-def limit_tasks(spark: SparkSession) -> None:
-    """Make the session cut its input into small tasks, whatever the size of the tables; smaller settings stay."""
+def limit_tasks(spark: SparkSession, path: str) -> None:
+    """Make the session work on the table at ``path`` in small tasks, whatever its size; smaller settings stay.
+
+    Spark can merge the parts of a shuffle but not cut them, so their number has to grow with the table.
+    """
     for name, most in TASK_BYTES.items():
         size = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(name).lower())
         if not size or int(size[1]) << 10 * " kmgtp".index(size[2] or " ") > most:
             spark.conf.set(name, f"{most}b")
+    parts = table_bytes(spark, path) // TASK_BYTES["spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    if parts > int(spark.conf.get(SHUFFLE_PARTS, None) or shuffle_partitions(spark)):
+        spark.conf.set(SHUFFLE_PARTS, str(parts))
+
+
+def table_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the files under ``path``; 0 if there is nothing."""
+    if not path_exists(spark, path):
+        return 0
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(target).getLength()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

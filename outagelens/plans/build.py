@@ -104,7 +104,7 @@ def published_model(spark: SparkSession, raw_path: str) -> dict[str, DataFrame]:
     unchanged; otherwise a new one is built first. Readers get all three
     tables of one snapshot.
     """
-    limit_tasks(spark)
+    limit_tasks(spark, raw_path)
     raw = spark.read.parquet(raw_path)
     source = fingerprint(raw)
     store = store_for(spark, raw_path)

@@ -13,8 +13,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, ``<data_dir>/<name>.parquet``."""
-    limit_tasks(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    limit_tasks(spark, path)
+    return spark.read.parquet(path)
 
 
 def read_history(spark: SparkSession, path: str, key: tuple[str, ...]) -> DataFrame | None:
@@ -26,7 +27,7 @@ def read_history(spark: SparkSession, path: str, key: tuple[str, ...]) -> DataFr
     from py4j.protocol import Py4JJavaError
     from pyspark.errors import PySparkException
 
-    limit_tasks(spark)
+    limit_tasks(spark, path)
     try:
         df = spark.read.parquet(path)
         columns = df.columns
