@@ -16,7 +16,7 @@ def _folder(spark, scratch):
     return FeedFolder().run(12).page(12, 0, 2, [rec("2022-08-14", "B", "6C")]).write(spark, scratch, history=history)
 
 
-@pytest.mark.parametrize("query", ["query_outages", "table_preview", "new_rows_anti_join"])
+@pytest.mark.parametrize("query", ["query_outages", "table_preview", "new_rows_anti_join", "ignored_corrections"])
 def test_a_larger_table_is_shuffled_in_more_parts(spark, scratch, monkeypatch, query):
     folder, session = _folder(spark, scratch), spark.newSession()  # its settings end with the test
     monkeypatch.setitem(config.TASK_BYTES, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
