@@ -64,11 +64,12 @@ def mark_day_starts(days: DataFrame, groups: Sequence[str], day: str, count: str
     )
 
 
-def runs_from_days(marked: DataFrame, groups: Sequence[str], day: str, chunk: int = 1_000_000) -> DataFrame:
+def runs_from_days(marked: DataFrame, groups: Sequence[str], day: str, chunk: int = 1_000_000, repeats: bool = True) -> DataFrame:
     """One row per run: ``groups``, ``run_id``, ``first_day``, ``last_day``.
 
     The multi-day run of each segment comes from one aggregation over the
     segment; the one-day runs of repeated days are expanded from their count.
+    Where every day counts once there are none: without ``repeats`` the days aren't read again for them.
     """
     segments = marked.groupBy(*groups, "segment").agg(
         F.min(day).alias("first_day"),
@@ -82,13 +83,15 @@ def runs_from_days(marked: DataFrame, groups: Sequence[str], day: str, chunk: in
         "first_day",
         F.date_add(F.col("__last"), F.col("__ext").cast("int")).alias("last_day"),
     )
-    repeats = marked.where(F.col("starts") > 1).select(
+    if not repeats:
+        return long_runs
+    repeated = marked.where(F.col("starts") > 1).select(
         *groups,
         F.col(day).alias("first_day"),
         (F.col("before") + 1).alias("__first_id"),
         (F.col("starts") - 1).alias("__n"),
     )
-    one_day = expand_ranges(repeats, "__first_id", "__n", "run_id", chunk=chunk).select(
+    one_day = expand_ranges(repeated, "__first_id", "__n", "run_id", chunk=chunk).select(
         *groups, "run_id", "first_day", F.col("first_day").alias("last_day")
     )
     return long_runs.unionByName(one_day)

@@ -155,17 +155,17 @@ def outage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     match by generator and first day; the ends are the day after the last one.
     """
 
-    def events(obs: DataFrame, side: str) -> DataFrame:
-        days = obs.where(F.col("period").isNotNull()).select(*GEN, "period").distinct()
-        marked = mark_day_starts(days.withColumn("rows", F.lit(1).cast("long")), GEN, "period")
-        return runs_from_days(marked, GEN, "period").select(*GEN, "first_day", F.lit(side).alias("side"), F.date_add("last_day", 1).alias("end"))
-
-    end = lambda side: F.max(F.when(F.col("side") == side, F.col("end")))
+    def dated(obs: DataFrame, side: str) -> DataFrame:
+        return obs.where(F.col("period").isNotNull()).select(*GEN, "period", F.lit(side).alias("side"))
+
+    # Both states go through one plan, each generator of a state as a group of its own.
+    group = [*GEN, "side"]
+    days = dated(before, "before").union(dated(after, "after")).distinct().withColumn("rows", F.lit(1).cast("long"))
+    events = runs_from_days(mark_day_starts(days, group, "period"), group, "period", repeats=False)
+    end = lambda side: F.max(F.when(F.col("side") == side, F.date_add("last_day", 1)))
     change = F.when(F.col("old_end").isNull(), "added").when(F.col("new_end").isNull(), "removed").otherwise("end_moved")
     return (
-        events(before, "before")
-        .union(events(after, "after"))
-        .groupBy(*GEN, "first_day")
+        events.groupBy(*GEN, "first_day")
         .agg(end("before").alias("old_end"), end("after").alias("new_end"))
         .where(~F.col("old_end").eqNullSafe(F.col("new_end")))
         .select(*GEN, "first_day", change.alias("change"), "old_end", "new_end")
