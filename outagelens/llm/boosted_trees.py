@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
-from outagelens.llm.storage import limit_batches
+from outagelens.llm.storage import limit_batches, tidy
 from outagelens.llm.word_hashes import Words, hashed_words
 
 #: Labelled documents that the trees are fitted on, chosen by a hash of their id.
@@ -139,7 +139,7 @@ def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", rows: int = FIT_DOCS) -> Trees:
     """Fit trees on up to ``rows`` labelled documents; without labels, every score is one half."""
     sample = labelled_sample(docs, labels, F.col(label_col), rows, id_col).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), "y")
-    found = sample.mapInPandas(_measure, "id long, y double, x array<double>").toPandas().sort_values("id", kind="stable")
+    found = sample.mapInPandas(tidy(_measure), "id long, y double, x array<double>").toPandas().sort_values("id", kind="stable")
     x = np.stack(found["x"].tolist()) if len(found) else np.zeros((0, len(STATISTICS)))
     return fit_trees(x, found["y"].to_numpy(float))
 

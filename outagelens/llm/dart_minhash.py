@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from outagelens.llm.bloom import BloomFilter
 from outagelens.llm.components import connected_components
-from outagelens.llm.storage import limit_batches, stored
+from outagelens.llm.storage import limit_batches, stored, tidy
 from outagelens.llm.word_hashes import hashed_words, mix, windows
 
 SHINGLE_WORDS = 5
@@ -201,7 +201,7 @@ def near_duplicate_groups(
     limit_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = stored(
-        source.mapInPandas(_sign("id", "text", banding.bands, banding.rows), "id long, digest binary, bands array<long>"),
+        source.mapInPandas(tidy(_sign("id", "text", banding.bands, banding.rows)), "id long, digest binary, bands array<long>"),
         "signatures",
     )
     copies = signed.groupBy("digest").agg(F.min("id").alias("first"))
@@ -229,7 +229,7 @@ def _verified_links(source: DataFrame, candidates: DataFrame, similarity: float)
     # Most texts have no candidates. The filter keeps them out of the join's shuffle.
     possible, _ = BloomFilter(candidates, "node").split(source, "id")
     texts = possible.join(candidates.withColumnRenamed("node", "id"), "id").dropDuplicates(["id"])
-    sets = stored(texts.mapInPandas(_shingle("text"), "id long, component long, cells binary, size int"), "shingles")
+    sets = stored(texts.mapInPandas(tidy(_shingle("text")), "id long, component long, cells binary, size int"), "shingles")
     # Lengths in steps of a tenth of the allowed ratio: similar texts are at most ten steps apart.
     steps = 10
     band = F.floor(F.log(F.col("size").cast("double")) / float(-np.log(similarity) / steps)).cast("int")

@@ -8,17 +8,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagelens.llm.storage import limit_batches, stored
+from outagelens.llm.storage import limit_batches, stored, tidy
 from outagelens.llm.tokens import WordEncoder
 from outagelens.operators.sequencing import row_numbers
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 
-_PLAN = "length int, first_rank long, last_rank long, copies long, sequence long, place int"
+_PLAN = ("length", "first_rank", "last_rank", "copies", "sequence", "place")
 
 
 def _pieces(definition, id_col: str, capacity: int, end_id: int):
@@ -53,7 +54,7 @@ def token_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)  # one file of a few MB
     texts = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).cast("string").alias("text"))
     schema = f"`{id_col}` long, piece int, start long, length long, ids_crc32 long"
-    return texts.mapInPandas(_pieces(definition, id_col, capacity, end_id), schema)
+    return texts.mapInPandas(tidy(_pieces(definition, id_col, capacity, end_id)), schema)
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -123,8 +124,9 @@ def pack_pieces(pieces: DataFrame, id_col: str = "doc_id", capacity: int = SEQUE
     spark = pieces.sparkSession
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     counts = {int(r[0]): r[1] for r in pieces.groupBy("length").count().collect()}
-    # A few rows per length at most, whatever the number of pieces.
-    plan = F.broadcast(spark.createDataFrame(pd.DataFrame(plan_sequences(counts, capacity), columns=[c.split()[0] for c in _PLAN.split(", ")]), _PLAN)) if counts else F.broadcast(spark.createDataFrame([], _PLAN))
+    planned = np.array(plan_sequences(counts, capacity), np.int64).reshape(-1, 6)
+    # A few rows per length at most, whatever the number of pieces. As an Arrow table they need no Python workers.
+    plan = F.broadcast(spark.createDataFrame(pa.table(dict(zip(_PLAN, planned.T, strict=True)))))
     ranked = row_numbers(pieces, order_by=[id_col, "piece"], partition_by=["length"], out="__rank").withColumn("__rank", F.col("__rank") - 1)
     inside = F.col("__rank") - F.col("first_rank")
     return (

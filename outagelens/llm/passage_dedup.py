@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.llm.bloom import BloomFilter
-from outagelens.llm.storage import limit_batches, stored
+from outagelens.llm.storage import limit_batches, stored, tidy
 from outagelens.llm.word_hashes import Words, hashed_words, mix
 
 #: Repeated pairs of units are removed where at least so many words of them stand in a row.
@@ -150,7 +150,7 @@ def remove_repeated_passages(
     """
     limit_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    cut = stored(source.mapInPandas(_cut(min_words), _PART), "parts")
+    cut = stored(source.mapInPandas(tidy(_cut(min_words)), _PART), "parts")
     place = F.struct("id", "start")
     first = cut.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("digest", "first")
     repeats = (
@@ -166,5 +166,5 @@ def remove_repeated_passages(
     joined = touched.join(repeats, F.col("__key") == F.col("__id"), "left").drop("__id", "__key")
     spans = "array<struct<start:int,end:int>>"
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + f", removed {spans}"
-    out = joined.mapInPandas(_clean(min_words), schema).union(clean.drop("__key").withColumn("removed", F.array().cast(spans)))
+    out = joined.mapInPandas(tidy(_clean(min_words)), schema).union(clean.drop("__key").withColumn("removed", F.array().cast(spans)))
     return out.withColumnRenamed("text", text_col)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from outagelens.config import fresh_path
@@ -37,3 +40,18 @@ def limit_batches(spark: SparkSession) -> None:
         now = int(re.sub(r"\D", "", now)) if now and re.fullmatch(r"\d+b?", now, re.I) else 0
         if not 0 < now <= most:
             spark.conf.set(name, str(most))
+
+
+def tidy(run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """``run``, a function for ``mapInPandas``, that gives its memory back to the system when a task ends.
+
+    Python workers live on between tasks and would hold what they once took, beside all that later steps need.
+    """
+
+    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from run(batches)
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # part of glibc only
+        if trim:
+            trim(0)
+
+    return task
